@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.operators import ingest, storage, traffic
+from skytrace.operators import acquire, fleet, ingest, quality, storage, tracks, traffic
 from skytrace.plans.ingest_job import ingest_folder
 from skytrace.sources import landing, tables
 
@@ -213,3 +213,214 @@ def snapshot_size_stats(spark: SparkSession, folder: str) -> DataFrame:
 def downsample_minutely(spark: SparkSession, folder: str) -> DataFrame:
     """Observations of one snapshot per feed per minute."""
     return traffic.downsample_minutely(valid_snapshots(spark, folder), observations(spark, folder))
+
+
+# ------------------------------------------------------- landing and feeds
+
+def _span(spark: SparkSession, folder: str):
+    return acquire.span_of(ingest_folder(spark, folder).catalog(spark))
+
+
+def manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every slot each feed should publish over the days the landed files cover."""
+    start, days = _span(spark, folder)
+    return acquire.snapshot_manifest(tables.feeds(spark, folder), start, days)
+
+
+def snapshot_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected slots per feed with remote URL and local file name."""
+    return manifest(spark, folder)
+
+
+def pending_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest slots with no usable landed file, for a resumed fetch."""
+    return acquire.pending_snapshots(manifest(spark, folder), tables.snapshot_files(spark, folder))
+
+
+def snapshot_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed's outages as runs of consecutive missing slots."""
+    return acquire.snapshot_gaps(manifest(spark, folder), valid_snapshots(spark, folder))
+
+
+def hourly_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of expected slots present per feed and hour."""
+    return acquire.hourly_coverage(manifest(spark, folder), valid_snapshots(spark, folder))
+
+
+def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per ingest stage per feed and day beside the expected slot count."""
+    run = ingest_folder(spark, folder)
+    start, days = _span(spark, folder)
+    return acquire.ingest_audit(tables.feeds(spark, folder), start, days,
+                                tables.snapshot_files(spark, folder).drop("content"),
+                                run.snapshots(spark), run.observations(spark))
+
+
+def late_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid files that landed more than a minute after their slot."""
+    return quality.late_landings(ingest_folder(spark, folder).catalog(spark))
+
+
+def duplicate_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Slots landed more than once."""
+    files = tables.snapshot_files(spark, folder).drop("content")
+    return quality.duplicate_snapshot_files(files, ingest_folder(spark, folder).catalog(spark))
+
+
+def stale_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots repeating their feed's previous body time (frozen upstream)."""
+    return quality.stale_snapshots(valid_snapshots(spark, folder))
+
+
+def snapshot_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How far body time trails slot time per feed."""
+    return quality.snapshot_lag(valid_snapshots(spark, folder))
+
+
+def _valid_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.valid_files(landing.classify(tables.snapshot_files(spark, folder)))
+
+
+def schema_drift_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Element fields present in raw bodies, when they appear, and whether the saved schema keeps them."""
+    saved = ingest_folder(spark, folder).schema(spark)
+    return quality.schema_drift_fields(_valid_texts(spark, folder), saved)
+
+
+def read_snapshots_with_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid file read with the saved schema only, with the element fields it drops."""
+    saved = ingest_folder(spark, folder).schema(spark)
+    return quality.read_with_schema(_valid_texts(spark, folder), saved)
+
+
+def feed_receiver_range(spark: SparkSession, folder: str) -> DataFrame:
+    """How far from its receiver each feed hears aircraft."""
+    return quality.feed_receiver_range(observations(spark, folder), tables.feeds(spark, folder))
+
+
+def rssi_by_distance_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Signal strength per feed and 25 nm distance band."""
+    return quality.rssi_by_distance_band(observations(spark, folder), tables.feeds(spark, folder))
+
+
+# ------------------------------------------------------------ fetch log
+
+def fetch_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed downloader log lines."""
+    return acquire.parse_fetch_log(tables.fetch_log(spark, folder), tables.feeds(spark, folder))
+
+
+def parse_fetch_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Structured fetch attempts from the downloader's console lines."""
+    return fetch_attempts(spark, folder)
+
+
+def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per URL fetch history and final status."""
+    return acquire.fetch_outcomes(fetch_attempts(spark, folder))
+
+
+def fetch_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per downloader run: lines, successes, errors, URLs and duration."""
+    return acquire.fetch_run_summary(fetch_attempts(spark, folder))
+
+
+def fetch_error_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch errors per feed, day and message."""
+    return acquire.fetch_error_summary(fetch_attempts(spark, folder))
+
+
+def retry_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Slots never fetched and not landed, with their last error, for the next retry run."""
+    return acquire.retry_backlog(manifest(spark, folder), fetch_attempts(spark, folder),
+                                 tables.snapshot_files(spark, folder).drop("content"))
+
+
+# ------------------------------------------------------------- registry
+
+def aircraft_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per aircraft with registry-first type, registration and operator."""
+    return fleet.aircraft_enriched(observations(spark, folder), tables.registry(spark, folder),
+                                   tables.type_designators(spark, folder))
+
+
+def unknown_aircraft(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses the registry does not know."""
+    return fleet.unknown_aircraft(observations(spark, folder), tables.registry(spark, folder))
+
+
+def registry_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported registration or type that disagrees with the registry."""
+    return fleet.registry_mismatch(observations(spark, folder), tables.registry(spark, folder))
+
+
+def military_aircraft_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Military aircraft per day with when and where they were seen."""
+    return fleet.military_aircraft_seen(observations(spark, folder), tables.registry(spark, folder))
+
+
+def manufacturer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct aircraft and rows per manufacturer."""
+    return fleet.manufacturer_activity(aircraft_enriched(spark, folder))
+
+
+def operator_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct aircraft and airborne rows per operator per day."""
+    return fleet.operator_activity(observations(spark, folder), tables.registry(spark, folder))
+
+
+def wake_category_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct aircraft per wake category per day."""
+    return fleet.wake_category_distribution(observations(spark, folder),
+                                            aircraft_enriched(spark, folder))
+
+
+# ------------------------------------------------------------ movement
+
+def flight_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuous sighting segments per aircraft."""
+    return tracks.flight_segments(observations(spark, folder))
+
+
+def flight_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered positions per segment."""
+    return tracks.flight_tracks(observations(spark, folder))
+
+
+def position_jumps(spark: SparkSession, folder: str) -> DataFrame:
+    """Physically impossible moves between consecutive positions."""
+    return tracks.position_jumps(observations(spark, folder))
+
+
+def squawk_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Transponder code changes per aircraft and feed."""
+    return tracks.squawk_changes(observations(spark, folder))
+
+
+def emergency_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Emergency squawk and declaration episodes."""
+    return tracks.emergency_events(observations(spark, folder))
+
+
+def proximity_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Close pairs of airborne aircraft in one snapshot."""
+    return tracks.proximity_pairs(observations(spark, folder))
+
+
+def cross_feed_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Aircraft-minutes shared by each pair of feeds."""
+    return tracks.cross_feed_overlap(observations(spark, folder))
+
+
+def cross_feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One best observation per aircraft and time across feeds."""
+    return tracks.cross_feed_dedup(observations(spark, folder))
+
+
+def feed_connectivity_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Feeds grouped into networks linked by shared aircraft-minutes."""
+    nodes = tables.feeds(spark, folder).select(F.col("feed_id").alias("id"))
+    edges = cross_feed_overlap(spark, folder).select(F.col("feed_a").alias("a"),
+                                                     F.col("feed_b").alias("b"))
+    comps = tracks.connected_components(nodes, edges)
+    return comps.select(F.col("id").alias("feed_id"), "component_id", "component_size")
