@@ -224,3 +224,100 @@ def span_of(catalog: DataFrame) -> tuple[dt.date, int]:
         raise ValueError("no snapshot file name to take the day span from")
     first, last = row[0].date(), row[1].date()
     return first, (last - first).days + 1
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of some results above, in DuckDB SQL over the input
+# tables registered as views under their own names.  Tests compare them with
+# the Spark plans.
+
+FETCH_ATTEMPTS_SQL_CTE = r"""
+WITH lines AS (
+  SELECT run_id, logged_at, line,
+    regexp_extract(line, '(?s)^(https://[^\s:]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{6})Z\.json\.gz (success|error (.*))$', 1) AS prefix,
+    regexp_extract(line, '(?s)^(https://[^\s:]+/[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{6}Z\.json\.gz) (success|error (.*))$', 1) AS url,
+    regexp_extract(line, '(?s)^https://[^\s:]+/([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{6})Z\.json\.gz (success|error (.*))$', 1)
+      || regexp_extract(line, '(?s)^https://[^\s:]+/([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{6})Z\.json\.gz (success|error (.*))$', 2)
+      || regexp_extract(line, '(?s)^https://[^\s:]+/([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{6})Z\.json\.gz (success|error (.*))$', 3)
+      || regexp_extract(line, '(?s)^https://[^\s:]+/([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{6})Z\.json\.gz (success|error (.*))$', 4) AS digits,
+    regexp_extract(line, '(?s)^https://[^\s:]+/[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{6}Z\.json\.gz (success|error (.*))$', 1) AS outcome,
+    regexp_extract(line, '(?s)^https://[^\s:]+/[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{6}Z\.json\.gz (success|error (.*))$', 2) AS msg
+  FROM fetch_log
+  WHERE regexp_matches(line, '(?s)^https://[^\s:]+/[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{6}Z\.json\.gz (success|error (.*))$')
+), feed_prefix AS (
+  SELECT regexp_replace(base_url, '/+$', '') AS prefix, min(feed_id) AS feed_id
+  FROM feeds GROUP BY 1
+), attempts AS (
+  SELECT l.run_id, l.logged_at, l.url, p.feed_id,
+    try_strptime(l.digits, '%Y%m%d%H%M%S') AS snapshot_ts,
+    CASE WHEN l.outcome = 'success' THEN 'success' ELSE 'error' END AS status,
+    CASE WHEN l.outcome = 'success' THEN NULL ELSE l.msg END AS message
+  FROM lines l LEFT JOIN feed_prefix p ON l.prefix = p.prefix
+)
+"""
+
+PARSE_FETCH_LOG_SQL = FETCH_ATTEMPTS_SQL_CTE + """
+SELECT run_id, logged_at, url, feed_id, snapshot_ts, status, message FROM attempts
+"""
+
+FETCH_OUTCOMES_SQL = FETCH_ATTEMPTS_SQL_CTE + """
+, last_time AS (SELECT url, max(logged_at) AS last_at FROM attempts GROUP BY url)
+SELECT a.url, max(a.feed_id) AS feed_id, max(a.snapshot_ts) AS snapshot_ts,
+  count(*) AS n_lines, count(*) FILTER (WHERE a.status = 'error') AS n_errors,
+  min(a.logged_at) AS first_logged_at, max(a.logged_at) AS last_logged_at,
+  CASE WHEN bool_or(a.status = 'success' AND a.logged_at = t.last_at) THEN 'success'
+       ELSE 'error' END AS final_status,
+  bool_or(a.status = 'success') AS ever_success
+FROM attempts a JOIN last_time t USING (url)
+GROUP BY a.url
+"""
+
+FETCH_RUN_SUMMARY_SQL = FETCH_ATTEMPTS_SQL_CTE + """
+SELECT run_id, count(*) AS n_lines,
+  count(*) FILTER (WHERE status = 'success') AS n_success,
+  count(*) FILTER (WHERE status = 'error') AS n_error,
+  count(DISTINCT url) AS n_urls, min(logged_at) AS started_at, max(logged_at) AS ended_at
+FROM attempts GROUP BY run_id
+"""
+
+FETCH_ERROR_SUMMARY_SQL = FETCH_ATTEMPTS_SQL_CTE + """
+SELECT feed_id, CAST(snapshot_ts AS DATE) AS day, message,
+  count(*) AS n_lines, count(DISTINCT url) AS n_urls
+FROM attempts WHERE status = 'error' AND feed_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+SNAPSHOT_MANIFEST_SQL_CTE = r"""
+WITH named AS (
+  SELECT try_strptime(substr(file_name, 1, 14), '%Y%m%d%H%M%S') AS ts
+  FROM snapshot_files WHERE regexp_matches(file_name, '^[0-9]{14}Z\.json(\.gz)?$')
+), span AS (
+  SELECT CAST(min(ts) AS DATE) AS d0, CAST(max(ts) AS DATE) AS d1 FROM named WHERE ts IS NOT NULL
+), days AS (
+  SELECT CAST(unnest(generate_series(CAST(d0 AS TIMESTAMP), CAST(d1 AS TIMESTAMP), INTERVAL 1 DAY)) AS TIMESTAMP) AS midnight
+  FROM span
+), offsets AS (
+  SELECT feed_id, base_url, step_s, unnest(generate_series(0, (86400 - 1) // step_s)) AS k
+  FROM feeds WHERE step_s > 0
+), manifest AS (
+  SELECT o.feed_id, d.midnight + to_seconds(CAST(o.k * o.step_s AS BIGINT)) AS snapshot_ts, o.base_url
+  FROM offsets o, days d
+), slots AS (
+  SELECT feed_id, snapshot_ts,
+    regexp_replace(base_url, '/+$', '') || strftime(snapshot_ts, '/%Y/%m/%d/%H%M%S') || 'Z.json.gz' AS url,
+    strftime(snapshot_ts, '%Y%m%d%H%M%S') || 'Z.json' AS file_name
+  FROM manifest
+)
+"""
+
+SNAPSHOT_MANIFEST_SQL = SNAPSHOT_MANIFEST_SQL_CTE + """
+SELECT feed_id, snapshot_ts, url, file_name FROM slots
+"""
+
+PENDING_SNAPSHOTS_SQL = SNAPSHOT_MANIFEST_SQL_CTE + """
+SELECT m.feed_id, m.snapshot_ts, m.url, m.file_name FROM slots m
+WHERE NOT EXISTS (
+  SELECT 1 FROM snapshot_files s
+  WHERE s.feed_id = m.feed_id AND s.length > 0
+    AND (s.file_name = m.file_name OR s.file_name = m.file_name || '.gz'))
+"""

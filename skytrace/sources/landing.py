@@ -113,3 +113,10 @@ def read_compressed(files: DataFrame) -> DataFrame:
                     F.length("body").cast("bigint").alias("text_bytes"),
                     codec.is_json_object(codec.decoded_text(F.col("body"))).alias("is_json"))
             .dropDuplicates(["path"]))
+
+
+# Reference SQL (DuckDB) for the '*.json' listing, over the snapshot_files view.
+LIST_SNAPSHOT_FILES_SQL = r"""
+SELECT DISTINCT ON (path) path, feed_id, file_name, length
+FROM snapshot_files WHERE file_name LIKE '%.json'
+"""
