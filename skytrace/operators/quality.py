@@ -61,7 +61,8 @@ def snapshot_lag(snapshots: DataFrame, late_s: float = 30.0) -> DataFrame:
                  F.count_if(F.col("lag_s") > late_s).alias("n_over_30s")))
 
 
-def _keys_of(text_col: str = "text"):
+def element_keys(text_col: str = "text"):
+    """Key names of each aircraft element of a JSON body, read as maps (no fixed schema)."""
     keyed = F.from_json(F.col(text_col), "aircraft array<map<string,string>>")
     return F.transform(keyed.getField("aircraft"), lambda m: F.map_keys(m))
 
@@ -76,7 +77,7 @@ def schema_drift_fields(valid: DataFrame, saved: StructType) -> DataFrame:
     Bodies are read as maps, not with the saved schema, so new keys show up.
     One file per feed and slot counts, chosen as the ingest chooses it.
     """
-    keyed = valid.select("feed_id", "snapshot_ts", "landed_at", "path", _keys_of().alias("keys"))
+    keyed = valid.select("feed_id", "snapshot_ts", "landed_at", "path", element_keys().alias("keys"))
     per_snapshot = (keyed.groupBy("feed_id", "snapshot_ts")
                     .agg(F.min_by("keys", F.struct("landed_at", "path")).alias("keys")))
     elements = per_snapshot.select("snapshot_ts", F.explode("keys").alias("ks"))
@@ -106,7 +107,7 @@ def read_with_schema(valid: DataFrame, saved: StructType) -> DataFrame:
     aircraft = body.getField("aircraft") if "aircraft" in names else F.lit(None)
     n_aircraft = F.when(aircraft.isNotNull(), F.size(aircraft))
     dropped = F.array_sort(F.array_except(
-        F.flatten(F.coalesce(_keys_of(), F.array().cast("array<array<string>>"))), kept))
+        F.flatten(F.coalesce(element_keys(), F.array().cast("array<array<string>>"))), kept))
     rows = valid.select(
         "path", "feed_id", "snapshot_ts",
         top("now", "double").alias("snapshot_now"),

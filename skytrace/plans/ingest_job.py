@@ -38,6 +38,7 @@ class IngestRun:
     workdir: str
     schema_path: str
     extra_columns: list[tuple[str, str, str]] = field(default_factory=list)
+    table_path: str | None = None
 
     @property
     def catalog_path(self) -> str:
@@ -53,7 +54,7 @@ class IngestRun:
 
     @property
     def observations_path(self) -> str:
-        return f"{self.workdir}/observations"
+        return self.table_path or f"{self.workdir}/observations"
 
     def catalog(self, spark: SparkSession) -> DataFrame:
         """One row per distinct landed path with its slot time and failure reason."""
@@ -100,16 +101,18 @@ def ensure_schema(spark: SparkSession, classified: DataFrame, schema_path: str,
 def run_ingest(spark: SparkSession, files: DataFrame, workdir: str | None = None,
                schema_path: str | None = None, infer_day: dt.date | None = None,
                extra_columns: list[tuple[str, str, str]] | None = None,
-               dynamic_days: bool = False) -> IngestRun:
+               dynamic_days: bool = False, table_path: str | None = None) -> IngestRun:
     """Ingest the landed files ``files`` into tables under ``workdir``.
 
     ``schema_path`` names the saved body schema; it is inferred from
     ``infer_day`` (default: the earliest valid day) and saved when absent.
-    Fails when no valid snapshot file is found.
+    Observations go to ``table_path`` (default: under ``workdir``), replacing
+    it, or with ``dynamic_days`` replacing only the days written.  Fails when
+    no valid snapshot file is found.
     """
     workdir = workdir or new_workdir(spark, "ingest")
     run = IngestRun(workdir=workdir, schema_path=schema_path or f"{workdir}/schema.json",
-                    extra_columns=list(extra_columns or []))
+                    extra_columns=list(extra_columns or []), table_path=table_path)
     landing.require_rows(files, "landed files")
 
     classified = landing.classify(files).persist(StorageLevel.MEMORY_AND_DISK)

@@ -7,11 +7,15 @@ application and every later job reads its Parquet output.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.operators import acquire, fleet, ingest, quality, storage, tracks, traffic
+from skytrace.plans import incremental
 from skytrace.plans.ingest_job import ingest_folder
+from skytrace.session import new_workdir
 from skytrace.sources import landing, tables
 
 
@@ -424,3 +428,49 @@ def feed_connectivity_components(spark: SparkSession, folder: str) -> DataFrame:
                                                      F.col("feed_b").alias("b"))
     comps = tracks.connected_components(nodes, edges)
     return comps.select(F.col("id").alias("feed_id"), "component_id", "component_size")
+
+
+# ----------------------------------------------------------- incremental
+
+def _last_day(spark: SparkSession, folder: str):
+    start, days = _span(spark, folder)
+    return start + dt.timedelta(days=days - 1)
+
+
+def daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the last day of the span into its partition of a stored table; its top ten.
+
+    Reuses the folder's saved schema; run twice, it leaves the same table.
+    """
+    main = ingest_folder(spark, folder)
+    workdir = new_workdir(spark, "daily")
+    table = f"{workdir}/observations"
+    files = tables.snapshot_files(spark, folder)
+    day = _last_day(spark, folder)
+    incremental.daily_run(spark, files, day, table, main.schema_path, workdir)
+    return incremental.daily_run(spark, files, day, table, main.schema_path, workdir)
+
+
+def backfill_late_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest what landed by the end of the span, then merge the files that landed later."""
+    cutoff = dt.datetime.combine(_last_day(spark, folder) + dt.timedelta(days=1), dt.time())
+    return incremental.backfill_late_files(spark, tables.snapshot_files(spark, folder), cutoff,
+                                           new_workdir(spark, "backfill"))
+
+
+def schema_evolution_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored observations widened with element fields that appear later, new days re-ingested."""
+    return incremental.schema_evolution_merge(spark, tables.snapshot_files(spark, folder),
+                                              new_workdir(spark, "evolve"))
+
+
+def resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """The ingest as batches in landing order, stopped after two batches and resumed."""
+    main = ingest_folder(spark, folder)
+    workdir = new_workdir(spark, "batches")
+    files = tables.snapshot_files(spark, folder)
+    incremental.BatchIngest(spark, files, workdir, main.schema_path, batch_hours=12).run(
+        max_batches=2)
+    resumed = incremental.BatchIngest(spark, files, workdir, main.schema_path, batch_hours=12)
+    resumed.run()
+    return resumed.table()
