@@ -167,78 +167,63 @@ def schema_evolution_merge(spark: SparkSession, files: DataFrame, workdir: str)
 # ------------------------------------------------------ restartable batches
 
 @dataclass
-class BatchIngest:
-    """The ingest as batches over newly landed files, in landed_at order.
+class BatchTable:
+    """An observation table written in numbered, atomically committed batches.
 
-    Each batch covers a ``batch_hours`` window of ``landed_at``.  A batch
-    writes its observations, its snapshot keys and its processed paths into
-    folders named by the batch number, and commits by writing its commit
-    record last.  A stop at any point loses nothing: an uncommitted batch is
-    simply redone, overwriting its own folders, and readers see committed
-    batches only, so no row is doubled.
+    A batch writes its observations, snapshot keys, quarantine and processed
+    paths into folders named by its number, and commits by writing its
+    commit record last.  Readers see committed batches only; a batch redone
+    after a stop overwrites its own folders, so nothing is lost or doubled.
     """
 
     spark: SparkSession
-    files: DataFrame
     workdir: str
-    schema_path: str
-    batch_hours: int = 6
 
-    def _path(self, kind: str, batch: int | None = None) -> str:
+    def path(self, kind: str, batch: int | None = None) -> str:
         base = f"{self.workdir}/{kind}"
         return base if batch is None else f"{base}/batch={batch:06d}"
 
-    def committed(self) -> list[tuple[int, dt.datetime]]:
+    def committed(self) -> list[tuple[int, dt.datetime | None]]:
         """(batch number, window end) of the committed batches, in order."""
-        path = self._path("commits")
+        path = self.path("commits")
         if not _path_exists(self.spark, path):
             return []
         rows = self.spark.read.parquet(path).select("batch_no", "window_end").collect()
         return sorted((r.batch_no, r.window_end) for r in rows)
 
-    def _committed_paths(self, kind: str) -> list[str]:
-        return [self._path(kind, b) for b, _ in self.committed()]
+    def committed_paths(self, kind: str, before: int | None = None) -> list[str]:
+        """Folders of ``kind`` of committed batches (only those numbered below ``before``)."""
+        return [self.path(kind, b) for b, _ in self.committed() if before is None or b < before]
 
     def table(self) -> DataFrame:
         """Observation rows of all committed batches."""
-        paths = self._committed_paths("observations")
+        paths = self.committed_paths("observations")
         if not paths:
             raise landing.NoSnapshotFiles("no committed batch yet")
-        return storage.read_observations(self.spark, paths[0]) if len(paths) == 1 else (
-            self.spark.read.option("basePath", self._path("observations"))
-            .parquet(*paths).select(*ingest.observation_columns()))
+        return (self.spark.read.option("basePath", self.path("observations"))
+                .parquet(*paths).select(*ingest.observation_columns()))
 
-    def run(self, max_batches: int | None = None) -> int:
-        """Process batches from the last commit on; return how many were committed now."""
-        bounds = self.files.agg(F.min("landed_at"), F.max("landed_at")).first()
-        if bounds is None or bounds[0] is None:
-            raise landing.NoSnapshotFiles("no landed files")
-        done = self.committed()
-        batch = done[-1][0] + 1 if done else 0
-        start = done[-1][1] if done else bounds[0]
-        schema = ingest.load_schema(self.spark, self.schema_path)
-        step = dt.timedelta(hours=self.batch_hours)
-        count = 0
-        while start <= bounds[1] and (max_batches is None or count < max_batches):
-            end = start + step
-            self._run_batch(batch, start, end, schema)
-            batch, start, count = batch + 1, end, count + 1
-        return count
+    def quarantine(self) -> DataFrame:
+        """Files set aside by the committed batches, with their reasons."""
+        return self.spark.read.parquet(*self.committed_paths("quarantine"))
+
+    def ingest(self, files: DataFrame, batch: int, schema: StructType,
+               window: tuple[dt.datetime | None, dt.datetime | None] = (None, None)) -> None:
+        """Ingest the listing rows ``files`` as batch ``batch`` and commit it.
 
-    def _run_batch(self, batch: int, start: dt.datetime, end: dt.datetime,
-                   schema: StructType) -> None:
+        Paths processed by earlier committed batches are skipped, and so are
+        snapshots (feed, slot) they already stored.
+        """
         spark = self.spark
-        window = self.files.filter((F.col("landed_at") >= F.lit(start))
-                                   & (F.col("landed_at") < F.lit(end)))
-        done_paths = self._committed_paths("processed")
-        if done_paths:
-            seen = spark.read.parquet(*done_paths).select("path")
-            window = window.join(seen, "path", "left_anti")
-        classified = landing.classify(window).persist(StorageLevel.MEMORY_AND_DISK)
+        done = self.committed_paths("processed", before=batch)
+        if done:
+            files = files.join(spark.read.parquet(*done).select("path"), "path", "left_anti")
+        classified = landing.classify(files).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             catalog = landing.file_catalog(classified)
-            landing.quarantine(catalog).write.mode("overwrite").parquet(self._path("quarantine", batch))
-            key_paths = self._committed_paths("snapshot_keys")
+            landing.quarantine(catalog).write.mode("overwrite").parquet(
+                self.path("quarantine", batch))
+            key_paths = self.committed_paths("snapshot_keys", before=batch)
             stored = (spark.read.parquet(*key_paths) if key_paths
                       else spark.createDataFrame([], "feed_id bigint, snapshot_ts timestamp_ntz"))
             picked = ingest.pick_snapshots(
@@ -247,15 +232,57 @@ class BatchIngest:
                 StorageLevel.MEMORY_AND_DISK)
             try:
                 obs = ingest.observations_from_snapshots(fresh, schema)
-                storage.write_observations(obs, self._path("observations", batch))
+                storage.write_observations(obs, self.path("observations", batch))
                 fresh.select(*SNAPSHOT_KEY).write.mode("overwrite").parquet(
-                    self._path("snapshot_keys", batch))
+                    self.path("snapshot_keys", batch))
             finally:
                 fresh.unpersist()
-            catalog.select("path").write.mode("overwrite").parquet(self._path("processed", batch))
+            catalog.select("path").write.mode("overwrite").parquet(self.path("processed", batch))
         finally:
             classified.unpersist()
-        (spark.createDataFrame([(batch, start, end)],
+        (spark.createDataFrame([(batch, window[0], window[1])],
                                "batch_no int, window_start timestamp_ntz, window_end timestamp_ntz")
-         .write.mode("overwrite").parquet(self._path("commits", batch)))
+         .write.mode("overwrite").parquet(self.path("commits", batch)))
 
+
+@dataclass
+class BatchIngest:
+    """The ingest as batches over newly landed files, in landed_at order.
+
+    Each batch covers a ``batch_hours`` window of ``landed_at`` and is
+    committed atomically in a :class:`BatchTable`; a stop at any point is
+    followed by a restart from the last commit.
+    """
+
+    spark: SparkSession
+    files: DataFrame
+    workdir: str
+    schema_path: str
+    batch_hours: int = 6
+
+    @property
+    def batches(self) -> BatchTable:
+        return BatchTable(self.spark, self.workdir)
+
+    def table(self) -> DataFrame:
+        """Observation rows of all committed batches."""
+        return self.batches.table()
+
+    def run(self, max_batches: int | None = None) -> int:
+        """Process batches from the last commit on; return how many were committed now."""
+        bounds = self.files.agg(F.min("landed_at"), F.max("landed_at")).first()
+        if bounds is None or bounds[0] is None:
+            raise landing.NoSnapshotFiles("no landed files")
+        done = self.batches.committed()
+        batch = done[-1][0] + 1 if done else 0
+        start = done[-1][1] if done else bounds[0]
+        schema = ingest.load_schema(self.spark, self.schema_path)
+        step = dt.timedelta(hours=self.batch_hours)
+        count = 0
+        while start <= bounds[1] and (max_batches is None or count < max_batches):
+            end = start + step
+            window = self.files.filter((F.col("landed_at") >= F.lit(start))
+                                       & (F.col("landed_at") < F.lit(end)))
+            self.batches.ingest(window, batch, schema, (start, end))
+            batch, start, count = batch + 1, end, count + 1
+        return count

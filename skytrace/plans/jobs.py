@@ -16,6 +16,8 @@ from skytrace.operators import acquire, fleet, ingest, quality, storage, tracks,
 from skytrace.plans import incremental
 from skytrace.plans.ingest_job import ingest_folder
 from skytrace.session import new_workdir
+from skytrace.streaming import fetch_status, ingest_stream
+from skytrace.streaming import sources as streaming_sources
 from skytrace.sources import landing, tables
 
 
@@ -474,3 +476,22 @@ def resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     resumed = incremental.BatchIngest(spark, files, workdir, main.schema_path, batch_hours=12)
     resumed.run()
     return resumed.table()
+
+
+# ------------------------------------------------------------- streaming
+
+def stream_ingest_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing listing as a stream, ingested batch by batch; the stored rows."""
+    main = ingest_folder(spark, folder)
+    listing = streaming_sources.table_stream(spark, folder, "snapshot_files")
+    table = ingest_stream.stream_ingest(spark, listing, new_workdir(spark, "stream"),
+                                        main.schema_path)
+    return table.table()
+
+
+def stream_fetch_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-URL fetch status kept up to date from the streamed downloader log."""
+    log = streaming_sources.table_stream(spark, folder, "fetch_log")
+    path = fetch_status.stream_fetch_status(spark, log, tables.feeds(spark, folder),
+                                            new_workdir(spark, "status"))
+    return fetch_status.read_status(spark, path)

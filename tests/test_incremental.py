@@ -112,8 +112,10 @@ def test_uncommitted_batch_is_redone_without_doubling(spark, folder, tmp_path):
     job.run(2)
     schema = ingest.load_schema(spark, schema_path)
     start = job.committed()[-1][1]
-    job._run_batch(2, start, start + dt.timedelta(hours=12), schema)
-    spark.read.parquet(job._path("commits", 2)).limit(0).write.mode("overwrite").parquet(
-        job._path("commits", 2))
+    end = start + dt.timedelta(hours=12)
+    window = files.filter((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end)))
+    job.batches.ingest(window, 2, schema, (start, end))
+    commit = job.batches.path("commits", 2)
+    spark.read.parquet(commit).limit(0).write.mode("overwrite").parquet(commit)
     job.run()
     assert _same_rows(job.table(), jobs.ingest_observations(spark, folder))
