@@ -16,7 +16,7 @@ from skytrace.operators import acquire, fleet, ingest, quality, storage, tracks,
 from skytrace.plans import incremental
 from skytrace.plans.ingest_job import ingest_folder
 from skytrace.session import new_workdir
-from skytrace.streaming import fetch_status, ingest_stream
+from skytrace.streaming import fetch_status, ingest_stream, windows
 from skytrace.streaming import sources as streaming_sources
 from skytrace.sources import landing, tables
 
@@ -495,3 +495,15 @@ def stream_fetch_status(spark: SparkSession, folder: str) -> DataFrame:
     path = fetch_status.stream_fetch_status(spark, log, tables.feeds(spark, folder),
                                             new_workdir(spark, "status"))
     return fetch_status.read_status(spark, path)
+
+
+def stream_feed_health_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Live feed health per 10-minute window, files up to 30 minutes late counted."""
+    listing = streaming_sources.table_stream(spark, folder, "snapshot_files")
+    return windows.feed_health_windows(spark, listing, new_workdir(spark, "health"))
+
+
+def stream_unique_aircraft_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Live distinct aircraft per hour over all feeds, one hour of lateness allowed."""
+    listing = streaming_sources.table_stream(spark, folder, "snapshot_files")
+    return windows.unique_aircraft_windows(spark, listing, new_workdir(spark, "hourly"))

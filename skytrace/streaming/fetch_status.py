@@ -22,6 +22,8 @@ def upsert_by_key(spark: SparkSession, table_path: str, updates: DataFrame, key:
                   staging_path: str, exists: bool) -> None:
     """Replace rows of ``table_path`` sharing ``key`` with ``updates``, one day at a time."""
     days = [r.day for r in updates.select("day").distinct().collect()]
+    if not days:
+        return
     merged = updates
     if exists:
         old = spark.read.parquet(table_path)

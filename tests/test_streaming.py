@@ -70,3 +70,59 @@ def test_stream_fetch_status_with_restart(spark, folder, tmp_path):
                                             feeds, workdir)
     got = fetch_status.read_status(spark, path)
     assert _same_rows(got, jobs.fetch_outcomes(spark, folder))
+
+
+def _expected_windows(folder: str, window_s: int, lateness_s: int, per_feed: bool) -> dict:
+    import datetime as dt
+
+    import brute
+    cat = brute.catalog(brute.read_rows(folder, "snapshot_files"))
+    groups: dict = {}
+    for c in cat.values():
+        if c["reason"] is not None:
+            continue
+        ts = c["snapshot_ts"]
+        midnight = dt.datetime.combine(ts.date(), dt.time())
+        start = midnight + dt.timedelta(
+            seconds=((ts - midnight).total_seconds() // window_s) * window_s)
+        end = start + dt.timedelta(seconds=window_s)
+        if c["landed_at"] > end + dt.timedelta(seconds=lateness_s):
+            continue
+        key = (c["feed_id"], start) if per_feed else (start,)
+        g = groups.setdefault(key, {"snaps": {}, "hex": set(), "end": end})
+        elems = c["body"].get("aircraft") or []
+        g["snaps"].setdefault(ts, len(elems))
+        g["hex"].update(e["hex"] for e in elems if e.get("hex") is not None)
+    return groups
+
+
+def test_stream_feed_health_windows(spark, folder, tmp_path):
+    from skytrace.streaming import windows
+    files = tables.snapshot_files(spark, folder).withColumn("_tie", F.col("path"))
+    chunks = _land_in_chunks(files, "landed_at", str(tmp_path), 3)
+    landing = str(tmp_path / "landing")
+    like = tables.snapshot_files(spark, folder)
+    workdir = str(tmp_path / "work")
+    _release(spark, chunks[:1], landing)
+    windows.feed_health_windows(spark, directory_stream(spark, landing, like, 1), workdir)
+    _release(spark, chunks[1:], landing)
+    got = windows.feed_health_windows(spark, directory_stream(spark, landing, like, 1), workdir)
+    want = _expected_windows(folder, 600, 1800, per_feed=True)
+    rows = {(r.feed_id, r.window_start): (r.n_snapshots, r.n_observations, r.n_aircraft)
+            for r in got.collect()}
+    assert rows == {k: (len(g["snaps"]), sum(g["snaps"].values()), len(g["hex"]))
+                    for k, g in want.items()}
+
+
+def test_stream_unique_aircraft_hourly(spark, folder, tmp_path):
+    from skytrace.streaming import windows
+    files = tables.snapshot_files(spark, folder).withColumn("_tie", F.col("path"))
+    chunks = _land_in_chunks(files, "landed_at", str(tmp_path), 3)
+    landing = str(tmp_path / "landing")
+    like = tables.snapshot_files(spark, folder)
+    _release(spark, chunks, landing)
+    got = windows.unique_aircraft_windows(spark, directory_stream(spark, landing, like, 1),
+                                          str(tmp_path / "work"))
+    want = _expected_windows(folder, 3600, 3600, per_feed=False)
+    rows = {(r.window_start,): r.n_aircraft for r in got.collect()}
+    assert rows == {k: len(g["hex"]) for k, g in want.items()}
