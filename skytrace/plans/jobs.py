@@ -507,3 +507,16 @@ def stream_unique_aircraft_hourly(spark: SparkSession, folder: str) -> DataFrame
     """Live distinct aircraft per hour over all feeds, one hour of lateness allowed."""
     listing = streaming_sources.table_stream(spark, folder, "snapshot_files")
     return windows.unique_aircraft_windows(spark, listing, new_workdir(spark, "hourly"))
+
+
+def fetch_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch every pending slot into a landing folder of the workspace; one status per URL.
+
+    The status table is stored once, so the downloads run exactly once.
+    """
+    from skytrace.operators import fetch
+    workdir = new_workdir(spark, "fetch")
+    status = fetch.fetch_snapshots(pending_snapshots(spark, folder), tables.feeds(spark, folder),
+                                   f"{workdir}/landing")
+    status.write.mode("overwrite").parquet(f"{workdir}/status")
+    return spark.read.parquet(f"{workdir}/status")
