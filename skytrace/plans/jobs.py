@@ -520,3 +520,17 @@ def fetch_snapshots(spark: SparkSession, folder: str) -> DataFrame:
                                    f"{workdir}/landing")
     status.write.mode("overwrite").parquet(f"{workdir}/status")
     return spark.read.parquet(f"{workdir}/status")
+
+
+# ------------------------------------------------------------- behaviour
+
+def category_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted emitter category of aircraft that never report one."""
+    from skytrace.operators import behaviour
+    return behaviour.category_imputation(observations(spark, folder))
+
+
+def holding_pattern_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Aircraft-windows with repeated closed turns at steady altitude in a small area."""
+    from skytrace.operators import behaviour
+    return behaviour.holding_patterns(observations(spark, folder))
