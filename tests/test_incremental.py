@@ -111,7 +111,7 @@ def test_uncommitted_batch_is_redone_without_doubling(spark, folder, tmp_path):
     job = incremental.BatchIngest(spark, files, str(tmp_path), schema_path, batch_hours=12)
     job.run(2)
     schema = ingest.load_schema(spark, schema_path)
-    start = job.committed()[-1][1]
+    start = job.batches.committed()[-1][1]
     end = start + dt.timedelta(hours=12)
     window = files.filter((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end)))
     job.batches.ingest(window, 2, schema, (start, end))
