@@ -30,6 +30,11 @@ from skytrace.sources import landing
 SNAPSHOT_KEY = ["feed_id", "snapshot_ts"]
 
 
+def ntz(value: dt.datetime) -> F.Column:
+    """A wall-clock literal as timestamp_ntz, independent of the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _name_day() -> F.Column:
     return slots.name_time(F.col("file_name")).cast("date")
 
@@ -103,10 +108,10 @@ def backfill_late_files(spark: SparkSession, files: DataFrame, cutoff: dt.dateti
     new ones have all their observation rows inserted.
     """
     table = f"{workdir}/observations"
-    first = run_ingest(spark, files.filter(F.col("landed_at") < F.lit(cutoff)),
+    first = run_ingest(spark, files.filter(F.col("landed_at") < ntz(cutoff)),
                        workdir=f"{workdir}/run1", table_path=table)
     schema = first.schema(spark)
-    late = files.filter(F.col("landed_at") >= F.lit(cutoff))
+    late = files.filter(F.col("landed_at") >= ntz(cutoff))
     added = new_snapshots(spark, late, schema, first.snapshots(spark)).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
@@ -281,8 +286,8 @@ class BatchIngest:
         count = 0
         while start <= bounds[1] and (max_batches is None or count < max_batches):
             end = start + step
-            window = self.files.filter((F.col("landed_at") >= F.lit(start))
-                                       & (F.col("landed_at") < F.lit(end)))
+            window = self.files.filter((F.col("landed_at") >= ntz(start))
+                                       & (F.col("landed_at") < ntz(end)))
             self.batches.ingest(window, batch, schema, (start, end))
             batch, start, count = batch + 1, end, count + 1
         return count
