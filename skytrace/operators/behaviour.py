@@ -97,3 +97,61 @@ def holding_patterns(obs: DataFrame, window_s: int = 600, min_turn_deg: float =
             .select("hex", "window_start", "n_points", "total_turn_deg",
                     (F.col("total_turn_deg") / 360.0).alias("n_turns"),
                     "min_alt", "max_alt", "extent_nm"))
+
+
+# ------------------------------------------------------------ route shapes
+
+def track_shapes(tracks: DataFrame, n_samples: int = 8) -> DataFrame:
+    """Each track resampled to ``n_samples`` positions evenly spaced along its points.
+
+    Positions become unit vectors on the sphere, so shapes compare without
+    longitude wrap-around; the shape is the concatenation of the samples.
+    """
+    n = F.col("n_points")
+    idx = F.sequence(F.lit(0), F.lit(n_samples - 1))
+    picked = F.transform(idx, lambda i: F.element_at(
+        F.col("points"), (F.floor(i * (n - 1) / F.lit(max(n_samples - 1, 1))) + 1).cast("int")))
+
+    def coord(p):
+        lat, lon = F.radians(p.getField("lat")), F.radians(p.getField("lon"))
+        return F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+
+    shape = F.flatten(F.transform(picked, coord))
+    return tracks.filter(n >= 2).select("hex", "segment_start", "n_points",
+                                        shape.alias("shape"))
+
+
+def route_clusters(tracks: DataFrame, k: int = 8, n_samples: int = 8, max_iter: int = 30,
+                   seed: int = 7) -> DataFrame:
+    """Assign tracks to ``k`` common routes by iterated nearest-shape assignment (k-means).
+
+    Spark MLlib's k-means assigns each shape to the nearest route centre and
+    re-estimates the centres until they settle; each round is a distributed
+    pass with the ``k`` centres broadcast.  Returns hex, segment_start,
+    route_id, the distance to the route centre in nautical miles (chord
+    scale), and the route's size.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    # Every k-means round rereads the shapes: checkpoint them once (lineage cut).
+    shapes = track_shapes(tracks, n_samples).withColumn(
+        "features", array_to_vector("shape")).checkpoint()
+    n_tracks = shapes.count()
+    if n_tracks == 0:
+        return shapes.select("hex", "segment_start", F.lit(None).cast("int").alias("route_id"),
+                             F.lit(None).cast("double").alias("distance_nm"),
+                             F.lit(None).cast("bigint").alias("route_size"))
+    model = KMeans(k=min(k, n_tracks), maxIter=max_iter, seed=seed,
+                   featuresCol="features", predictionCol="route_id").fit(shapes)
+    centres = model.clusterCenters()
+    centre_table = shapes.sparkSession.createDataFrame(
+        [(i, [float(x) for x in c]) for i, c in enumerate(centres)], "route_id int, centre array<double>")
+    assigned = model.transform(shapes).join(F.broadcast(centre_table), "route_id")
+    per_point = F.sqrt(F.aggregate(
+        F.zip_with(vector_to_array("features"), F.col("centre"), lambda a, b: (a - b) * (a - b)),
+        F.lit(0.0), lambda acc, x: acc + x) / F.lit(float(n_samples)))
+    sizes = assigned.groupBy("route_id").agg(F.count(F.lit(1)).alias("route_size"))
+    return (assigned.withColumn("distance_nm", per_point * geo.EARTH_RADIUS_NM)
+            .join(sizes, "route_id")
+            .select("hex", "segment_start", "route_id", "distance_nm", "route_size"))

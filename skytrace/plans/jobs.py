@@ -534,3 +534,9 @@ def holding_pattern_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Aircraft-windows with repeated closed turns at steady altitude in a small area."""
     from skytrace.operators import behaviour
     return behaviour.holding_patterns(observations(spark, folder))
+
+
+def route_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Flight tracks grouped into common routes by iterated nearest-shape assignment."""
+    from skytrace.operators import behaviour
+    return behaviour.route_clusters(flight_tracks(spark, folder))

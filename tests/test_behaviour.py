@@ -42,3 +42,30 @@ def test_holding_pattern_found_on_circling_track(spark):
     df = spark.createDataFrame([tuple(r[k] for k in r) for r in rows], schema)
     found = behaviour.holding_patterns(df).collect()
     assert [r.hex for r in found] == ["abc123"] and found[0].n_turns >= 2
+
+
+def test_route_clusters_recover_made_up_routes(spark):
+    # Made-up tracks: five noisy copies of each of three straight routes.
+    routes = {"north": ((50.0, 8.0), (54.0, 9.0)), "east": ((48.0, 2.0), (48.5, 12.0)),
+              "south": ((45.0, 10.0), (40.0, 14.0))}
+    rows = []
+    t0 = dt.datetime(2025, 1, 1)
+    for r, ((la0, lo0), (la1, lo1)) in routes.items():
+        for copy in range(5):
+            pts = []
+            for i in range(20):
+                f = i / 19
+                jitter = 0.01 * ((copy * 7 + i * 3) % 5 - 2)
+                pts.append((t0 + dt.timedelta(seconds=30 * i), la0 + f * (la1 - la0) + jitter,
+                            lo0 + f * (lo1 - lo0) - jitter, 30000.0))
+            rows.append((f"{r}{copy}", t0 + dt.timedelta(hours=copy), len(pts), pts))
+    tracks = spark.createDataFrame(
+        rows, "hex string, segment_start timestamp_ntz, n_points bigint, "
+              "points array<struct<ts:timestamp_ntz,lat:double,lon:double,altitude:double>>")
+    got = behaviour.route_clusters(tracks, k=3).collect()
+    by_route: dict[str, set] = {}
+    for row in got:
+        by_route.setdefault(row.hex[:-1], set()).add(row.route_id)
+    assert all(len(ids) == 1 for ids in by_route.values())
+    assert len({next(iter(ids)) for ids in by_route.values()}) == 3
+    assert all(row.route_size == 5 and row.distance_nm < 5 for row in got)
