@@ -167,12 +167,15 @@ def widen_schema(schema: StructType, additions: StructType) -> StructType:
 
 # ---------------------------------------------------------------- reading
 
-def parse_bodies(valid: DataFrame, schema: StructType) -> DataFrame:
+def parse_bodies(valid: DataFrame, schema: StructType, keep: list[str] | None = None
+                 ) -> DataFrame:
     """Parse each valid file's text with the saved schema only (no inference).
 
-    Keeps path, feed_id, snapshot_ts and landed_at, and adds ``snapshot_now``,
-    ``snapshot_messages`` and the ``aircraft`` array (null when absent).
+    Keeps ``keep`` (default path, feed_id, snapshot_ts and landed_at) and adds
+    ``snapshot_now``, ``snapshot_messages`` and the ``aircraft`` array (null
+    when absent).
     """
+    keep = keep or ["path", "feed_id", "snapshot_ts", "landed_at"]
     body = F.from_json(F.col("text"), schema)
     names = set(schema.fieldNames())
 
@@ -181,8 +184,7 @@ def parse_bodies(valid: DataFrame, schema: StructType) -> DataFrame:
                 else F.lit(None).cast(dtype)).alias(f"snapshot_{name}")
 
     aircraft = body.getField("aircraft") if "aircraft" in names else F.lit(None)
-    return valid.select("path", "feed_id", "snapshot_ts", "landed_at",
-                        top("now", "double"), top("messages", "bigint"),
+    return valid.select(*keep, top("now", "double"), top("messages", "bigint"),
                         aircraft.alias("aircraft"))
 
 
@@ -195,6 +197,18 @@ def pick_snapshots(parsed: DataFrame) -> DataFrame:
             .select(*SNAPSHOT_KEY, "s.*"))
 
 
+def pick_summaries(staged_valid: DataFrame) -> DataFrame:
+    """The snapshot table from staged valid rows, choosing files as :func:`pick_snapshots`.
+
+    Reads only narrow columns (no arrays): key, day, chosen path, landed_at,
+    body time and counter, array size.
+    """
+    payload = F.struct("path", "landed_at", "snapshot_now", "snapshot_messages", "n_aircraft")
+    return (staged_valid.groupBy(*SNAPSHOT_KEY)
+            .agg(F.min_by(payload, F.struct("landed_at", "path")).alias("s"))
+            .select(*SNAPSHOT_KEY, F.col("snapshot_ts").cast("date").alias("day"), "s.*"))
+
+
 def explode_aircraft(snapshots: DataFrame) -> DataFrame:
     """One row per aircraft element, with its 0-based position in the array.
 
@@ -240,13 +254,3 @@ def observations_from_snapshots(snapshots: DataFrame, schema: StructType,
                                 extra: list[tuple[str, str, str]] | None = None) -> DataFrame:
     """Chosen snapshots to flat observation rows."""
     return flatten_observations(explode_aircraft(snapshots), schema, extra)
-
-
-def snapshot_summary(snapshots: DataFrame) -> DataFrame:
-    """Per valid snapshot: key, day, body time and counters, array size (null if absent)."""
-    return snapshots.select(
-        *SNAPSHOT_KEY, F.col("snapshot_ts").cast("date").alias("day"),
-        "path", "landed_at", "snapshot_now", "snapshot_messages",
-        F.size("aircraft").alias("n_aircraft_raw")).select(
-        *SNAPSHOT_KEY, "day", "path", "landed_at", "snapshot_now", "snapshot_messages",
-        F.when(F.col("n_aircraft_raw") >= 0, F.col("n_aircraft_raw")).alias("n_aircraft"))

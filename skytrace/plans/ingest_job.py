@@ -2,15 +2,18 @@
 
 Stages, each a Spark plan:
 
-1. classify every listing row (name, size, gunzip, UTF-8, one JSON object);
-2. write the file catalog (one row per distinct path, no bytes) and the
-   quarantine table of files that fail, with their reason;
-3. load the saved body schema, or infer it from the first day's valid files
-   and save it (first run);
-4. parse valid bodies with that schema, keep one file per feed and slot,
-   write the snapshot table (one row per valid snapshot, without arrays);
-5. unnest the aircraft arrays into observation rows and write them as
-   Parquet partitioned by day, replacing earlier output.
+1. load the saved body schema, or (first run) infer it from the first day's
+   valid files and save it;
+2. one pass over the landed bytes: classify every listing row (name, size,
+   gunzip, UTF-8, one JSON object) and parse valid bodies with the schema,
+   written as a staged Parquet table (the lineage cut: later stages never
+   touch the raw bytes again and survive lost executors);
+3. from the staged table, reading only the columns each needs: the file
+   catalog (one row per distinct path) and the quarantine of files that fail
+   with their reason; the snapshot table (one file per feed and slot, no
+   arrays); and the observations, the chosen snapshots' aircraft arrays
+   unnested and written as Parquet partitioned by day, replacing earlier
+   output.
 
 Analyses then read the stored Parquet tables, which are columnar, pruned and
 filter-pushed, instead of re-parsing JSON.
@@ -21,7 +24,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,6 +42,10 @@ class IngestRun:
     extra_columns: list[tuple[str, str, str]] = field(default_factory=list)
     table_path: str | None = None
 
+    @property
+    def staged_path(self) -> str:
+        return f"{self.workdir}/staged_bodies"
+
     @property
     def catalog_path(self) -> str:
         return f"{self.workdir}/file_catalog"
@@ -56,6 +62,10 @@ class IngestRun:
     def observations_path(self) -> str:
         return self.table_path or f"{self.workdir}/observations"
 
+    def staged(self, spark: SparkSession) -> DataFrame:
+        """Every listing row with its classification and, when valid, its parsed body."""
+        return spark.read.parquet(self.staged_path)
+
     def catalog(self, spark: SparkSession) -> DataFrame:
         """One row per distinct landed path with its slot time and failure reason."""
         return spark.read.parquet(self.catalog_path)
@@ -78,26 +88,43 @@ class IngestRun:
         return ingest.load_schema(spark, self.schema_path)
 
 
-def earliest_valid_day(catalog: DataFrame) -> dt.date:
-    """Date of the earliest valid snapshot file (one small aggregate)."""
-    row = catalog.filter(F.col("reason").isNull()).agg(F.min("snapshot_ts")).first()
+def earliest_valid_day(classified: DataFrame) -> dt.date:
+    """Date of the earliest valid snapshot file (one narrow aggregate)."""
+    row = landing.valid_files(classified).agg(F.min("snapshot_ts")).first()
     if row is None or row[0] is None:
         raise landing.NoSnapshotFiles("no valid snapshot file found")
     return row[0].date()
 
 
 def ensure_schema(spark: SparkSession, classified: DataFrame, schema_path: str,
-                  staging_dir: str, infer_day: dt.date) -> StructType:
-    """Load the saved schema, or infer it from ``infer_day``'s valid files and save it."""
+                  staging_dir: str, infer_day: dt.date | None) -> StructType:
+    """Load the saved schema, or infer it from one day's valid files and save it.
+
+    The day defaults to the earliest day with a valid file.
+    """
     if ingest.schema_exists(spark, schema_path):
         return ingest.load_schema(spark, schema_path)
+    day = infer_day or earliest_valid_day(classified)
     day_files = landing.valid_files(classified).filter(
-        F.col("snapshot_ts").cast("date") == F.lit(infer_day))
+        F.col("snapshot_ts").cast("date") == F.lit(day))
     schema = ingest.infer_schema(spark, day_files, staging_dir)
     ingest.save_schema(spark, schema, schema_path)
     return schema
 
 
+def stage_bodies(classified: DataFrame, schema: StructType) -> DataFrame:
+    """Listing rows with their classification and, for valid files, the parsed body.
+
+    The text is parsed only for valid files; invalid rows keep null body
+    columns.  ``n_aircraft`` is the array length (null when the key is absent).
+    """
+    keep = [*landing.META_COLUMNS, "snapshot_ts", "is_gzip", "text_bytes", "reason"]
+    prepared = classified.withColumn("text", F.when(F.col("reason").isNull(), F.col("text")))
+    parsed = ingest.parse_bodies(prepared, schema, keep=keep)
+    return parsed.withColumn(
+        "n_aircraft", F.when(F.col("aircraft").isNotNull(), F.size("aircraft")))
+
+
 def run_ingest(spark: SparkSession, files: DataFrame, workdir: str | None = None,
                schema_path: str | None = None, infer_day: dt.date | None = None,
                extra_columns: list[tuple[str, str, str]] | None = None,
@@ -114,26 +141,23 @@ def run_ingest(spark: SparkSession, files: DataFrame, workdir: str | None = None
     run = IngestRun(workdir=workdir, schema_path=schema_path or f"{workdir}/schema.json",
                     extra_columns=list(extra_columns or []), table_path=table_path)
     landing.require_rows(files, "landed files")
-
-    classified = landing.classify(files).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        landing.file_catalog(classified).write.mode("overwrite").parquet(run.catalog_path)
-        catalog = run.catalog(spark)
-        landing.quarantine(catalog).write.mode("overwrite").parquet(run.quarantine_path)
-        day = infer_day or earliest_valid_day(catalog)
-        schema = ensure_schema(spark, classified, run.schema_path,
-                               f"{workdir}/schema_staging", day)
-
-        parsed = ingest.parse_bodies(landing.valid_files(classified), schema)
-        picked = ingest.pick_snapshots(parsed).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            ingest.snapshot_summary(picked).write.mode("overwrite").parquet(run.snapshots_path)
-            obs = ingest.observations_from_snapshots(picked, schema, run.extra_columns)
-            storage.write_observations(obs, run.observations_path, dynamic_days=dynamic_days)
-        finally:
-            picked.unpersist()
-    finally:
-        classified.unpersist()
+    classified = landing.classify(files)
+    schema = ensure_schema(spark, classified, run.schema_path, f"{workdir}/schema_staging",
+                           infer_day)
+
+    stage_bodies(classified, schema).write.mode("overwrite").parquet(run.staged_path)
+    staged = run.staged(spark)
+    landing.file_catalog(staged).write.mode("overwrite").parquet(run.catalog_path)
+    landing.quarantine(run.catalog(spark)).write.mode("overwrite").parquet(run.quarantine_path)
+    valid = landing.valid_files(staged)
+    if valid.isEmpty():
+        raise landing.NoSnapshotFiles("no valid snapshot file found")
+    ingest.pick_summaries(valid).write.mode("overwrite").parquet(run.snapshots_path)
+    picked = ingest.pick_snapshots(valid.select(
+        "path", "feed_id", "snapshot_ts", "landed_at", "snapshot_now", "snapshot_messages",
+        "aircraft"))
+    obs = ingest.observations_from_snapshots(picked, schema, run.extra_columns)
+    storage.write_observations(obs, run.observations_path, dynamic_days=dynamic_days)
     return run
 
 

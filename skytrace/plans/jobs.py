@@ -61,9 +61,10 @@ def infer_snapshot_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def explode_aircraft(spark: SparkSession, folder: str) -> DataFrame:
     """One row per aircraft element of each valid snapshot: feed, time, position, hex."""
-    run = ingest_folder(spark, folder)
-    files = landing.valid_files(landing.classify(tables.snapshot_files(spark, folder)))
-    picked = ingest.pick_snapshots(ingest.parse_bodies(files, run.schema(spark)))
+    staged = landing.valid_files(ingest_folder(spark, folder).staged(spark))
+    picked = ingest.pick_snapshots(staged.select(
+        "path", "feed_id", "snapshot_ts", "landed_at", "snapshot_now", "snapshot_messages",
+        "aircraft"))
     return ingest.explode_aircraft(picked).select(
         "feed_id", "snapshot_ts", "pos", F.col("element.hex").alias("hex"))
 

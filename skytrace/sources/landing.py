@@ -67,7 +67,8 @@ def classify(files: DataFrame) -> DataFrame:
     reason = (F.when(F.col("snapshot_ts").isNull(), F.lit(BAD_NAME))
               .when(F.col("length") <= 0, F.lit(EMPTY))
               .when(~codec.is_json_object(F.col("text")), F.lit(NOT_JSON)))
-    return staged.withColumn("reason", reason)
+    text_bytes = F.length(F.col("text").cast("binary")).cast("bigint")
+    return staged.withColumn("reason", reason).withColumn("text_bytes", text_bytes)
 
 
 def valid_files(classified: DataFrame) -> DataFrame:
@@ -82,9 +83,7 @@ def file_catalog(classified: DataFrame) -> DataFrame:
     are shuffled.
     """
     return (classified
-            .select(*META_COLUMNS, "snapshot_ts", "is_gzip",
-                    F.length(F.col("text").cast("binary")).cast("bigint").alias("text_bytes"),
-                    "reason")
+            .select(*META_COLUMNS, "snapshot_ts", "is_gzip", "text_bytes", "reason")
             .dropDuplicates(["path"]))
 
 
