@@ -23,12 +23,13 @@ def span_days(start_day: dt.date, days: int) -> Column:
     return F.sequence(first, F.date_add(first, days - 1))
 
 
-def snapshot_manifest(feeds: DataFrame, start_day: dt.date, days: int = 1,
-                      partitions: int | None = None) -> DataFrame:
-    """Every slot each feed should publish: feed_id, snapshot_ts, url, file_name.
+def manifest_slots(feeds: DataFrame, start_day: dt.date, days: int = 1,
+                   partitions: int | None = None) -> DataFrame:
+    """Every expected slot: feed_id, base_url, snapshot_ts and its index in the feed's grid.
 
-    Slots are midnight + k * step_s for k * step_s < 86400; the grid restarts
-    each midnight.  Feeds with a step that is not positive are rejected.
+    The index counts slots from the first slot of ``start_day``, so
+    consecutive slots of a feed (across midnight too) have consecutive indexes
+    without any sort.  Feeds with a step that is not positive are rejected.
     """
     if days < 1:
         raise ValueError("days must be at least 1")
@@ -50,7 +51,19 @@ def snapshot_manifest(feeds: DataFrame, start_day: dt.date, days: int = 1,
         F.explode(F.sequence(first_k, last_k)).alias("k"))
     ts = F.timestamp_add("SECOND", F.col("k") * F.col("step_s"),
                          F.col("day").cast("timestamp_ntz"))
-    grid = offsets.select("feed_id", "base_url", ts.alias("snapshot_ts"))
+    per_day = F.ceil(F.lit(SECONDS_PER_DAY) / F.col("step_s")).cast("bigint")
+    index = F.datediff(F.col("day"), F.lit(start_day)).cast("bigint") * per_day + F.col("k")
+    return offsets.select("feed_id", "base_url", ts.alias("snapshot_ts"), index.alias("slot_idx"))
+
+
+def snapshot_manifest(feeds: DataFrame, start_day: dt.date, days: int = 1,
+                      partitions: int | None = None) -> DataFrame:
+    """Every slot each feed should publish: feed_id, snapshot_ts, url, file_name.
+
+    Slots are midnight + k * step_s for k * step_s < 86400; the grid restarts
+    each midnight.  Feeds with a step that is not positive are rejected.
+    """
+    grid = manifest_slots(feeds, start_day, days, partitions)
     return grid.select("feed_id", "snapshot_ts",
                        slots.slot_url(F.col("base_url"), F.col("snapshot_ts")).alias("url"),
                        slots.slot_file_name(F.col("snapshot_ts")).alias("file_name"))
@@ -78,19 +91,20 @@ def slot_presence(manifest: DataFrame, snapshots: DataFrame) -> DataFrame:
                     F.coalesce("present", F.lit(False)).alias("present")))
 
 
-def snapshot_gaps(manifest: DataFrame, snapshots: DataFrame) -> DataFrame:
+def snapshot_gaps(grid: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Maximal runs of consecutive slots without a valid snapshot, per feed.
 
-    Slots are numbered per feed in time order; missing slots whose number
-    minus their rank among missing slots is equal form one run.  The window
-    holds one feed's missing slots of the span, which the span bounds.
+    ``grid`` is :func:`manifest_slots` output, whose slot index is
+    arithmetic.  Missing slots whose index minus their rank among the feed's
+    missing slots is equal form one run, so only missing slots enter the
+    window; a feed's missing slots are bounded by its grid over the span.
     """
-    presence = slot_presence(manifest, snapshots)
-    numbered = presence.withColumn(
-        "idx", F.row_number().over(Window.partitionBy("feed_id").orderBy("snapshot_ts")))
-    missing = numbered.filter(~F.col("present"))
+    have = snapshots.select("feed_id", "snapshot_ts")
+    missing = grid.select("feed_id", "snapshot_ts", "slot_idx").join(
+        have, ["feed_id", "snapshot_ts"], "left_anti")
     islands = missing.withColumn(
-        "run", F.col("idx") - F.row_number().over(Window.partitionBy("feed_id").orderBy("idx")))
+        "run", F.col("slot_idx") - F.row_number().over(
+            Window.partitionBy("feed_id").orderBy("slot_idx")))
     return (islands.groupBy("feed_id", "run")
             .agg(F.min("snapshot_ts").alias("gap_start"), F.max("snapshot_ts").alias("gap_end"),
                  F.count(F.lit(1)).alias("n_slots"))

@@ -108,8 +108,7 @@ def type_distribution(obs: DataFrame) -> DataFrame:
 
 def unique_aircraft_per_day(obs: DataFrame) -> DataFrame:
     """Exact distinct non-null hex per day, over all feeds."""
-    return obs.groupBy("day").agg(F.count_distinct("hex").alias("n_aircraft")).filter(
-        F.col("n_aircraft").isNotNull())
+    return obs.groupBy("day").agg(F.count_distinct("hex").alias("n_aircraft"))
 
 
 def approx_unique_aircraft_per_day(obs: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -185,11 +184,20 @@ def hourly_traffic_peak(obs: DataFrame) -> DataFrame:
 
 
 def traffic_rollup(obs: DataFrame) -> DataFrame:
-    """Rows and distinct aircraft per hour, feed-day, day and in total, in one result."""
-    hourly = obs.select("day", "feed_id", slots.hour_start(F.col("snapshot_ts")).alias("hour_start"),
-                        "hex")
+    """Rows and distinct aircraft per hour, feed-day, day and in total, in one result.
+
+    Only groups with rows appear; counts of distinct aircraft do not add up
+    across levels.
+    """
+    # One row per (day, feed, hour, hex) with its row count before the rollup:
+    # the grouping-set expansion then works on aircraft-hours, not observations.
+    hourly = (obs.select("day", "feed_id",
+                         slots.hour_start(F.col("snapshot_ts")).alias("hour_start"), "hex")
+              .groupBy("day", "feed_id", "hour_start", "hex")
+              .agg(_count_rows().alias("n")))
     rolled = hourly.rollup("day", "feed_id", "hour_start").agg(
-        _count_rows().alias("n_observations"), F.count_distinct("hex").alias("n_aircraft"),
+        F.sum("n").cast("bigint").alias("n_observations"),
+        F.count_distinct("hex").alias("n_aircraft"),
         F.grouping_id().alias("gid"))
     level = (F.when(F.col("gid") == 0, "hour").when(F.col("gid") == 1, "feed_day")
              .when(F.col("gid") == 3, "day").otherwise("total"))

@@ -246,7 +246,9 @@ def pending_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's outages as runs of consecutive missing slots."""
-    return acquire.snapshot_gaps(manifest(spark, folder), valid_snapshots(spark, folder))
+    start, days = _span(spark, folder)
+    grid = acquire.manifest_slots(tables.feeds(spark, folder), start, days)
+    return acquire.snapshot_gaps(grid, valid_snapshots(spark, folder))
 
 
 def hourly_coverage(spark: SparkSession, folder: str) -> DataFrame:
