@@ -103,8 +103,8 @@ def check_schema(schema: StructType) -> None:
 
 def save_schema(spark: SparkSession, schema: StructType, path: str) -> None:
     """Save the schema as one JSON document (a one-line text dataset at ``path``)."""
-    (spark.createDataFrame([(schema.json(),)], "value string")
-     .coalesce(1).write.mode("overwrite").text(path))
+    (spark.range(1).select(F.lit(schema.json()).alias("value"))
+     .write.mode("overwrite").text(path))
 
 
 def load_schema(spark: SparkSession, path: str) -> StructType:
