@@ -119,3 +119,36 @@ LIST_SNAPSHOT_FILES_SQL = r"""
 SELECT DISTINCT ON (path) path, feed_id, file_name, length
 FROM snapshot_files WHERE file_name LIKE '%.json'
 """
+
+
+def read_landing_folder(spark, path: str, feeds: DataFrame | None = None,
+                        glob: str = "*.json*") -> DataFrame:
+    """A landing folder of downloaded files as the listing DataFrame the ingest takes.
+
+    Files are found recursively with the binaryFile source (``glob`` filters
+    names; bytes are read only when a plan needs them).  ``file_name`` is the
+    last path component, ``landed_at`` the file's modification time (UTC wall
+    clock) and the feed is the name of the file's parent folder, looked up in
+    ``feeds`` by ``code`` when given (null otherwise).  The result has the
+    columns of the ``snapshot_files`` table: path, feed_id, file_name, length,
+    landed_at, content.  Zero-byte files yield no split, so the source never
+    lists them: they are not quarantined and their slots stay pending.
+    """
+    found = (spark.read.format("binaryFile")
+             .option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", glob)
+             .load(path))
+    listing = found.select(
+        F.col("path"),
+        F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("feed_code"),
+        F.regexp_extract("path", r"[^/]+$", 0).alias("file_name"),
+        F.col("length").cast("bigint").alias("length"),
+        F.to_utc_timestamp(F.col("modificationTime"), F.current_timezone())
+        .cast("timestamp_ntz").alias("landed_at"),
+        F.col("content"))
+    if feeds is None:
+        with_feed = listing.withColumn("feed_id", F.lit(None).cast("bigint"))
+    else:
+        codes = feeds.select(F.col("code").alias("feed_code"), "feed_id")
+        with_feed = listing.join(codes, "feed_code", "left")
+    return with_feed.select("path", "feed_id", "file_name", "length", "landed_at", "content")
