@@ -24,31 +24,44 @@ def _tracked(obs: DataFrame) -> DataFrame:
     return obs.filter(F.col("hex").isNotNull())
 
 
-def segment_times(obs: DataFrame, gap_s: int = 900) -> DataFrame:
-    """(hex, snapshot_ts, segment_start) for each distinct time an aircraft was seen.
+def _segment_starts(per_time: DataFrame, gap_s: int) -> DataFrame:
+    """Add ``segment_start`` to rows of distinct (hex, snapshot_ts).
 
-    A new segment starts at a time more than ``gap_s`` after the previous one.
+    A new segment starts at a time more than ``gap_s`` after the previous one;
+    the running maximum of start times carries it forward.
     """
-    times = _tracked(obs).select("hex", "snapshot_ts").distinct()
     w = Window.partitionBy("hex").orderBy("snapshot_ts")
     prev = F.lag("snapshot_ts").over(w)
-    starts = times.withColumn(
-        "is_start", prev.isNull() | (slots.seconds_between(prev, F.col("snapshot_ts")) > gap_s))
+    is_start = prev.isNull() | (slots.seconds_between(prev, F.col("snapshot_ts")) > gap_s)
     start_ts = F.max(F.when(F.col("is_start"), F.col("snapshot_ts"))).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return starts.select("hex", "snapshot_ts", start_ts.alias("segment_start"))
+    return per_time.withColumn("is_start", is_start).withColumn(
+        "segment_start", start_ts).drop("is_start")
+
+
+def segment_times(obs: DataFrame, gap_s: int = 900) -> DataFrame:
+    """(hex, snapshot_ts, segment_start) for each distinct time an aircraft was seen."""
+    times = _tracked(obs).select("hex", "snapshot_ts").distinct()
+    return _segment_starts(times, gap_s).select("hex", "snapshot_ts", "segment_start")
 
 
 def flight_segments(obs: DataFrame, gap_s: int = 900) -> DataFrame:
-    """Continuous sightings per aircraft, all feeds merged, split at gaps over ``gap_s``."""
-    seg = segment_times(obs, gap_s)
-    rows = _tracked(obs).select("hex", "snapshot_ts", "feed_id", "altitude")
-    return (rows.join(seg, ["hex", "snapshot_ts"])
-            .groupBy("hex", "segment_start")
+    """Continuous sightings per aircraft, all feeds merged, split at gaps over ``gap_s``.
+
+    Rows are first reduced to one per aircraft and time (row count, feeds,
+    peak altitude; combined map-side), the window runs over those, and the
+    segment aggregate reuses the window's partitioning by aircraft.
+    """
+    per_time = _tracked(obs).groupBy("hex", "snapshot_ts").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set("feed_id").alias("feeds"),
+        F.max("altitude").alias("max_alt"))
+    seg = _segment_starts(per_time, gap_s)
+    return (seg.groupBy("hex", "segment_start")
             .agg(F.max("snapshot_ts").alias("segment_end"),
-                 F.count(F.lit(1)).alias("n_observations"),
-                 F.count_distinct("feed_id").alias("n_feeds"),
-                 F.max("altitude").alias("max_alt"))
+                 F.sum("n").cast("bigint").alias("n_observations"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("feeds"))))
+                 .cast("bigint").alias("n_feeds"),
+                 F.max("max_alt").alias("max_alt"))
             .select("hex", "segment_start", "segment_end", "n_observations", "n_feeds", "max_alt"))
 
 

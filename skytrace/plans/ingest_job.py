@@ -22,6 +22,7 @@ filter-pushed, instead of re-parsing JSON.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,9 @@ from skytrace.session import new_workdir
 from skytrace.sources import landing, tables
 
 
+LOG = logging.getLogger(__name__)
+
+
 @dataclass
 class IngestRun:
     """Locations of the tables one ingest run wrote, and readers for them."""
@@ -41,6 +45,7 @@ class IngestRun:
     schema_path: str
     extra_columns: list[tuple[str, str, str]] = field(default_factory=list)
     table_path: str | None = None
+    counts: dict[str, int] = field(default_factory=dict)
 
     @property
     def staged_path(self) -> str:
@@ -87,6 +92,23 @@ class IngestRun:
         """The body schema this run parsed with."""
         return ingest.load_schema(spark, self.schema_path)
 
+    def stage_counts(self, spark: SparkSession) -> dict[str, int]:
+        """Rows at each stage, from the stored tables (narrow columns only).
+
+        listed rows, distinct paths, valid and quarantined paths, valid
+        snapshots, observation rows unnested (sum of array sizes) and rows
+        read back from the stored observation table.
+        """
+        staged = self.staged(spark).agg(F.count(F.lit(1))).first()[0]
+        cat = self.catalog(spark).agg(
+            F.count(F.lit(1)), F.count_if(F.col("reason").isNull())).first()
+        snaps = self.snapshots(spark).agg(
+            F.count(F.lit(1)), F.coalesce(F.sum("n_aircraft"), F.lit(0))).first()
+        stored = self.observations(spark).count()
+        return {"listed": int(staged), "paths": int(cat[0]), "valid_paths": int(cat[1]),
+                "quarantined": int(cat[0] - cat[1]), "snapshots": int(snaps[0]),
+                "unnested": int(snaps[1]), "stored": int(stored)}
+
 
 def earliest_valid_day(classified: DataFrame) -> dt.date:
     """Date of the earliest valid snapshot file (one narrow aggregate)."""
@@ -128,14 +150,16 @@ def stage_bodies(classified: DataFrame, schema: StructType) -> DataFrame:
 def run_ingest(spark: SparkSession, files: DataFrame, workdir: str | None = None,
                schema_path: str | None = None, infer_day: dt.date | None = None,
                extra_columns: list[tuple[str, str, str]] | None = None,
-               dynamic_days: bool = False, table_path: str | None = None) -> IngestRun:
+               dynamic_days: bool = False, table_path: str | None = None,
+               report: bool = True) -> IngestRun:
     """Ingest the landed files ``files`` into tables under ``workdir``.
 
     ``schema_path`` names the saved body schema; it is inferred from
     ``infer_day`` (default: the earliest valid day) and saved when absent.
     Observations go to ``table_path`` (default: under ``workdir``), replacing
-    it, or with ``dynamic_days`` replacing only the days written.  Fails when
-    no valid snapshot file is found.
+    it, or with ``dynamic_days`` replacing only the days written.  With
+    ``report`` the stored tables are read back and the rows at each stage are
+    kept in ``counts`` and logged.  Fails when no valid snapshot file is found.
     """
     workdir = workdir or new_workdir(spark, "ingest")
     run = IngestRun(workdir=workdir, schema_path=schema_path or f"{workdir}/schema.json",
@@ -158,6 +182,9 @@ def run_ingest(spark: SparkSession, files: DataFrame, workdir: str | None = None
         "aircraft"))
     obs = ingest.observations_from_snapshots(picked, schema, run.extra_columns)
     storage.write_observations(obs, run.observations_path, dynamic_days=dynamic_days)
+    if report:
+        run.counts = run.stage_counts(spark)
+        LOG.info("ingest %s: %s", workdir, run.counts)
     return run
 
 

@@ -153,8 +153,10 @@ def test_json_and_gz_copy_are_one_snapshot(spark):
 
 
 def test_damaged_files_are_quarantined_with_first_reason(spark):
+    # Made-up, deliberately damaged bodies for the test.
     good = _body({"now": 1.0, "aircraft": [{"hex": "abc123"}]})
     files = _files(spark, [
+        ("20250101000030Z.json", b'{"aircraft": [{"hex": "\xff\xfe"}]}'),  # not UTF-8
         ("20250101000000Z.json", good),
         ("20250101000005Z.json", good[: len(good) // 2]),          # truncated body
         ("20250101000010Z.json", b""),                              # zero bytes
@@ -170,6 +172,7 @@ def test_damaged_files_are_quarantined_with_first_reason(spark):
         "20250101000005Z.json": "not_json", "20250101000010Z.json": "empty",
         "20250101000015Z.json": "not_json", "20250101000020Z.json": "not_json",
         "20250101000025Z.json.part": "bad_name", "aircraft.json": "bad_name",
+        "20250101000030Z.json": "not_json",
         "20251301000000Z.json": "bad_name"}
     assert run.observations(spark).count() == 1
 
@@ -213,3 +216,11 @@ def test_list_snapshot_files_fails_when_empty(spark):
     files = _files(spark, [("20250101000000Z.json.gz", b"x")])
     with pytest.raises(landing.NoSnapshotFiles):
         landing.list_snapshot_files(files)
+
+
+def test_stage_counts_are_consistent(spark, data_root):
+    run = ingest_folder(spark, f"{data_root}/sf0.01")
+    c = run.counts
+    assert c["paths"] == c["valid_paths"] + c["quarantined"]
+    assert c["unnested"] == c["stored"] == len(brute.observations(f"{data_root}/sf0.01"))
+    assert c["snapshots"] <= c["valid_paths"] <= c["paths"] <= c["listed"]
