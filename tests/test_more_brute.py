@@ -63,10 +63,6 @@ def _assert_rows(got: dict, want: dict):
         assert all(_close(x, y) for x, y in zip(g, w)), (k, g, w)
 
 
-def _hour(ts):
-    return ts.floor("h").to_pydatetime()
-
-
 def test_unique_per_feed_day_and_heavy_hitters(spark, folder, obs):
     want = {(f, d): (g.hex.dropna().nunique(), len(g)) for (f, d), g in obs.groupby(["feed_id", "day"])}
     got = {(r.feed_id, r.day): (r.n_aircraft, r.n_observations)
@@ -315,3 +311,82 @@ def test_compression_ratio_json_bytes(spark, folder):
     row = jobs.compression_ratio(spark, folder).first()
     assert row.json_bytes == sum(sizes.values())
     assert row.parquet_bytes > 0 and row.ratio == pytest.approx(row.json_bytes / row.parquet_bytes)
+
+
+def _saved_fields(cat) -> set[str]:
+    days = sorted(c["snapshot_ts"].date() for c in cat.values() if c["reason"] is None)
+    return {k.split(".", 1)[1] for k in brute.schema_fields(cat, days[0]) if k.startswith("aircraft.")}
+
+
+def test_schema_drift_and_read_with_schema(spark, folder, cat):
+    kept = _saved_fields(cat)
+    snaps = brute.snapshots(cat)
+    want: dict = {}
+    for (f, ts), c in snaps.items():
+        for e in c["body"].get("aircraft") or []:
+            for key in e:
+                w = want.setdefault(key, [ts, ts, 0])
+                w[0], w[1], w[2] = min(w[0], ts), max(w[1], ts), w[2] + 1
+    got = {r.field: (r.first_seen, r.last_seen, r.n_elements, r.in_saved_schema)
+           for r in jobs.schema_drift_fields(spark, folder).collect()}
+    assert got == {k: (v[0], v[1], v[2], k in kept) for k, v in want.items()}
+    want_r = {}
+    for p, c in cat.items():
+        if c["reason"] is not None:
+            continue
+        body = c["body"]
+        arr = body.get("aircraft") if "aircraft" in body else None
+        keys = sorted({k for e in (arr or []) for k in e} - kept)
+        want_r[p] = (None if arr is None else len(arr), keys)
+    got_r = {r.path: (r.n_aircraft, r.dropped_fields)
+             for r in jobs.read_snapshots_with_schema(spark, folder).collect()}
+    assert got_r == want_r
+
+
+def test_gaps_and_coverage_exact(spark, folder, cat, feeds):
+    snaps = brute.snapshots(cat)
+    have = set(snaps)
+    days = sorted({c["snapshot_ts"].date() for c in cat.values() if c["snapshot_ts"] is not None})
+    span = [days[0] + dt.timedelta(days=i) for i in range((days[-1] - days[0]).days + 1)]
+    want_gaps, want_cov = set(), {}
+    for f, feed in feeds.iterrows():
+        grid = [dt.datetime.combine(d, dt.time()) + dt.timedelta(seconds=k * int(feed.step_s))
+                for d in span for k in range(math.ceil(86400 / int(feed.step_s)))]
+        run = []
+        for ts in grid + [None]:
+            if ts is not None and (f, ts) not in have:
+                run.append(ts)
+                continue
+            if run:
+                want_gaps.add((f, run[0], run[-1], len(run)))
+                run = []
+        for ts in grid:
+            h = ts.replace(minute=0, second=0)
+            v = want_cov.setdefault((f, h), [0, 0])
+            v[0] += 1
+            v[1] += (f, ts) in have
+    got_gaps = {tuple(r) for r in jobs.snapshot_gaps(spark, folder).collect()}
+    assert got_gaps == want_gaps
+    got_cov = {(r.feed_id, r.hour_start): (r.n_expected, r.n_present)
+               for r in jobs.hourly_coverage(spark, folder).collect()}
+    assert got_cov == {k: tuple(v) for k, v in want_cov.items()}
+
+
+def test_wake_and_manufacturer(spark, folder, obs):
+    enriched = {r.hex: r for r in jobs.aircraft_enriched(spark, folder).collect()}
+    t = obs[obs.hex.notna()]
+    want: dict = {}
+    for (d, hx), _ in t.groupby(["day", "hex"]):
+        w = enriched[hx].wtc or "unknown"
+        want[(d, w)] = want.get((d, w), 0) + 1
+    got = {(r.day, r.wtc): r.n_aircraft for r in jobs.wake_category_distribution(spark, folder).collect()}
+    assert got == want
+    makers: dict = {}
+    for hx, e in enriched.items():
+        m = e.manufacturer.strip().lower() if e.manufacturer else "unknown"
+        v = makers.setdefault(m, [0, 0])
+        v[0] += 1
+        v[1] += e.n_observations
+    got_m = {r.manufacturer: (r.n_aircraft, r.n_observations)
+             for r in jobs.manufacturer_activity(spark, folder).collect()}
+    assert got_m == {k: tuple(v) for k, v in makers.items()}
