@@ -240,7 +240,7 @@ def span_of(catalog: DataFrame) -> tuple[dt.date, int]:
     return first, (last - first).days + 1
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- independent SQL (DuckDB)
 # Independent statements of some results above, in DuckDB SQL over the input
 # tables registered as views under their own names.  Tests compare them with
 # the Spark plans.

@@ -1,4 +1,4 @@
-"""Reference SQL for queries whose result DuckDB can state from the input tables alone.
+"""Independent SQL statements of results DuckDB can state from the input tables alone.
 
 Queries that decode snapshot bodies (gzip, JSON) have no entry here; tests
 check those against brute-force Python versions instead.

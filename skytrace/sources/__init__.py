@@ -1 +1 @@
-"""Readers for the landing area, the downloader log and the reference tables."""
+"""Readers for the landing area, the downloader log and the lookup tables."""

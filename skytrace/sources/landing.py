@@ -114,7 +114,7 @@ def read_compressed(files: DataFrame) -> DataFrame:
             .dropDuplicates(["path"]))
 
 
-# Reference SQL (DuckDB) for the '*.json' listing, over the snapshot_files view.
+# The '*.json' listing in DuckDB SQL over the snapshot_files view, for tests.
 LIST_SNAPSHOT_FILES_SQL = r"""
 SELECT DISTINCT ON (path) path, feed_id, file_name, length
 FROM snapshot_files WHERE file_name LIKE '%.json'
