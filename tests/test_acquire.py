@@ -1,4 +1,4 @@
-"""Manifest, landing checks and downloader log against reference SQL and laws."""
+"""Manifest, landing checks and downloader log against independent SQL and laws."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_independent_sql(spark, folder, name):
     want = sorted(tuple(r) for r in _duck(folder).execute(oracles.ORACLE_SQL[name]).fetchall())
     got = sorted(tuple(r) for r in QUERIES[name](spark, folder).collect())
     assert got == want
