@@ -335,3 +335,27 @@ WHERE NOT EXISTS (
   WHERE s.feed_id = m.feed_id AND s.length > 0
     AND (s.file_name = m.file_name OR s.file_name = m.file_name || '.gz'))
 """
+
+RETRY_BACKLOG_SQL = SNAPSHOT_MANIFEST_SQL_CTE + "," + FETCH_ATTEMPTS_SQL_CTE.replace(
+    "WITH", "", 1) + """
+, per_url AS (
+  SELECT url, bool_or(status = 'success') AS ever_success,
+    count(*) FILTER (WHERE status = 'error') AS n_errors
+  FROM attempts GROUP BY url
+), last_error AS (
+  SELECT url, message AS last_message FROM (
+    SELECT url, message,
+      row_number() OVER (PARTITION BY url ORDER BY logged_at DESC, message DESC NULLS LAST) AS rn
+    FROM attempts WHERE status = 'error') AS e
+  WHERE rn = 1
+), pending AS (
+  SELECT m.feed_id, m.snapshot_ts, m.url FROM slots m
+  WHERE NOT EXISTS (
+    SELECT 1 FROM snapshot_files s
+    WHERE s.feed_id = m.feed_id AND s.length > 0
+      AND (s.file_name = m.file_name OR s.file_name = m.file_name || '.gz'))
+)
+SELECT p.feed_id, p.snapshot_ts, p.url, coalesce(u.n_errors, 0) AS n_errors, l.last_message
+FROM pending p LEFT JOIN per_url u USING (url) LEFT JOIN last_error l USING (url)
+WHERE NOT coalesce(u.ever_success, false)
+"""

@@ -14,5 +14,6 @@ ORACLE_SQL: dict[str, str] = {
     "fetch_error_summary": acquire.FETCH_ERROR_SUMMARY_SQL,
     "snapshot_manifest": acquire.SNAPSHOT_MANIFEST_SQL,
     "pending_snapshots": acquire.PENDING_SNAPSHOTS_SQL,
+    "retry_backlog": acquire.RETRY_BACKLOG_SQL,
     "list_snapshot_files": landing.LIST_SNAPSHOT_FILES_SQL,
 }
