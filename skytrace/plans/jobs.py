@@ -445,15 +445,14 @@ def _last_day(spark: SparkSession, folder: str):
 def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the last day of the span into its partition of a stored table; its top ten.
 
-    Reuses the folder's saved schema; run twice, it leaves the same table.
+    Reuses the folder's saved schema; run again, it leaves the same table.
     """
     main = ingest_folder(spark, folder)
     workdir = new_workdir(spark, "daily")
     table = f"{workdir}/observations"
     files = tables.snapshot_files(spark, folder)
-    day = _last_day(spark, folder)
-    incremental.daily_run(spark, files, day, table, main.schema_path, workdir)
-    return incremental.daily_run(spark, files, day, table, main.schema_path, workdir)
+    return incremental.daily_run(spark, files, _last_day(spark, folder), table,
+                                 main.schema_path, workdir)
 
 
 def backfill_late_files(spark: SparkSession, folder: str) -> DataFrame:
