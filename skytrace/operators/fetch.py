@@ -1,66 +1,92 @@
-"""Fetch pending snapshot URLs on the executors.
+"""Fetch pending snapshot URLs on the executors into a landing table.
 
-The pending slots are spread over ``parallelism`` tasks (the number of
+The requested slots are spread over ``parallelism`` tasks (the number of
 concurrent downloads); each task fetches its URLs one by one with a timeout
-and writes each body to the destination under a temporary name, renaming it
-into place only when complete, so a retried or interrupted task never leaves
-a partial file under a snapshot name.  A file already present is skipped.
-One status row per URL comes back: fetched, skipped or error with its text.
-
-Destinations are file-system paths reachable from every executor (a shared
-mount); the bodies are stored exactly as received.
+and returns the bodies as rows.  Nothing is written from inside a task:
+the results are staged once with Spark's writer (so a retried task only
+fetches again and the commit stays atomic), then the fetched bodies are
+appended to the landing table in the ``snapshot_files`` layout (path,
+feed_id, file_name, length, landed_at, content), on any storage Spark can
+write.  Slots already present in the landing table are not requested and
+are reported as skipped.  One status row per URL: fetched, skipped or error
+with its text.
 """
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 import urllib.request
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-STATUS_SCHEMA = "url string, feed_id bigint, file_name string, status string, error string"
+from skytrace.operators import acquire
+
+RESULT_SCHEMA = ("url string, feed_id bigint, code string, file_name string, status string, "
+                 "error string, fetched_at timestamp_ntz, content binary")
+STATUS_COLUMNS = ["url", "feed_id", "file_name", "status", "error"]
 
 
-def _fetch_partition(dest: str, timeout_s: float):
+def _fetch_partition(timeout_s: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for url, feed_id, code, name in zip(pdf["url"], pdf["feed_id"], pdf["code"],
                                                 pdf["file_name"]):
-                folder = os.path.join(dest, code)
-                target = os.path.join(folder, name)
-                if os.path.exists(target) and os.path.getsize(target) > 0:
-                    out.append((url, feed_id, name, "skipped", None))
-                    continue
                 try:
                     with urllib.request.urlopen(url, timeout=timeout_s) as response:
                         body = response.read()
-                    os.makedirs(folder, exist_ok=True)
-                    partial = f"{target}.{uuid.uuid4().hex}.part"
-                    with open(partial, "wb") as fh:
-                        fh.write(body)
-                    os.replace(partial, target)
-                    out.append((url, feed_id, name, "fetched", None))
+                    stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                    out.append((url, feed_id, code, name, "fetched", None, stamp, body))
                 except Exception as err:
-                    out.append((url, feed_id, name, "error", f"{type(err).__name__}: {err}"))
-            yield pd.DataFrame(out, columns=["url", "feed_id", "file_name", "status", "error"])
+                    out.append((url, feed_id, code, name, "error",
+                                f"{type(err).__name__}: {err}", None, None))
+            yield pd.DataFrame(out, columns=["url", "feed_id", "code", "file_name", "status",
+                                             "error", "fetched_at", "content"])
     return run
 
 
-def fetch_snapshots(pending: DataFrame, feeds: DataFrame, dest: str, parallelism: int = 5,
-                    timeout_s: float = 10.0) -> DataFrame:
-    """Download ``pending`` slots (feed_id, url, file_name) into ``dest/<feed code>/``.
+def _landed(spark: SparkSession, landing_path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(landing_path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def fetch_into_table(spark: SparkSession, requests: DataFrame, feeds: DataFrame,
+                     landing_path: str, workdir: str, parallelism: int = 5,
+                     timeout_s: float = 10.0) -> DataFrame:
+    """Fetch ``requests`` (feed_id, url, file_name) and append the bodies to ``landing_path``.
 
-    Returns one status row per URL.  The plan is lazy: the downloads happen
-    when the result is written or collected, once per evaluation, so callers
-    store the status table once.
+    Returns the status table (url, feed_id, file_name, status, error), stored
+    under ``workdir`` so it is computed once.
     """
-    work = (pending.join(feeds.select("feed_id", "code"), "feed_id")
+    wanted = requests.select("feed_id", "url", "file_name")
+    landed = _landed(spark, landing_path)
+    if landed is not None:
+        present = acquire.landed_slots(landed)
+        skipped = wanted.join(present, ["feed_id", "file_name"], "left_semi")
+        wanted = wanted.join(present, ["feed_id", "file_name"], "left_anti")
+    else:
+        skipped = wanted.limit(0)
+    work = (wanted.join(feeds.select("feed_id", "code"), "feed_id")
             .select("url", "feed_id", "code", "file_name")
             .repartition(parallelism, "url"))
-    return work.mapInPandas(_fetch_partition(dest, timeout_s), STATUS_SCHEMA).select(
-        "url", "feed_id", "file_name", "status", F.col("error"))
+    results_path = f"{workdir}/fetch_results"
+    work.mapInPandas(_fetch_partition(timeout_s), RESULT_SCHEMA).write.mode(
+        "overwrite").parquet(results_path)
+    results = spark.read.parquet(results_path)
+    fetched = results.filter(F.col("status") == "fetched").select(
+        F.concat(F.lit("raw/"), F.col("code"), F.lit("/"), F.col("file_name")).alias("path"),
+        "feed_id", "file_name", F.length("content").cast("bigint").alias("length"),
+        F.col("fetched_at").alias("landed_at"), "content")
+    fetched.write.mode("append").parquet(landing_path)
+    status = results.select(*STATUS_COLUMNS).unionByName(
+        skipped.select("url", "feed_id", "file_name", F.lit("skipped").alias("status"),
+                       F.lit(None).cast("string").alias("error")))
+    status.write.mode("overwrite").parquet(f"{workdir}/fetch_status")
+    return spark.read.parquet(f"{workdir}/fetch_status")

@@ -512,16 +512,11 @@ def stream_unique_aircraft_hourly(spark: SparkSession, folder: str) -> DataFrame
 
 
 def fetch_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetch every pending slot into a landing folder of the workspace; one status per URL.
-
-    The status table is stored once, so the downloads run exactly once.
-    """
+    """Fetch every pending slot into a landing table of the workspace; one status per URL."""
     from skytrace.operators import fetch
     workdir = new_workdir(spark, "fetch")
-    status = fetch.fetch_snapshots(pending_snapshots(spark, folder), tables.feeds(spark, folder),
-                                   f"{workdir}/landing")
-    status.write.mode("overwrite").parquet(f"{workdir}/status")
-    return spark.read.parquet(f"{workdir}/status")
+    return fetch.fetch_into_table(spark, pending_snapshots(spark, folder),
+                                  tables.feeds(spark, folder), f"{workdir}/landing", workdir)
 
 
 # ------------------------------------------------------------- behaviour
