@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skytrace.functions import slots
 from skytrace.operators import ingest, storage
 from skytrace.session import new_workdir
 from skytrace.sources import landing, tables
@@ -110,26 +111,44 @@ class IngestRun:
                 "unnested": int(snaps[1]), "stored": int(stored)}
 
 
+def earliest_named_day(files: DataFrame) -> dt.date:
+    """Earliest slot day among non-empty snapshot-named files (file names only, no bytes)."""
+    ts = slots.name_time(F.col("file_name"))
+    row = files.filter(F.col("length") > 0).agg(F.min(ts)).first()
+    if row is None or row[0] is None:
+        raise landing.NoSnapshotFiles("no snapshot file name found")
+    return row[0].date()
+
+
 def earliest_valid_day(classified: DataFrame) -> dt.date:
-    """Date of the earliest valid snapshot file (one narrow aggregate)."""
+    """Date of the earliest valid snapshot file (decodes the bodies)."""
     row = landing.valid_files(classified).agg(F.min("snapshot_ts")).first()
     if row is None or row[0] is None:
         raise landing.NoSnapshotFiles("no valid snapshot file found")
     return row[0].date()
 
 
-def ensure_schema(spark: SparkSession, classified: DataFrame, schema_path: str,
+def ensure_schema(spark: SparkSession, files: DataFrame, schema_path: str,
                   staging_dir: str, infer_day: dt.date | None) -> StructType:
     """Load the saved schema, or infer it from one day's valid files and save it.
 
-    The day defaults to the earliest day with a valid file.
+    The day defaults to the earliest day in the file names (a scan of names
+    only); only that day's bodies are decoded for the inference.  If that day
+    holds no valid file, the earliest day with one is used.
     """
     if ingest.schema_exists(spark, schema_path):
         return ingest.load_schema(spark, schema_path)
-    day = infer_day or earliest_valid_day(classified)
-    day_files = landing.valid_files(classified).filter(
-        F.col("snapshot_ts").cast("date") == F.lit(day))
-    schema = ingest.infer_schema(spark, day_files, staging_dir)
+    classified = landing.classify(files)
+
+    def day_files(day: dt.date) -> DataFrame:
+        return landing.valid_files(classified).filter(
+            F.col("snapshot_ts").cast("date") == F.lit(day))
+
+    day = infer_day or earliest_named_day(files)
+    chosen = day_files(day)
+    if infer_day is None and chosen.isEmpty():
+        chosen = day_files(earliest_valid_day(classified))
+    schema = ingest.infer_schema(spark, chosen, staging_dir)
     ingest.save_schema(spark, schema, schema_path)
     return schema
 
@@ -165,9 +184,9 @@ def run_ingest(spark: SparkSession, files: DataFrame, workdir: str | None = None
     run = IngestRun(workdir=workdir, schema_path=schema_path or f"{workdir}/schema.json",
                     extra_columns=list(extra_columns or []), table_path=table_path)
     landing.require_rows(files, "landed files")
-    classified = landing.classify(files)
-    schema = ensure_schema(spark, classified, run.schema_path, f"{workdir}/schema_staging",
+    schema = ensure_schema(spark, files, run.schema_path, f"{workdir}/schema_staging",
                            infer_day)
+    classified = landing.classify(landing.spread_small_input(files))
 
     stage_bodies(classified, schema).write.mode("overwrite").parquet(run.staged_path)
     staged = run.staged(spark)

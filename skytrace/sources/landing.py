@@ -33,6 +33,19 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     return df
 
 
+def spread_small_input(files: DataFrame) -> DataFrame:
+    """Spread a listing the scan splits into fewer partitions than the cluster has cores.
+
+    A large landing table already arrives in many more splits than cores and
+    is returned unchanged; a small one (few row groups) would otherwise be
+    decoded by a handful of tasks.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores)
+
+
 def list_snapshot_files(files: DataFrame, fail_when_empty: bool = True) -> DataFrame:
     """What a case-sensitive '*.json' listing of the landing folders returns.
 
