@@ -71,6 +71,10 @@ class SchemaError(ValueError):
     """The inferred body schema cannot describe snapshots."""
 
 
+class NothingToInfer(SchemaError):
+    """No valid snapshot body to infer a schema from."""
+
+
 def one_line(text: Column) -> Column:
     """Pretty-printed JSON on one line (JSON strings hold no raw line breaks)."""
     return F.regexp_replace(text, r"[\r\n]+", " ")
@@ -84,10 +88,10 @@ def infer_schema(spark: SparkSession, valid: DataFrame, staging_dir: str) -> Str
     partition by partition.  Raises when nothing matches or when aircraft
     elements are not objects.
     """
-    if valid.isEmpty():
-        raise SchemaError("no valid snapshot file to infer a schema from")
     valid.select(one_line(F.col("text")).alias("value")).write.mode("overwrite").text(staging_dir)
     schema = spark.read.option("mode", "FAILFAST").json(staging_dir).schema
+    if not schema.fields:
+        raise NothingToInfer("no valid snapshot file to infer a schema from")
     check_schema(schema)
     return schema
 

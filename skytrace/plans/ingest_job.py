@@ -145,10 +145,13 @@ def ensure_schema(spark: SparkSession, files: DataFrame, schema_path: str,
             F.col("snapshot_ts").cast("date") == F.lit(day))
 
     day = infer_day or earliest_named_day(files)
-    chosen = day_files(day)
-    if infer_day is None and chosen.isEmpty():
-        chosen = day_files(earliest_valid_day(classified))
-    schema = ingest.infer_schema(spark, chosen, staging_dir)
+    try:
+        schema = ingest.infer_schema(spark, day_files(day), staging_dir)
+    except ingest.NothingToInfer:
+        if infer_day is not None:
+            raise
+        schema = ingest.infer_schema(spark, day_files(earliest_valid_day(classified)),
+                                     f"{staging_dir}_fallback")
     ingest.save_schema(spark, schema, schema_path)
     return schema
 

@@ -224,3 +224,12 @@ def test_stage_counts_are_consistent(spark, data_root):
     assert c["paths"] == c["valid_paths"] + c["quarantined"]
     assert c["unnested"] == c["stored"] == len(brute.observations(f"{data_root}/sf0.01"))
     assert c["snapshots"] <= c["valid_paths"] <= c["paths"] <= c["listed"]
+
+
+def test_schema_falls_back_to_first_day_with_a_valid_body(spark):
+    # Made-up files: the first day's only body is truncated, the second day's is whole.
+    good = _body({"aircraft": [{"hex": "abc123", "alt_baro": 100}]})
+    files = _files(spark, [("20250101000000Z.json", good[:10]), ("20250102000000Z.json", good)])
+    run = run_ingest(spark, files)
+    assert ingest.element_field_names(run.schema(spark)) == ["alt_baro", "hex"]
+    assert run.observations(spark).count() == 1
