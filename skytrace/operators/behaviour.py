@@ -1,11 +1,11 @@
-"""Behaviour models over observations: category imputation and holding patterns.
+"""Behaviour models over observations: category imputation, holding patterns, routes.
 
 Category imputation learns, per emitter category, the mean and spread of a
 few per-aircraft features (typical and peak altitude, typical and peak ground
 speed, share of ground reports) with plain aggregates, then assigns each
 aircraft that never reports a category to the nearest standardized centroid.
-The centroid table has one row per category, a small fixed code set, and is
-broadcast.
+The model has one entry per category, a small fixed code set, and scores
+each aircraft through literal column expressions, without a join.
 
 Holding patterns: per aircraft and 10-minute window, the accumulated turn of
 its track (wrapped differences between consecutive headings), its altitude
@@ -15,6 +15,8 @@ altitude within a small area flag a hold.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,27 +37,44 @@ def aircraft_features(obs: DataFrame) -> DataFrame:
         F.max("category").alias("category")))
 
 
-def category_centroids(features: DataFrame) -> DataFrame:
-    """Per reported category: feature means; plus global spreads for standardizing."""
-    spreads = features.filter(F.col("category").isNotNull()).agg(
-        *[F.stddev_pop(c).alias(f"sd_{c}") for c in FEATURES])
-    means = (features.filter(F.col("category").isNotNull()).groupBy("category")
-             .agg(*[F.avg(c).alias(f"mu_{c}") for c in FEATURES],
-                  F.count(F.lit(1)).alias("n_train")))
-    keyed = spreads.withColumn("k", F.lit(1))
-    return means.withColumn("k", F.lit(1)).join(F.broadcast(keyed), "k").drop("k")
-
-
-def assign_categories(features: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Nearest centroid per aircraft in standardized feature space."""
-    dist2 = sum(F.pow((F.col(c) - F.col(f"mu_{c}"))
-                      / F.greatest(F.col(f"sd_{c}"), F.lit(1e-9)), 2) for c in FEATURES)
-    table = centroids.withColumnRenamed("category", "candidate").withColumn("k", F.lit(1))
-    cand = features.withColumn("k", F.lit(1)).join(F.broadcast(table), "k").drop("k")
-    best = (cand.withColumn("d", F.sqrt(dist2)).groupBy("hex")
-            .agg(F.min_by(F.struct("candidate", "d"), F.col("d")).alias("b")))
-    return best.select("hex", F.col("b.candidate").alias("predicted_category"),
-                       F.col("b.d").alias("distance"))
+@dataclass
+class CategoryModel:
+    """Per-category feature means and global feature spreads (one entry per category)."""
+
+    means: dict[str, dict[str, float]]
+    spreads: dict[str, float]
+
+
+def category_centroids(features: DataFrame) -> CategoryModel:
+    """Fit the nearest-centroid model: two small aggregates over aircraft that report a category.
+
+    The result has one entry per emitter category (a small, fixed code set),
+    so it is brought to the Spark driver as model parameters.
+    """
+    known = features.filter(F.col("category").isNotNull())
+    spread_row = known.agg(*[F.stddev_pop(c).alias(c) for c in FEATURES]).first()
+    rows = known.groupBy("category").agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()
+    spreads = {c: float(spread_row[c] or 0.0) for c in FEATURES}
+    means = {r["category"]: {c: float(r[c]) for c in FEATURES} for r in rows}
+    return CategoryModel(means, spreads)
+
+
+def assign_categories(features: DataFrame, model: CategoryModel) -> DataFrame:
+    """Nearest centroid per aircraft in standardized feature space (no join: literal centres)."""
+    if not model.means:
+        return features.select("hex", F.lit(None).cast("string").alias("predicted_category"),
+                               F.lit(None).cast("double").alias("distance"))
+
+    def distance(centre: dict[str, float]):
+        terms = [F.pow((F.col(c) - F.lit(centre[c])) / F.lit(max(model.spreads[c], 1e-9)), 2)
+                 for c in FEATURES]
+        return F.sqrt(sum(terms[1:], terms[0]))
+
+    candidates = F.array(*[F.struct(distance(mu).alias("d"), F.lit(cat).alias("candidate"))
+                           for cat, mu in sorted(model.means.items())])
+    best = F.array_min(candidates)
+    return features.select("hex", best.getField("candidate").alias("predicted_category"),
+                           best.getField("d").alias("distance"))
 
 
 def category_imputation(obs: DataFrame) -> DataFrame:
