@@ -151,7 +151,12 @@ def altitude(alt_baro):
 
 def observations(folder: str, keep: set[str] | None = None) -> list[dict]:
     """Observation rows of the whole landing table, element fields limited to ``keep``."""
-    cat = catalog(read_rows(folder, "snapshot_files"))
+    return observations_from_rows(read_rows(folder, "snapshot_files"), keep)
+
+
+def observations_from_rows(files: list[dict], keep: set[str] | None = None) -> list[dict]:
+    """Observation rows of landing listing rows given as dicts."""
+    cat = catalog(files)
     days = sorted(c["snapshot_ts"].date() for c in cat.values() if c["reason"] is None)
     if keep is None:
         keep = {k.split(".", 1)[1] for k in schema_fields(cat, days[0]) if k.startswith("aircraft.")}
