@@ -57,7 +57,7 @@ def _rows(spec):
     return [first.setdefault(r["path"], r) for r in out]
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(listing_row, min_size=1, max_size=12))
 def test_random_listings_ingest_like_brute_force(spark, spec):
     rows = _rows(spec)
