@@ -82,3 +82,43 @@ def _has_valid(rows) -> bool:
     first_day = min(c["snapshot_ts"].date() for c in valid)
     fields = brute.schema_fields(cat, first_day)
     return any(k.startswith("aircraft.") for k in fields)
+
+
+def _nm(lat1, lon1, lat2, lon2):
+    import math
+    from skytrace.functions.geo import EARTH_RADIUS_NM
+    p1, p2 = math.radians(lat1), math.radians(lat2)
+    a = (math.sin((p2 - p1) / 2) ** 2
+         + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2)
+    return 2 * EARTH_RADIUS_NM * math.asin(math.sqrt(min(1.0, max(0.0, a))))
+
+
+# Made-up positions clustered around awkward places: the antimeridian, the poles, the equator.
+centre = st.sampled_from([(0.0, 179.99), (0.0, -179.99), (89.95, 10.0), (-89.95, -120.0),
+                          (45.0, 0.0), (0.0, 0.0)])
+point = st.tuples(centre, st.floats(-0.08, 0.08), st.floats(-0.3, 0.3),
+                  st.integers(0, 40).map(lambda v: 30000.0 + 50 * v))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(point, min_size=2, max_size=25))
+def test_proximity_grid_finds_exactly_the_close_pairs(spark, pts):
+    from skytrace.operators import tracks
+    ts = dt.datetime(2025, 1, 1)
+    rows = []
+    for i, ((la, lo), dla, dlo, alt) in enumerate(pts):
+        lat = max(-90.0, min(90.0, la + dla))
+        lon = ((lo + dlo + 180.0) % 360.0) - 180.0
+        rows.append((1, ts, f"{i:06x}", lat, lon, alt))
+    df = spark.createDataFrame(rows, "feed_id bigint, snapshot_ts timestamp_ntz, hex string, "
+                                     "lat double, lon double, altitude double")
+    want = {}
+    for i, a in enumerate(rows):
+        for b in rows[i + 1:]:
+            d, v = _nm(a[3], a[4], b[3], b[4]), abs(a[5] - b[5])
+            if d < 5 and v < 1000:
+                want[(a[2], b[2])] = (d, v)
+    got = {(r.hex_a, r.hex_b): (r.dist_nm, r.vert_ft) for r in tracks.proximity_pairs(df).collect()}
+    assert got.keys() == want.keys()
+    for k, (d, v) in want.items():
+        assert abs(got[k][0] - d) < 1e-6 and got[k][1] == v
