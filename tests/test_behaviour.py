@@ -69,3 +69,26 @@ def test_route_clusters_recover_made_up_routes(spark):
     assert all(len(ids) == 1 for ids in by_route.values())
     assert len({next(iter(ids)) for ids in by_route.values()}) == 3
     assert all(row.route_size == 5 and row.distance_nm < 5 for row in got)
+
+
+def _track(spark, hex_id, n, step_s, heading, lat, lon, alt):
+    t0 = dt.datetime(2025, 1, 1, 12, 0)
+    rows = [(1, t0 + dt.timedelta(seconds=step_s * i), hex_id, heading(i), alt(i), lat(i), lon(i))
+            for i in range(n)]
+    return spark.createDataFrame(rows, "feed_id bigint, snapshot_ts timestamp_ntz, hex string, "
+                                       "track double, altitude double, lat double, lon double")
+
+
+def test_holding_detection_rejects_straight_climbing_and_wide_tracks(spark):
+    # Made-up tracks: a straight line, a circling climb, and a circle too wide for a hold.
+    straight = _track(spark, "aaa001", 75, 8, lambda i: 90.0, lambda i: 50.0,
+                      lambda i: 8.0 + 0.01 * i, lambda i: 8000.0)
+    climbing = _track(spark, "aaa002", 75, 8, lambda i: (i * 12.0) % 360.0,
+                      lambda i: 50.0 + 0.04 * math.sin(math.radians(i * 12.0)),
+                      lambda i: 8.0 + 0.06 * math.cos(math.radians(i * 12.0)),
+                      lambda i: 8000.0 + 40.0 * i)
+    wide = _track(spark, "aaa003", 75, 8, lambda i: (i * 12.0) % 360.0,
+                  lambda i: 50.0 + 0.5 * math.sin(math.radians(i * 12.0)),
+                  lambda i: 8.0 + 0.8 * math.cos(math.radians(i * 12.0)), lambda i: 8000.0)
+    found = behaviour.holding_patterns(straight.unionByName(climbing).unionByName(wide)).collect()
+    assert found == []
