@@ -65,6 +65,15 @@ def observation_columns(extra: list[tuple[str, str, str]] | None = None) -> list
     return names
 
 
+def observation_schema(extra: list[tuple[str, str, str]] | None = None) -> StructType:
+    """Spark schema of the stored observation table (``day`` is its partition column)."""
+    types = {"feed_id": "bigint", "snapshot_ts": "timestamp_ntz", "day": "date",
+             "snapshot_now": "double", "snapshot_messages": "bigint", "altitude": "double"}
+    types.update({out: dtype for out, _, dtype in ELEMENT_COLUMNS + list(extra or [])})
+    ddl = ", ".join(f"`{name}` {types[name]}" for name in observation_columns(extra))
+    return StructType.fromDDL(ddl)
+
+
 # ---------------------------------------------------------------- schema
 
 class SchemaError(ValueError):

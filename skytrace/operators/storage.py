@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.operators.ingest import observation_columns
+from skytrace.operators.ingest import observation_columns, observation_schema
 
 
 def write_observations(obs: DataFrame, path: str, dynamic_days: bool = False) -> None:
@@ -25,12 +25,16 @@ def write_observations(obs: DataFrame, path: str, dynamic_days: bool = False) ->
      .parquet(path))
 
 
-def read_observations(spark: SparkSession, path: str, extra_columns: list[str] | None = None
-                      ) -> DataFrame:
-    """Read stored observations back in their column order."""
-    df = spark.read.parquet(path)
-    cols = observation_columns() + [c for c in (extra_columns or []) if c in df.columns]
-    return df.select(*cols)
+def read_observations(spark: SparkSession, path: str,
+                      extra: list[tuple[str, str, str]] | None = None) -> DataFrame:
+    """Read stored observations back in their column order.
+
+    The table's schema is known, so it is given to the reader instead of
+    inferred: a table that holds no rows (no data files) reads as empty, and
+    days written before ``extra`` columns existed read them as null.
+    """
+    schema = observation_schema(extra)
+    return spark.read.schema(schema).parquet(path).select(*observation_columns(extra))
 
 
 def stored_day_summary(stored: DataFrame) -> DataFrame:

@@ -205,7 +205,8 @@ class BatchTable:
         paths = self.committed_paths("observations")
         if not paths:
             raise landing.NoSnapshotFiles("no committed batch yet")
-        return (self.spark.read.option("basePath", self.path("observations"))
+        return (self.spark.read.schema(ingest.observation_schema())
+                .option("basePath", self.path("observations"))
                 .parquet(*paths).select(*ingest.observation_columns()))
 
     def quarantine(self) -> DataFrame:

@@ -86,8 +86,7 @@ class IngestRun:
 
     def observations(self, spark: SparkSession) -> DataFrame:
         """The stored observation rows, read back from Parquet."""
-        return storage.read_observations(spark, self.observations_path,
-                                         [c for c, _, _ in self.extra_columns])
+        return storage.read_observations(spark, self.observations_path, self.extra_columns)
 
     def schema(self, spark: SparkSession) -> StructType:
         """The body schema this run parsed with."""
