@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every skytrace session wants: UTC wall clock, adaptive execution
 # (coalesces small shuffles, splits skewed partitions at run time) and Arrow
@@ -63,3 +63,14 @@ def workspace_root(spark: SparkSession) -> str:
 def new_workdir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the workspace for one job run."""
     return f"{workspace_root(spark)}/skytrace-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the workspace and return it as read back.
+
+    Cuts the lineage: later steps that lose an executor reread this table
+    instead of computing ``df`` again, and several readers share one run.
+    """
+    path = new_workdir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
