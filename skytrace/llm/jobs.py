@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.llm import simhash
+from skytrace.llm import language, quality, simhash
+from skytrace.llm.text import held_out
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,3 +19,26 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: 3-word shingles, at most 3 bits apart."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=3)
+
+
+def language_identification(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from four fifths of those with a known one."""
+    docs = _table(spark, folder, "documents").withColumn("_held", held_out("doc_id", 5))
+    model = language.train(docs.filter("not _held"))
+    return (docs.select("doc_id", F.col("_held").alias("held_out"),
+                        language.identify(docs, model).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"),
+                    F.col("found.score").alias("score")))
+
+
+GOOD_FROM = 0.3      # least score that counts as good quality
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").filter(~held_out("doc_id", 5))
+    model = quality.train(docs, labels)
+    return (docs.select("doc_id", held_out("doc_id", 5).alias("held_out"),
+                        quality.score(docs, model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int")))
