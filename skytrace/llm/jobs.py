@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.llm import language, quality, simhash
+from skytrace.llm import language, ppm, quality, simhash
 from skytrace.llm.text import held_out
 
 
@@ -42,3 +42,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return (docs.select("doc_id", held_out("doc_id", 5).alias("held_out"),
                         quality.score(docs, model).alias("score"))
             .withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int")))
+
+
+def ppm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """PPM and word-frequency log10 probabilities of every document, learned from nine tenths of them."""
+    docs = _table(spark, folder, "documents").withColumn("_learn", ~held_out("doc_id", 10))
+    return (ppm.score(docs, "_learn")
+            .select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
+                    "train_tokens", "base_score", "score"))
