@@ -5,10 +5,13 @@ Each job takes (spark, folder) and returns its full result as a DataFrame.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.llm import language, ppm, quality, simhash
+from skytrace.llm import byte_bpe, language, ppm, quality, simhash, token_counts
 from skytrace.llm.text import held_out
 
 
@@ -16,6 +19,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """Text of a tokenizer file; its folder is ``folder`` or that named by TOKENIZER_DIR."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: 3-word shingles, at most 3 bits apart."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=3)
@@ -50,3 +58,21 @@ def ppm_scores(spark: SparkSession, folder: str) -> DataFrame:
     return (ppm.score(docs, "_learn")
             .select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
                     "train_tokens", "base_score", "score"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document, decode the ids again, and return a digest of both."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode(_table(spark, folder, "documents"), ranks)
+    return byte_bpe.decode(encoded, ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("raw", 256).alias("decoded_sha256"))
+
+
+CONTEXT_TOKENS = 2048        # longest text that fits a training sequence
+
+
+def token_counts_per_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a training sequence."""
+    counts = token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
