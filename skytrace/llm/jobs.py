@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.llm import byte_bpe, language, ppm, quality, simhash, token_counts
+from skytrace.llm import byte_bpe, decontaminate, language, ppm, quality, simhash, token_counts
 from skytrace.llm.text import held_out
 
 
@@ -76,3 +76,8 @@ def token_counts_per_document(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a training sequence."""
     counts = token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a test item, verbatim or edited, with the item, its score and its place."""
+    return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
