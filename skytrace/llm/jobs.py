@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.llm import byte_bpe, decontaminate, language, ppm, quality, simhash, token_counts
+from skytrace.llm import byte_bpe, decontaminate, fertility, language, ppm, quality, simhash, token_counts
 from skytrace.llm.text import held_out
 
 
@@ -19,9 +19,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """Text of a tokenizer file; its folder is ``folder`` or that named by TOKENIZER_DIR."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """Content of a tokenizer file; its folder is ``folder`` or that named by TOKENIZER_DIR."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def ppm_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode the ids again, and return a digest of both."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken").decode()
     encoded = byte_bpe.encode(_table(spark, folder, "documents"), ranks)
     return byte_bpe.decode(encoded, ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
@@ -74,10 +74,15 @@ CONTEXT_TOKENS = 2048        # longest text that fits a training sequence
 
 def token_counts_per_document(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a training sequence."""
-    counts = token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    counts = token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json").decode())
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a test item, verbatim or edited, with the item, its score and its place."""
     return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition, symbols and tokeniser fertility of every document, and whether it is kept."""
+    return fertility.apply_rules(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
