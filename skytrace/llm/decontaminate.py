@@ -37,6 +37,8 @@ MIN_SCORE = 0.5
 EDIT_COST = 1 / 3            # of a replaced, added or missing word, in average word scores
 FILTER_BITS = 24
 HASH_SEED = 42               # that of Spark's xxhash64
+ROTATION = 21
+REMEMBERED = 400_000         # words whose hashes a task keeps
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -45,8 +47,37 @@ def words(text: bytes | None) -> list[str]:
     return WORD.findall((text or b"").decode().lower())
 
 
-def _hashes(texts: list[str]) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(t, HASH_SEED) for t in texts], dtype=np.uint64)
+class WordHashes(dict):
+    """XXH64 of the words met so far."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > REMEMBERED:
+            self.clear()
+        self[word] = found = xxhash.xxh64_intdigest(word, HASH_SEED)
+        return found
+
+    def of(self, found: list[str]) -> np.ndarray:
+        return np.array(list(map(self.__getitem__, found)), dtype=np.uint64)
+
+    def grams(self, found: list[str]) -> np.ndarray:
+        """Hash of each n-gram: its words' hashes, rotated by their place and combined."""
+        single = self.of(found)
+        n = max(0, len(single) - SEED_WORDS + 1)
+        combined = single[:n].copy()
+        for k in range(1, SEED_WORDS):
+            turn, part = np.uint64(ROTATION * k), single[k:k + n]
+            combined ^= part << turn | part >> np.uint64(64) - turn
+        return combined
+
+
+def gram_hash(hashes: Column) -> Column:
+    """The same for an array column of word hashes."""
+    combined = hashes[0]
+    for k in range(1, SEED_WORDS):
+        part = hashes[k]
+        turned = F.shiftleft(part, ROTATION * k).bitwiseOR(F.shiftrightunsigned(part, 64 - ROTATION * k))
+        combined = combined.bitwiseXOR(turned)
+    return combined
 
 
 def _slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,12 +121,12 @@ def _rarity(docs: DataFrame, text_col: str, vocabulary: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(bloom_filter(vocabulary, "hash"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, counts = 0, Counter()
+        total, counts, hashed = 0, Counter(), WordHashes()
         for batch in batches:
             for part in slices(batch):
                 found = Counter(w for t in utf8(part.column(0)) for w in words(t))
                 total += found.total()
-                hashes = _hashes(list(found))
+                hashes = hashed.of(list(found))
                 listed = may_contain(shared.value, hashes)
                 times = np.array(list(found.values()), dtype=np.int64)
                 counts.update(dict(zip(hashes[listed].view(np.int64).tolist(), times[listed].tolist())))
@@ -112,10 +143,12 @@ def _rarity(docs: DataFrame, text_col: str, vocabulary: DataFrame) -> DataFrame:
 
 def _seeds(items: DataFrame) -> DataFrame:
     """``gram``, ``item``, ``at``: the rare n-grams of each item, and in any case its rarest."""
-    grams = items.select("item", F.explode(F.expr(
-        f"transform(sequence(0, size(words) - {SEED_WORDS}), i -> struct(i as at, "
-        f"xxhash64(array_join(slice(words, i + 1, {SEED_WORDS}), ' ')) as gram, "
-        f"aggregate(slice(weights, i + 1, {SEED_WORDS}), 0D, (a, b) -> a + b) as rarity))")).alias("g")).select("item", "g.*")
+    def gram(i: Column) -> Column:
+        return F.struct(i.alias("at"), gram_hash(F.transform(F.slice("words", i + 1, SEED_WORDS), lambda w: F.xxhash64(w))).alias("gram"),
+                        F.aggregate(F.slice("weights", i + 1, SEED_WORDS), F.lit(0.0), lambda a, b: a + b).alias("rarity"))
+
+    starts = F.sequence(F.lit(0), F.size("words") - SEED_WORDS)
+    grams = items.select("item", F.explode(F.transform(starts, gram)).alias("g")).select("item", "g.*")
     rarest = grams.groupBy("item").agg(F.max("rarity").alias("most"))
     return (grams.join(rarest, "item").filter((F.col("rarity") >= MIN_RARITY) | (F.col("rarity") == F.col("most")))
             .select("gram", "item", "at"))
@@ -177,12 +210,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, it
     shared = docs.sparkSession.sparkContext.broadcast(bloom_filter(seeds, "gram"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashed = WordHashes()
         for batch in batches:
             for part in slices(batch):
                 keep, hits = [], []
                 for i, text in enumerate(utf8(part.column(2))):
-                    found = words(text)
-                    grams = _hashes([" ".join(g) for g in zip(*(found[k:] for k in range(SEED_WORDS)))])
+                    grams = hashed.grams(words(text))
                     at = np.flatnonzero(may_contain(shared.value, grams))
                     if len(at):
                         keep.append(i)
