@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.llm import byte_bpe, decontaminate, fertility, language, ppm, quality, simhash, token_counts
+from skytrace.llm import byte_bpe, decontaminate, fertility, language, link_trust, ppm, quality, simhash, token_counts
 from skytrace.llm.text import held_out
 
 
@@ -86,3 +86,19 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition, symbols and tokeniser fertility of every document, and whether it is kept."""
     return fertility.apply_rules(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+# Host, start of the path, and what becomes of such pages.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return link_trust.judge_urls(_table(spark, folder, "pages"), rules)
