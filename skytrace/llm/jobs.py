@@ -6,12 +6,13 @@ Each job takes (spark, folder) and returns its full result as a DataFrame.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.llm import byte_bpe, decontaminate, fertility, language, link_trust, ppm, quality, simhash, token_counts
+from skytrace.llm import archive, byte_bpe, decontaminate, fertility, language, link_trust, ppm, quality, simhash, token_counts
 from skytrace.llm.text import held_out
 
 
@@ -102,3 +103,10 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return link_trust.judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives and return what their merged index says about it."""
+    captured_at = F.lit(datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None))
+    return archive.capture_history(_table(spark, folder, "pages"), captured_at).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
