@@ -46,6 +46,11 @@ def gunzip(data: pd.Series) -> pd.Series:
     return data.map(_gunzip_one)
 
 
+# The optimizer may copy a deterministic expression into every place that uses
+# its result, and inflate each body again there.
+gunzip = gunzip.asNondeterministic()
+
+
 def is_gzip(content: Column) -> Column:
     """Content starts with the gzip magic bytes 1F 8B."""
     return F.hex(F.substring(content, 1, 2)) == F.lit(GZIP_MAGIC_HEX)
@@ -63,11 +68,14 @@ def decoded_text(body: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """Text holds one complete JSON object.
+    """Text holds one complete JSON object and nothing else.
 
-    ``json_object_keys`` tokenizes the whole outer object (a truncated body
-    fails) and is null for arrays and scalars; the closing brace check rejects
-    text trailing after the object.
+    ``json_object_keys`` reads the whole outer object (a truncated body fails)
+    but not what follows it.  As the first element of an array, the text must
+    leave the elements after it in their places.
     """
-    complete = F.json_object_keys(text).isNotNull() & F.regexp_like(text, F.lit(r"\}\s*$"))
-    return F.coalesce(complete, F.lit(False))
+    def elements(rest: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(rest)))
+
+    alone = (elements(",0]") == 2) & (elements(",0,0]") == 3)
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))

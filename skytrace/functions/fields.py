@@ -12,9 +12,9 @@ EMERGENCY_SQUAWKS = ["7500", "7600", "7700"]
 # dbFlags bit for military aircraft.
 MILITARY_FLAG = 1
 # A plain 24-bit ICAO address: six lower-case hex digits.
-ADDRESS_PATTERN = r"^[0-9a-f]{6}$"
+ADDRESS_PATTERN = r"^[0-9a-f]{6}\z"
 # A non-address track: '~' and six lower-case hex digits.
-NON_ADDRESS_PATTERN = r"^~[0-9a-f]{6}$"
+NON_ADDRESS_PATTERN = r"^~[0-9a-f]{6}\z"
 # Airline-style callsign: three letters then a digit.
 AIRLINE_CALLSIGN_PATTERN = r"^[A-Z]{3}[0-9]"
 

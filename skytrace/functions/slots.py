@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 # A landed snapshot file: the slot time to the second, a 'Z', the JSON suffix,
 # optionally gzip's suffix.
-SNAPSHOT_NAME_PATTERN = r"^[0-9]{14}Z\.json(\.gz)?$"
+SNAPSHOT_NAME_PATTERN = r"^[0-9]{14}Z\.json(\.gz)?\z"
 # The same names without the optional '.gz', as a '*.json' listing sees them.
-PLAIN_SNAPSHOT_NAME_PATTERN = r"^[0-9]{14}Z\.json$"
+PLAIN_SNAPSHOT_NAME_PATTERN = r"^[0-9]{14}Z\.json\z"
 # Remote snapshot URL: https, a host and path without white space or ':',
 # then the dated slot path.
-SNAPSHOT_URL_PATTERN = r"^(https://[^\s:]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{6})Z\.json\.gz$"
+SNAPSHOT_URL_PATTERN = r"^(https://[^\s:]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{6})Z\.json\.gz\z"
 
 
 def is_snapshot_name(file_name: Column) -> Column:
@@ -34,7 +34,7 @@ def digits_to_ts(digits: Column) -> Column:
 
     sec = part(13, 2)
     ts = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), sec)
-    return F.when(digits.rlike(r"^[0-9]{14}$") & (sec < 60), ts)
+    return F.when(digits.rlike(r"^[0-9]{14}\z") & (sec < 60), ts)
 
 
 def name_time(file_name: Column) -> Column:

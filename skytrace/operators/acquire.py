@@ -161,7 +161,7 @@ def parse_fetch_log(log: DataFrame, feeds: DataFrame) -> DataFrame:
     The feed is found by its base URL (trailing '/' removed).
     """
     pattern = (r"^(https://[^\s:]+/([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{6})Z\.json\.gz)"
-               r" (success|error (.*))$")
+               r" (success|error (.*))\z")
     line = F.col("line")
     ok = line.rlike(r"(?s)" + pattern)
 

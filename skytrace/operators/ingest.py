@@ -7,9 +7,9 @@ inference pass.  Fields missing from the saved schema are dropped; the
 schema-evolution job widens it on purpose.
 
 A slot may have several valid files (a repeated listing row, or a ``.json``
-and a later ``.json.gz`` copy).  One is chosen per feed and slot time with a
-``min_by`` aggregate, which combines map-side, so a hot slot or a heavily
-repeated file never gathers all its copies in one task.
+and a later ``.json.gz`` copy).  For those slots alone, one file is chosen with
+a ``min_by`` aggregate, which combines map-side, so a heavily repeated file
+never gathers all its copies in one task.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from skytrace.functions import fields
+from skytrace.session import stage_table
 
 # Observation columns taken from each aircraft element, with their types:
 # output name, JSON field name, Spark type.  ``altitude`` is derived from
@@ -180,46 +181,102 @@ def widen_schema(schema: StructType, additions: StructType) -> StructType:
 
 # ---------------------------------------------------------------- reading
 
+def reading_schema(saved: StructType) -> StructType:
+    """The saved schema's fields, each known one with the type of its observation column.
+
+    The day that the schema was inferred from may hold only whole numbers
+    where later days have fractions or text; their values must not be lost.
+    """
+    known = {source: dtype for _, source, dtype in ELEMENT_COLUMNS}
+    top = {"now": "double", "messages": "bigint"}
+
+    def typed(field: StructField, types: dict[str, str]) -> StructField:
+        dtype = types.get(field.name)
+        return StructField(field.name, StructType.fromDDL(f"x {dtype}")[0].dataType if dtype else field.dataType)
+
+    found = []
+    for field in saved.fields:
+        if field.name == "aircraft":
+            element = StructType([typed(f, known) for f in field.dataType.elementType.fields])
+            found.append(StructField("aircraft", ArrayType(element)))
+        else:
+            found.append(typed(field, top))
+    return StructType(found)
+
+
 def parse_bodies(valid: DataFrame, schema: StructType, keep: list[str] | None = None
                  ) -> DataFrame:
     """Parse each valid file's text with the saved schema only (no inference).
 
     Keeps ``keep`` (default path, feed_id, snapshot_ts and landed_at) and adds
-    ``snapshot_now``, ``snapshot_messages`` and the ``aircraft`` array (null
-    when absent).
+    ``snapshot_now``, ``snapshot_messages``, the ``aircraft`` array (null when
+    absent), and ``misfit``: whether a value did not fit its column's type and
+    is null.
     """
     keep = keep or ["path", "feed_id", "snapshot_ts", "landed_at"]
-    body = F.from_json(F.col("text"), schema)
     names = set(schema.fieldNames())
+    read = reading_schema(schema).add("_corrupt_record", "string")
+    body = F.from_json("text", read, {"columnNameOfCorruptRecord": "_corrupt_record"})
 
     def top(name: str, dtype: str) -> Column:
-        return (body.getField(name).cast(dtype) if name in names
-                else F.lit(None).cast(dtype)).alias(f"snapshot_{name}")
+        value = F.col(f"body.{name}") if name in names else F.lit(None)
+        return value.cast(dtype).alias(f"snapshot_{name}")
+
+    aircraft = F.col("body.aircraft") if "aircraft" in names else F.lit(None)
+    return valid.select(*keep, body.alias("body")).select(
+        *keep, top("now", "double"), top("messages", "bigint"), aircraft.alias("aircraft"),
+        F.coalesce(F.col("body._corrupt_record").isNotNull(), F.lit(False)).alias("misfit"))
+
 
-    aircraft = body.getField("aircraft") if "aircraft" in names else F.lit(None)
-    return valid.select(*keep, top("now", "double"), top("messages", "bigint"),
-                        aircraft.alias("aircraft"))
+def staged_bodies(classified: DataFrame, schema: StructType) -> DataFrame:
+    """Listing rows with their classification and, for valid files, the parsed body.
+
+    ``n_aircraft`` is the array length, null when the key is absent.
+    """
+    keep = ["path", "feed_id", "file_name", "length", "landed_at", "snapshot_ts", "is_gzip", "text_bytes", "reason"]
+    prepared = classified.withColumn("text", F.when(F.col("reason").isNull(), F.col("text")))
+    return parse_bodies(prepared, schema, keep=keep).withColumn(
+        "n_aircraft", F.when(F.col("aircraft").isNotNull(), F.size("aircraft")))
 
 
 def pick_snapshots(parsed: DataFrame) -> DataFrame:
     """One snapshot per feed and slot time: the valid file landed first (then smallest path)."""
-    payload = F.struct("path", "landed_at", "snapshot_now", "snapshot_messages", "aircraft")
-    order = F.struct("landed_at", "path")
+    payload = [c for c in parsed.columns if c not in SNAPSHOT_KEY]
     return (parsed.groupBy(*SNAPSHOT_KEY)
-            .agg(F.min_by(payload, order).alias("s"))
+            .agg(F.min_by(F.struct(*payload), F.struct("landed_at", "path")).alias("s"))
             .select(*SNAPSHOT_KEY, "s.*"))
 
 
-def pick_summaries(staged_valid: DataFrame) -> DataFrame:
-    """The snapshot table from staged valid rows, choosing files as :func:`pick_snapshots`.
+def choose_snapshots(valid: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """One valid file for each feed and slot time that ``stored`` does not hold.
 
-    Reads only narrow columns (no arrays): key, day, chosen path, landed_at,
-    body time and counter, array size.
+    Slots with several files are found by their keys alone, and only their
+    bodies are grouped.  Most slots have one file, whose body is not shuffled.
     """
-    payload = F.struct("path", "landed_at", "snapshot_now", "snapshot_messages", "n_aircraft")
-    return (staged_valid.groupBy(*SNAPSHOT_KEY)
-            .agg(F.min_by(payload, F.struct("landed_at", "path")).alias("s"))
-            .select(*SNAPSHOT_KEY, F.col("snapshot_ts").cast("date").alias("day"), "s.*"))
+    columns = [*SNAPSHOT_KEY, "path", "landed_at", "snapshot_now", "snapshot_messages", "n_aircraft", "aircraft"]
+    slots = valid.groupBy(*SNAPSHOT_KEY).agg((F.count(F.lit(1)) > 1).alias("several"))
+    if stored is None:
+        slots = slots.withColumn("known", F.lit(False))
+    else:
+        held = stored.withColumn("held", F.lit(True))
+        slots = (slots.join(held, _same_slot(slots, held), "left")
+                 .select(*(slots[c] for c in SNAPSHOT_KEY), "several", F.coalesce("held", F.lit(False)).alias("known")))
+    special = stage_table(slots.filter("several or known"), "special-slots")
+    repeated = special.filter("not known")
+    single = valid.join(special, _same_slot(valid, special), "left_anti").select(*columns)
+    several = valid.join(repeated, _same_slot(valid, repeated), "left_semi").select(*columns)
+    return single.unionByName(pick_snapshots(several))
+
+
+def _same_slot(a: DataFrame, b: DataFrame) -> Column:
+    """Equal feed and slot time; files of no known feed share the null feed."""
+    return a["feed_id"].eqNullSafe(b["feed_id"]) & (a["snapshot_ts"] == b["snapshot_ts"])
+
+
+def summaries(chosen: DataFrame) -> DataFrame:
+    """The snapshot table: key, day, chosen path, body time and counter, array size."""
+    return chosen.select(*SNAPSHOT_KEY, F.col("snapshot_ts").cast("date").alias("day"), "path", "landed_at",
+                         "snapshot_now", "snapshot_messages", "n_aircraft")
 
 
 def explode_aircraft(snapshots: DataFrame) -> DataFrame:

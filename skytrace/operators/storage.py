@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytrace.operators.ingest import observation_columns, observation_schema
@@ -13,12 +13,13 @@ def write_observations(obs: DataFrame, path: str, dynamic_days: bool = False) ->
 
     By default the whole target is replaced (static overwrite: days absent
     from ``obs`` are deleted).  With ``dynamic_days`` only the days present in
-    ``obs`` are replaced and other day partitions stay as they are.  Rows are
-    sorted within each task by day, feed and time, so each task writes one
-    file per day with tight min/max statistics; there is no extra shuffle.
+    ``obs`` are replaced and other day partitions stay as they are.  The flat
+    rows are dealt out by day in even parts, so that a day has few files, of
+    a good size, however many tasks made the rows; within a file they are
+    sorted by feed and time, which keeps its statistics tight.
     """
     mode = "dynamic" if dynamic_days else "static"
-    (obs.sortWithinPartitions("day", "feed_id", "snapshot_ts")
+    (obs.hint("rebalance", "day").sortWithinPartitions("day", "feed_id", "snapshot_ts")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", mode)
      .partitionBy("day")
@@ -44,6 +45,15 @@ def stored_day_summary(stored: DataFrame) -> DataFrame:
         F.count_distinct("hex").alias("n_aircraft"))
 
 
+def run_report(batches: DataFrame) -> DataFrame:
+    """One row per run of a store whose batches are labelled by date, with the rows stored up to then."""
+    so_far = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return batches.select(
+        F.to_date("label").alias("run_day"), F.col("paths").alias("n_files"), F.col("quarantined").alias("n_rejected"),
+        F.col("snapshots").alias("n_snapshots"), F.col("stored").alias("n_observations"),
+        F.sum("stored").over(so_far).alias("n_stored"), "bytes_read", "bytes_written")
+
+
 def data_file_bytes(spark: SparkSession, path: str, glob: str = "*.parquet") -> int:
     """Total bytes of the data files under ``path`` (markers and metadata excluded).
 

@@ -111,6 +111,23 @@ def unique_aircraft_per_day(obs: DataFrame) -> DataFrame:
     return obs.groupBy("day").agg(F.count_distinct("hex").alias("n_aircraft"))
 
 
+def day_report(obs: DataFrame, added: DataFrame) -> DataFrame:
+    """Per day of ``obs``: snapshots among the rows ``added`` last, distinct aircraft, the highest ones, and categories."""
+    new = added.groupBy("day").agg(F.count_distinct("feed_id", "snapshot_ts").alias("n_added"))
+    ranked = highest_aircraft_per_day(obs).groupBy("day").agg(F.array_sort(F.collect_list(
+        F.struct("rank", "hex", "max_alt", "aircraft_type"))).alias("highest"))
+    per_category = (_tracked(obs).groupBy("day", "hex").agg(F.coalesce(F.max("category"), F.lit(UNKNOWN)).alias("category"))
+                    .groupBy("day", "category").agg(_count_rows().alias("n")))
+    categories = per_category.groupBy("day").agg(F.array_sort(F.collect_list(F.struct("category", "n"))).alias("categories"))
+    days = unique_aircraft_per_day(obs)
+    for part in (new, ranked, categories):
+        days = days.join(part, "day", "left")
+    return days.select(
+        "day", F.coalesce("n_added", F.lit(0)).alias("n_snapshots_added"), "n_aircraft",
+        F.coalesce("highest", F.array().cast(ranked.schema["highest"].dataType)).alias("highest"),
+        F.coalesce("categories", F.array().cast(categories.schema["categories"].dataType)).alias("categories"))
+
+
 def approx_unique_aircraft_per_day(obs: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ distinct hex per day: fixed memory per day, ~rsd relative error."""
     return obs.groupBy("day").agg(

@@ -1,15 +1,10 @@
-"""Jobs that change a stored observation table over time.
+"""Jobs that change stored observations over time.
 
 * ``daily_run``: ingest one day's files into that day's partition only.
-* ``backfill_late_files``: merge files that landed after the first ingest,
-  inserting only snapshots not yet stored and rewriting only affected days.
+* ``backfill_late_files``: add the files that landed after the first ingest.
 * ``schema_evolution_merge``: widen the saved schema when new element fields
   appear and re-ingest only the days whose bodies carry them.
-* ``BatchIngest``: the ingest as restartable batches in landing order, with
-  processed paths recorded durably and each batch committed atomically.
-
-Tables are rewritten one day partition at a time (dynamic partition
-overwrite), never by reading and overwriting the same path in one job.
+* ``BatchIngest``: the ingest in batches that may stop and start at any point.
 """
 
 from __future__ import annotations
@@ -17,109 +12,64 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skytrace.functions import slots
 from skytrace.operators import ingest, quality, storage, traffic
-from skytrace.plans.ingest_job import run_ingest
+from skytrace.plans.store import ObservationStore, ensure_schema
+from skytrace.session import stage_table
 from skytrace.sources import landing
 
-SNAPSHOT_KEY = ["feed_id", "snapshot_ts"]
-
 
-def ntz(value: dt.datetime) -> F.Column:
+def ntz(value: dt.datetime) -> Column:
     """A wall-clock literal as timestamp_ntz, independent of the session time zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _name_day() -> F.Column:
-    return slots.name_time(F.col("file_name")).cast("date")
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) \
-                or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
+# ---------------------------------------------------------------- daily run
 
+def replace_days(files: DataFrame, schema: StructType, table_path: str, quarantine_path: str,
+                 extra: list[tuple[str, str, str]] | None = None) -> None:
+    """Ingest ``files`` into a table partitioned by day, replacing only the days they fall on."""
+    bodies = stage_table(ingest.staged_bodies(landing.classify(files), schema), "day-bodies")
+    landing.file_catalog(bodies).filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    chosen = ingest.choose_snapshots(landing.valid_files(bodies))
+    storage.write_observations(ingest.observations_from_snapshots(chosen, schema, extra), table_path, dynamic_days=True)
 
-# ---------------------------------------------------------------- daily run
 
 def daily_run(spark: SparkSession, files: DataFrame, day: dt.date, table_path: str,
               schema_path: str, workdir: str, k: int = 10) -> DataFrame:
-    """Ingest ``day``'s files into its partition of ``table_path``; return its top ``k``.
+    """Ingest one day's files into its partition, then answer the flagship question.
 
-    Uses the schema saved at ``schema_path`` (inferring it from the day's own
-    files only when none is saved), quarantines invalid files under
-    ``workdir``, and replaces only that day's partition.  Running it again
-    gives the same table and rows.  Fails when the day has no files.
+    Takes the files whose name falls on ``day`` and reads no other body.
+    Reuses the saved schema (inferring one from the day's files only if none
+    is saved), sets invalid files aside under ``workdir``, and replaces only
+    that day's partition.  Running it again gives the same table and rows.
+    Fails when the day has no files.
     """
-    day_files = files.filter(_name_day() == F.lit(day))
+    day_files = landing.of_days(files, [day])
     landing.require_rows(day_files.select("path"), f"snapshot files for {day}")
-    run_ingest(spark, day_files, workdir=f"{workdir}/{day.isoformat()}",
-               schema_path=schema_path, infer_day=day, table_path=table_path,
-               dynamic_days=True)
+    schema = ensure_schema(spark, day_files, schema_path, f"{workdir}/schema_staging", day)
+    replace_days(day_files, schema, table_path, f"{workdir}/quarantine/{day}")
     stored = storage.read_observations(spark, table_path).filter(F.col("day") == F.lit(day))
-    return traffic.highest_aircraft_per_day(stored, k).select(
-        "rank", "hex", "max_alt", "aircraft_type")
+    return traffic.highest_aircraft_per_day(stored, k).select("rank", "hex", "max_alt", "aircraft_type")
 
 
 # ----------------------------------------------------------------- backfill
 
-def new_snapshots(spark: SparkSession, files: DataFrame, schema: StructType,
-                  stored_keys: DataFrame) -> DataFrame:
-    """Snapshots of ``files`` whose (feed, slot) is not among ``stored_keys``."""
-    valid = landing.valid_files(landing.classify(files))
-    picked = ingest.pick_snapshots(ingest.parse_bodies(valid, schema))
-    return picked.join(stored_keys.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_anti")
-
-
-def merge_days(spark: SparkSession, table_path: str, additions: DataFrame,
-               staging_path: str) -> list[dt.date]:
-    """Add ``additions`` to ``table_path``, rewriting only the days they touch.
-
-    The affected days' stored rows plus the additions are staged first, then
-    swapped in with dynamic partition overwrite; other day folders are never
-    opened.  Returns the rewritten days.
-    """
-    days = sorted(r.day for r in additions.select("day").distinct().collect())
-    if not days:
-        return []
-    stored = storage.read_observations(spark, table_path).filter(F.col("day").isin(days))
-    merged = stored.unionByName(additions.select(*stored.columns))
-    storage.write_observations(merged, staging_path)
-    storage.write_observations(storage.read_observations(spark, staging_path), table_path,
-                               dynamic_days=True)
-    return days
-
-
 def backfill_late_files(spark: SparkSession, files: DataFrame, cutoff: dt.datetime,
-                        workdir: str) -> DataFrame:
-    """First ingest of files landed before ``cutoff``, then a merge of the later ones.
+                        workdir: str) -> ObservationStore:
+    """Ingest the files landed before ``cutoff``, then add the later ones.
 
-    A later snapshot already stored (same feed and slot) is left unchanged;
-    new ones have all their observation rows inserted.
+    A snapshot that is stored already is left unchanged; new ones are added as
+    files of their own, so no stored file is rewritten.  Late files that are
+    invalid are set aside like any other.
     """
-    table = f"{workdir}/observations"
-    first = run_ingest(spark, files.filter(F.col("landed_at") < ntz(cutoff)),
-                       workdir=f"{workdir}/run1", table_path=table)
-    schema = first.schema(spark)
-    late = files.filter(F.col("landed_at") >= ntz(cutoff))
-    added = new_snapshots(spark, late, schema, first.snapshots(spark)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        additions = ingest.observations_from_snapshots(added, schema)
-        merge_days(spark, table, additions, f"{workdir}/merge_staging")
-    finally:
-        added.unpersist()
-    return storage.read_observations(spark, table)
+    store = ObservationStore(spark, workdir)
+    store.take_in(files.filter(F.col("landed_at") < ntz(cutoff)))
+    store.take_in(files)
+    return store
 
 
 # --------------------------------------------------------- schema evolution
@@ -136,159 +86,56 @@ def schema_evolution_merge(spark: SparkSession, files: DataFrame, workdir: str)
     """Stored observations widened with element fields that appear after the first day.
 
     The widened schema is saved beside the original; only days whose bodies
-    carry a new field are re-ingested with it.  Older days read the new
-    columns as null through Parquet schema merging.
+    carry a new field are ingested again with it.  Older days read the new
+    columns as null.  New columns follow the order the fields have in the
+    bodies: a field's place is the furthest back that it has in any element.
     """
-    base = run_ingest(spark, files, workdir=f"{workdir}/base")
-    saved = base.schema(spark)
-    classified = landing.classify(files)
-    valid = landing.valid_files(classified)
-    observed = ingest.infer_schema(spark, valid, f"{workdir}/all_days_staging")
-    extra = new_element_fields(saved, observed)
-    if not extra:
-        return base.observations(spark)
-    widened = ingest.widen_schema(saved, observed)
-    widened_path = f"{workdir}/schema_widened.json"
-    ingest.save_schema(spark, widened, widened_path)
+    schema_path, table = f"{workdir}/schema.json", f"{workdir}/observations"
+    saved = ensure_schema(spark, files, schema_path, f"{workdir}/schema_staging")
+    replace_days(files, saved, table, f"{workdir}/quarantine/first")
 
-    names = [name for name, _, _ in extra]
-    keys = valid.select("snapshot_ts", F.flatten(F.coalesce(
-        quality.element_keys(), F.array().cast("array<array<string>>"))).alias("keys"))
-    carrying = keys.filter(F.arrays_overlap("keys", F.array(*[F.lit(n) for n in names])))
-    # New columns follow the order the fields have in the bodies (inference sorts them).
-    sample = carrying.orderBy("snapshot_ts").select("keys").first()
-    order = {k: i for i, k in enumerate(sample.keys if sample else [])}
-    extra = sorted(extra, key=lambda e: (order.get(e[0], len(order)), e[0]))
-    days = sorted(r.day for r in carrying.select(F.col("snapshot_ts").cast("date").alias("day"))
-                  .distinct().collect())
-    day_files = files.filter(_name_day().isin(days))
-    run_ingest(spark, day_files, workdir=f"{workdir}/widened", schema_path=widened_path,
-               extra_columns=extra, table_path=base.observations_path, dynamic_days=True)
-    stored = spark.read.option("mergeSchema", "true").parquet(base.observations_path)
-    return stored.select(*ingest.observation_columns(),
-                         *[F.col(n).cast(t).alias(n) for n, _, t in extra])
+    valid = landing.valid_files(landing.classify(files))
+    keys = valid.select(F.col("snapshot_ts").cast("date").alias("day"), F.explode(quality.element_keys()).alias("keys"))
+    known = F.array(*(F.lit(n) for n in ingest.element_field_names(saved)))
+    new = (keys.select("day", F.posexplode("keys").alias("place", "field")).filter(~F.array_contains(known, F.col("field")))
+           .groupBy("day", "field").agg(F.max("place").alias("place")).collect())
+    if not new:
+        return storage.read_observations(spark, table)
+    days = sorted({r.day for r in new})
+    place = {f: max(r.place for r in new if r.field == f) for f in {r.field for r in new}}
+
+    day_files = landing.of_days(files, days)
+    observed = ingest.infer_schema(spark, landing.valid_files(landing.classify(day_files)), f"{workdir}/widened_staging")
+    extra = sorted(new_element_fields(saved, observed), key=lambda e: (place.get(e[0], len(place)), e[0]))
+    widened = ingest.widen_schema(saved, observed)
+    ingest.save_schema(spark, widened, f"{workdir}/schema_widened.json")
+    replace_days(day_files, widened, table, f"{workdir}/quarantine/widened", extra)
+    return storage.read_observations(spark, table, extra)
 
 
 # ------------------------------------------------------ restartable batches
 
-@dataclass
-class BatchTable:
-    """An observation table written in numbered, atomically committed batches.
-
-    A batch writes its observations, snapshot keys, quarantine and processed
-    paths into folders named by its number, and commits by writing its
-    commit record last.  Readers see committed batches only; a batch redone
-    after a stop overwrites its own folders, so nothing is lost or doubled.
-    """
-
-    spark: SparkSession
-    workdir: str
-
-    def path(self, kind: str, batch: int | None = None) -> str:
-        base = f"{self.workdir}/{kind}"
-        return base if batch is None else f"{base}/batch={batch:06d}"
-
-    def committed(self) -> list[tuple[int, dt.datetime | None]]:
-        """(batch number, window end) of the committed batches, in order."""
-        path = self.path("commits")
-        if not _path_exists(self.spark, path):
-            return []
-        rows = self.spark.read.parquet(path).select("batch_no", "window_end").collect()
-        return sorted((r.batch_no, r.window_end) for r in rows)
-
-    def committed_paths(self, kind: str, before: int | None = None) -> list[str]:
-        """Folders of ``kind`` of committed batches (only those numbered below ``before``)."""
-        return [self.path(kind, b) for b, _ in self.committed() if before is None or b < before]
-
-    def table(self) -> DataFrame:
-        """Observation rows of all committed batches."""
-        paths = self.committed_paths("observations")
-        if not paths:
-            raise landing.NoSnapshotFiles("no committed batch yet")
-        return (self.spark.read.schema(ingest.observation_schema())
-                .option("basePath", self.path("observations"))
-                .parquet(*paths).select(*ingest.observation_columns()))
-
-    def quarantine(self) -> DataFrame:
-        """Files set aside by the committed batches, with their reasons."""
-        return self.spark.read.parquet(*self.committed_paths("quarantine"))
-
-    def ingest(self, files: DataFrame, batch: int, schema: StructType,
-               window: tuple[dt.datetime | None, dt.datetime | None] = (None, None)) -> None:
-        """Ingest the listing rows ``files`` as batch ``batch`` and commit it.
-
-        Paths processed by earlier committed batches are skipped, and so are
-        snapshots (feed, slot) they already stored.
-        """
-        spark = self.spark
-        done = self.committed_paths("processed", before=batch)
-        if done:
-            files = files.join(spark.read.parquet(*done).select("path"), "path", "left_anti")
-        classified = landing.classify(files).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            catalog = landing.file_catalog(classified)
-            landing.quarantine(catalog).write.mode("overwrite").parquet(
-                self.path("quarantine", batch))
-            key_paths = self.committed_paths("snapshot_keys", before=batch)
-            stored = (spark.read.parquet(*key_paths) if key_paths
-                      else spark.createDataFrame([], "feed_id bigint, snapshot_ts timestamp_ntz"))
-            picked = ingest.pick_snapshots(
-                ingest.parse_bodies(landing.valid_files(classified), schema))
-            fresh = picked.join(stored, SNAPSHOT_KEY, "left_anti").persist(
-                StorageLevel.MEMORY_AND_DISK)
-            try:
-                obs = ingest.observations_from_snapshots(fresh, schema)
-                storage.write_observations(obs, self.path("observations", batch))
-                fresh.select(*SNAPSHOT_KEY).write.mode("overwrite").parquet(
-                    self.path("snapshot_keys", batch))
-            finally:
-                fresh.unpersist()
-            catalog.select("path").write.mode("overwrite").parquet(self.path("processed", batch))
-        finally:
-            classified.unpersist()
-        (spark.createDataFrame([(batch, window[0], window[1])],
-                               "batch_no int, window_start timestamp_ntz, window_end timestamp_ntz")
-         .write.mode("overwrite").parquet(self.path("commits", batch)))
-
-
 @dataclass
 class BatchIngest:
-    """The ingest as batches over newly landed files, in landed_at order.
+    """The ingest in batches, each of the files landed in ``batch_hours`` from the oldest unprocessed one.
 
-    Each batch covers a ``batch_hours`` window of ``landed_at`` and is
-    committed atomically in a :class:`BatchTable`; a stop at any point is
-    followed by a restart from the last commit.
+    What is unprocessed is decided by path, so files that land while a batch
+    runs, or carry an older landing time, are taken up by a later batch.  A
+    stop at any point is followed by a restart from the last commit.
     """
 
-    spark: SparkSession
+    store: ObservationStore
     files: DataFrame
-    workdir: str
-    schema_path: str
     batch_hours: int = 6
 
-    @property
-    def batches(self) -> BatchTable:
-        return BatchTable(self.spark, self.workdir)
-
-    def table(self) -> DataFrame:
-        """Observation rows of all committed batches."""
-        return self.batches.table()
-
     def run(self, max_batches: int | None = None) -> int:
-        """Process batches from the last commit on; return how many were committed now."""
-        bounds = self.files.agg(F.min("landed_at"), F.max("landed_at")).first()
-        if bounds is None or bounds[0] is None:
-            raise landing.NoSnapshotFiles("no landed files")
-        done = self.batches.committed()
-        batch = done[-1][0] + 1 if done else 0
-        start = done[-1][1] if done else bounds[0]
-        schema = ingest.load_schema(self.spark, self.schema_path)
-        step = dt.timedelta(hours=self.batch_hours)
+        """Process batches until no file is left; return how many were committed now."""
         count = 0
-        while start <= bounds[1] and (max_batches is None or count < max_batches):
-            end = start + step
-            window = self.files.filter((F.col("landed_at") >= ntz(start))
-                                       & (F.col("landed_at") < ntz(end)))
-            self.batches.ingest(window, batch, schema, (start, end))
-            batch, start, count = batch + 1, end, count + 1
+        while max_batches is None or count < max_batches:
+            oldest = self.store.unseen(self.files).agg(F.min("landed_at")).first()[0]
+            if oldest is None:
+                break
+            end = oldest + dt.timedelta(hours=self.batch_hours)
+            self.store.take_in(self.files.filter(F.col("landed_at") < ntz(end)))
+            count += 1
         return count

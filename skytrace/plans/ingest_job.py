@@ -1,224 +1,54 @@
-"""The ingest job: landed files to a stored, day-partitioned observation table.
+"""The ingest of a data folder into its lasting store.
 
-Stages, each a Spark plan:
-
-1. load the saved body schema, or (first run) infer it from the first day's
-   valid files and save it;
-2. one pass over the landed bytes: classify every listing row (name, size,
-   gunzip, UTF-8, one JSON object) and parse valid bodies with the schema,
-   written as a staged Parquet table (the lineage cut: later stages never
-   touch the raw bytes again and survive lost executors);
-3. from the staged table, reading only the columns each needs: the file
-   catalog (one row per distinct path) and the quarantine of files that fail
-   with their reason; the snapshot table (one file per feed and slot, no
-   arrays); and the observations, the chosen snapshots' aircraft arrays
-   unnested and written as Parquet partitioned by day, replacing earlier
-   output.
-
-Analyses then read the stored Parquet tables, which are columnar, pruned and
-filter-pushed, instead of re-parsing JSON.
+Every analysis asks for its folder's store.  The store lies at a fixed place in
+the workspace, so a later application finds what an earlier one stored, reads
+no body twice, and takes in only the files that have landed since.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from skytrace.functions import slots
-from skytrace.operators import ingest, storage
-from skytrace.session import new_workdir
-from skytrace.sources import landing, tables
 
+from skytrace.plans.store import ObservationStore
+from skytrace.session import lasting_root, new_workdir
+from skytrace.sources import tables
 
 LOG = logging.getLogger(__name__)
 
 
-@dataclass
-class IngestRun:
-    """Locations of the tables one ingest run wrote, and readers for them."""
-
-    workdir: str
-    schema_path: str
-    extra_columns: list[tuple[str, str, str]] = field(default_factory=list)
-    table_path: str | None = None
-    counts: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def staged_path(self) -> str:
-        return f"{self.workdir}/staged_bodies"
-
-    @property
-    def catalog_path(self) -> str:
-        return f"{self.workdir}/file_catalog"
-
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.workdir}/quarantine"
-
-    @property
-    def snapshots_path(self) -> str:
-        return f"{self.workdir}/snapshots"
-
-    @property
-    def observations_path(self) -> str:
-        return self.table_path or f"{self.workdir}/observations"
-
-    def staged(self, spark: SparkSession) -> DataFrame:
-        """Every listing row with its classification and, when valid, its parsed body."""
-        return spark.read.parquet(self.staged_path)
-
-    def catalog(self, spark: SparkSession) -> DataFrame:
-        """One row per distinct landed path with its slot time and failure reason."""
-        return spark.read.parquet(self.catalog_path)
-
-    def quarantine(self, spark: SparkSession) -> DataFrame:
-        """Paths set aside, with the first reason they fail."""
-        return spark.read.parquet(self.quarantine_path)
-
-    def snapshots(self, spark: SparkSession) -> DataFrame:
-        """One row per valid snapshot (feed, slot time), empty ones included."""
-        return spark.read.parquet(self.snapshots_path)
-
-    def observations(self, spark: SparkSession) -> DataFrame:
-        """The stored observation rows, read back from Parquet."""
-        return storage.read_observations(spark, self.observations_path, self.extra_columns)
-
-    def schema(self, spark: SparkSession) -> StructType:
-        """The body schema this run parsed with."""
-        return ingest.load_schema(spark, self.schema_path)
-
-    def stage_counts(self, spark: SparkSession) -> dict[str, int]:
-        """Rows at each stage, from the stored tables (narrow columns only).
-
-        listed rows, distinct paths, valid and quarantined paths, valid
-        snapshots, observation rows unnested (sum of array sizes) and rows
-        read back from the stored observation table.
-        """
-        staged = self.staged(spark).agg(F.count(F.lit(1))).first()[0]
-        cat = self.catalog(spark).agg(
-            F.count(F.lit(1)), F.count_if(F.col("reason").isNull())).first()
-        snaps = self.snapshots(spark).agg(
-            F.count(F.lit(1)), F.coalesce(F.sum("n_aircraft"), F.lit(0))).first()
-        stored = self.observations(spark).count()
-        return {"listed": int(staged), "paths": int(cat[0]), "valid_paths": int(cat[1]),
-                "quarantined": int(cat[0] - cat[1]), "snapshots": int(snaps[0]),
-                "unnested": int(snaps[1]), "stored": int(stored)}
-
-
-def earliest_named_day(files: DataFrame) -> dt.date:
-    """Earliest slot day among non-empty snapshot-named files (file names only, no bytes)."""
-    ts = slots.name_time(F.col("file_name"))
-    row = files.filter(F.col("length") > 0).agg(F.min(ts)).first()
-    if row is None or row[0] is None:
-        raise landing.NoSnapshotFiles("no snapshot file name found")
-    return row[0].date()
-
-
-def earliest_valid_day(classified: DataFrame) -> dt.date:
-    """Date of the earliest valid snapshot file (decodes the bodies)."""
-    row = landing.valid_files(classified).agg(F.min("snapshot_ts")).first()
-    if row is None or row[0] is None:
-        raise landing.NoSnapshotFiles("no valid snapshot file found")
-    return row[0].date()
-
-
-def ensure_schema(spark: SparkSession, files: DataFrame, schema_path: str,
-                  staging_dir: str, infer_day: dt.date | None) -> StructType:
-    """Load the saved schema, or infer it from one day's valid files and save it.
-
-    The day defaults to the earliest day in the file names (a scan of names
-    only); only that day's bodies are decoded for the inference.  If that day
-    holds no valid file, the earliest day with one is used.
-    """
-    if ingest.schema_exists(spark, schema_path):
-        return ingest.load_schema(spark, schema_path)
-    classified = landing.classify(files)
-
-    def day_files(day: dt.date) -> DataFrame:
-        return landing.valid_files(classified).filter(
-            F.col("snapshot_ts").cast("date") == F.lit(day))
-
-    day = infer_day or earliest_named_day(files)
-    try:
-        schema = ingest.infer_schema(spark, day_files(day), staging_dir)
-    except ingest.NothingToInfer:
-        if infer_day is not None:
-            raise
-        schema = ingest.infer_schema(spark, day_files(earliest_valid_day(classified)),
-                                     f"{staging_dir}_fallback")
-    ingest.save_schema(spark, schema, schema_path)
-    return schema
-
-
-def stage_bodies(classified: DataFrame, schema: StructType) -> DataFrame:
-    """Listing rows with their classification and, for valid files, the parsed body.
-
-    The text is parsed only for valid files; invalid rows keep null body
-    columns.  ``n_aircraft`` is the array length (null when the key is absent).
-    """
-    keep = [*landing.META_COLUMNS, "snapshot_ts", "is_gzip", "text_bytes", "reason"]
-    prepared = classified.withColumn("text", F.when(F.col("reason").isNull(), F.col("text")))
-    parsed = ingest.parse_bodies(prepared, schema, keep=keep)
-    return parsed.withColumn(
-        "n_aircraft", F.when(F.col("aircraft").isNotNull(), F.size("aircraft")))
-
-
 def run_ingest(spark: SparkSession, files: DataFrame, workdir: str | None = None,
-               schema_path: str | None = None, infer_day: dt.date | None = None,
-               extra_columns: list[tuple[str, str, str]] | None = None,
-               dynamic_days: bool = False, table_path: str | None = None,
-               report: bool = True) -> IngestRun:
-    """Ingest the landed files ``files`` into tables under ``workdir``.
+               schema_path: str | None = None, infer_day: dt.date | None = None) -> ObservationStore:
+    """Ingest the landed files ``files`` into the store at ``workdir`` (default: a new one).
 
     ``schema_path`` names the saved body schema; it is inferred from
-    ``infer_day`` (default: the earliest valid day) and saved when absent.
-    Observations go to ``table_path`` (default: under ``workdir``), replacing
-    it, or with ``dynamic_days`` replacing only the days written.  With
-    ``report`` the stored tables are read back and the rows at each stage are
-    kept in ``counts`` and logged.  Fails when no valid snapshot file is found.
+    ``infer_day`` (default: the earliest day) and saved when absent.  Fails
+    when a new store gets no valid snapshot file.
     """
-    workdir = workdir or new_workdir(spark, "ingest")
-    run = IngestRun(workdir=workdir, schema_path=schema_path or f"{workdir}/schema.json",
-                    extra_columns=list(extra_columns or []), table_path=table_path)
-    landing.require_rows(files, "landed files")
-    schema = ensure_schema(spark, files, run.schema_path, f"{workdir}/schema_staging",
-                           infer_day)
-    classified = landing.classify(landing.spread_small_input(files))
-
-    stage_bodies(classified, schema).write.mode("overwrite").parquet(run.staged_path)
-    staged = run.staged(spark)
-    landing.file_catalog(staged).write.mode("overwrite").parquet(run.catalog_path)
-    landing.quarantine(run.catalog(spark)).write.mode("overwrite").parquet(run.quarantine_path)
-    valid = landing.valid_files(staged)
-    if valid.isEmpty():
-        raise landing.NoSnapshotFiles("no valid snapshot file found")
-    ingest.pick_summaries(valid).write.mode("overwrite").parquet(run.snapshots_path)
-    picked = ingest.pick_snapshots(valid.select(
-        "path", "feed_id", "snapshot_ts", "landed_at", "snapshot_now", "snapshot_messages",
-        "aircraft"))
-    obs = ingest.observations_from_snapshots(picked, schema, run.extra_columns)
-    storage.write_observations(obs, run.observations_path, dynamic_days=dynamic_days)
-    if report:
-        run.counts = run.stage_counts(spark)
-        LOG.info("ingest %s: %s", workdir, run.counts)
-    return run
+    store = ObservationStore(spark, workdir or new_workdir(spark, "ingest"), schema_path or "")
+    store.take_in(files, infer_day=infer_day)
+    return store
 
 
-# One ingest per input folder and Spark application: analyses of the same
-# folder share the stored tables instead of re-parsing the landed bytes.
-_RUNS: dict[tuple[str, str], IngestRun] = {}
+def ingest_folder(spark: SparkSession, folder: str) -> ObservationStore:
+    """The store of ``folder``'s landing table, up to date with what has landed.
 
-
-def ingest_folder(spark: SparkSession, folder: str) -> IngestRun:
-    """The ingest of ``folder``'s whole landing table, run once per application."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    run = _RUNS.get(key)
-    if run is None:
-        run = run_ingest(spark, tables.snapshot_files(spark, folder))
-        _RUNS[key] = run
-    return run
+    If the table's rows, bytes and latest landing are as the last batch saw
+    them, nothing else is read.  If the folder now holds other data under the
+    same paths, a new store is begun and the old one stays as it is.
+    """
+    files = tables.snapshot_files(spark, folder)
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    generation = 0
+    while True:
+        store = ObservationStore(spark, f"{lasting_root(spark)}/skytrace-store-2/{name}/{generation}")
+        if store.knows(files):
+            return store
+        if not store.contradicts(files):
+            store.take_in(files)
+            LOG.info("%s: %s", folder, store.path)
+            return store
+        generation += 1

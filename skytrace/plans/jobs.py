@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skytrace.operators import acquire, fleet, ingest, quality, storage, tracks, traffic
 from skytrace.plans import incremental
 from skytrace.plans.ingest_job import ingest_folder
+from skytrace.plans.store import ObservationStore, ensure_schema
 from skytrace.session import new_workdir
 from skytrace.streaming import fetch_status, ingest_stream, windows
 from skytrace.streaming import sources as streaming_sources
@@ -23,12 +24,12 @@ from skytrace.sources import landing, tables
 
 def observations(spark: SparkSession, folder: str) -> DataFrame:
     """Stored observation rows of the folder's landed snapshots."""
-    return ingest_folder(spark, folder).observations(spark)
+    return ingest_folder(spark, folder).observations()
 
 
 def valid_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """One row per valid snapshot (feed, slot time) of the folder."""
-    return ingest_folder(spark, folder).snapshots(spark)
+    return ingest_folder(spark, folder).snapshots()
 
 
 # ------------------------------------------------------------------ ingest
@@ -45,7 +46,7 @@ def list_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_files(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files that cannot become snapshots, with the first reason; stored as a table."""
-    return ingest_folder(spark, folder).quarantine(spark)
+    return ingest_folder(spark, folder).quarantine()
 
 
 def read_compressed_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,33 +56,28 @@ def read_compressed_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_snapshot_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Fields of the schema the first read inferred and saved: field, data_type."""
-    schema = ingest_folder(spark, folder).schema(spark)
+    schema = ingest_folder(spark, folder).schema()
     return spark.createDataFrame(ingest.schema_fields(schema), "field string, data_type string")
 
 
 def explode_aircraft(spark: SparkSession, folder: str) -> DataFrame:
     """One row per aircraft element of each valid snapshot: feed, time, position, hex."""
-    staged = landing.valid_files(ingest_folder(spark, folder).staged(spark))
-    picked = ingest.pick_snapshots(staged.select(
-        "path", "feed_id", "snapshot_ts", "landed_at", "snapshot_now", "snapshot_messages",
-        "aircraft"))
+    valid = landing.valid_files(ingest_folder(spark, folder).bodies())
+    picked = ingest.choose_snapshots(valid)
     return ingest.explode_aircraft(picked).select(
         "feed_id", "snapshot_ts", "pos", F.col("element.hex").alias("hex"))
 
 
 def write_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Write the observations to a day-partitioned table, replacing it; per-day counts read back."""
-    run = ingest_folder(spark, folder)
-    target = f"{run.workdir}/written_observations"
-    obs = run.observations(spark)
-    storage.write_observations(obs, target)
+    target = new_workdir(spark, "written-observations")
+    storage.write_observations(observations(spark, folder), target)
     return storage.stored_day_summary(storage.read_observations(spark, target))
 
 
 def compression_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of the landed '*.json' files against bytes of the stored Parquet observations."""
-    run = ingest_folder(spark, folder)
-    parquet_bytes = storage.data_file_bytes(spark, run.observations_path)
+    parquet_bytes = storage.data_file_bytes(spark, f"{ingest_folder(spark, folder).path}/observations")
     return storage.compression_ratio(tables.snapshot_files(spark, folder), parquet_bytes)
 
 
@@ -224,56 +220,49 @@ def downsample_minutely(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------- landing and feeds
 
-def _span(spark: SparkSession, folder: str):
-    return acquire.span_of(ingest_folder(spark, folder).catalog(spark))
-
-
-def manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Every slot each feed should publish over the days the landed files cover."""
-    start, days = _span(spark, folder)
-    return acquire.snapshot_manifest(tables.feeds(spark, folder), start, days)
+# The days a data folder covers, unless a caller asks for others.
+FIRST_DAY, N_DAYS = dt.date(2026, 2, 14), 2
 
 
-def snapshot_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected slots per feed with remote URL and local file name."""
-    return manifest(spark, folder)
+def snapshot_manifest(spark: SparkSession, folder: str, first_day: dt.date = FIRST_DAY,
+                      days: int = N_DAYS) -> DataFrame:
+    """Every slot each feed should publish on the days asked, with remote URL and local file name."""
+    return acquire.snapshot_manifest(tables.feeds(spark, folder), first_day, days)
 
 
 def pending_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest slots with no usable landed file, for a resumed fetch."""
-    return acquire.pending_snapshots(manifest(spark, folder), tables.snapshot_files(spark, folder))
+    return acquire.pending_snapshots(snapshot_manifest(spark, folder), tables.snapshot_files(spark, folder))
 
 
 def snapshot_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's outages as runs of consecutive missing slots."""
-    start, days = _span(spark, folder)
-    grid = acquire.manifest_slots(tables.feeds(spark, folder), start, days)
+    grid = acquire.manifest_slots(tables.feeds(spark, folder), FIRST_DAY, N_DAYS)
     return acquire.snapshot_gaps(grid, valid_snapshots(spark, folder))
 
 
 def hourly_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Share of expected slots present per feed and hour."""
-    return acquire.hourly_coverage(manifest(spark, folder), valid_snapshots(spark, folder))
+    return acquire.hourly_coverage(snapshot_manifest(spark, folder), valid_snapshots(spark, folder))
 
 
 def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per ingest stage per feed and day beside the expected slot count."""
     run = ingest_folder(spark, folder)
-    start, days = _span(spark, folder)
-    return acquire.ingest_audit(tables.feeds(spark, folder), start, days,
+    return acquire.ingest_audit(tables.feeds(spark, folder), FIRST_DAY, N_DAYS,
                                 tables.snapshot_files(spark, folder).drop("content"),
-                                run.snapshots(spark), run.observations(spark))
+                                run.snapshots(), run.observations())
 
 
 def late_landings(spark: SparkSession, folder: str) -> DataFrame:
     """Valid files that landed more than a minute after their slot."""
-    return quality.late_landings(ingest_folder(spark, folder).catalog(spark))
+    return quality.late_landings(ingest_folder(spark, folder).catalog())
 
 
 def duplicate_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """Slots landed more than once."""
     files = tables.snapshot_files(spark, folder).drop("content")
-    return quality.duplicate_snapshot_files(files, ingest_folder(spark, folder).catalog(spark))
+    return quality.duplicate_snapshot_files(files, ingest_folder(spark, folder).catalog())
 
 
 def stale_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,13 +281,13 @@ def _valid_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_drift_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Element fields present in raw bodies, when they appear, and whether the saved schema keeps them."""
-    saved = ingest_folder(spark, folder).schema(spark)
+    saved = ingest_folder(spark, folder).schema()
     return quality.schema_drift_fields(_valid_texts(spark, folder), saved)
 
 
 def read_snapshots_with_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid file read with the saved schema only, with the element fields it drops."""
-    saved = ingest_folder(spark, folder).schema(spark)
+    saved = ingest_folder(spark, folder).schema()
     return quality.read_with_schema(_valid_texts(spark, folder), saved)
 
 
@@ -341,7 +330,7 @@ def fetch_error_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def retry_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Slots never fetched and not landed, with their last error, for the next retry run."""
-    return acquire.retry_backlog(manifest(spark, folder), fetch_attempts(spark, folder),
+    return acquire.retry_backlog(snapshot_manifest(spark, folder), fetch_attempts(spark, folder),
                                  tables.snapshot_files(spark, folder).drop("content"))
 
 
@@ -437,29 +426,28 @@ def feed_connectivity_components(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------- incremental
 
-def _last_day(spark: SparkSession, folder: str):
-    start, days = _span(spark, folder)
-    return start + dt.timedelta(days=days - 1)
+LAST_DAY = FIRST_DAY + dt.timedelta(days=N_DAYS - 1)
+SPAN_END = dt.datetime.combine(LAST_DAY + dt.timedelta(days=1), dt.time())
 
 
-def daily_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the last day of the span into its partition of a stored table; its top ten.
+def saved_schema(spark: SparkSession, folder: str) -> str:
+    """Path of a body schema inferred from the first day's files alone."""
+    path = f"{new_workdir(spark, 'schema')}/schema.json"
+    ensure_schema(spark, tables.snapshot_files(spark, folder), path, f"{path}.staging", FIRST_DAY)
+    return path
 
-    Reuses the folder's saved schema; run again, it leaves the same table.
-    """
-    main = ingest_folder(spark, folder)
+
+def daily_run(spark: SparkSession, folder: str, day: dt.date = LAST_DAY) -> DataFrame:
+    """Ingest one day's files into its partition of a stored table; the day's top ten."""
     workdir = new_workdir(spark, "daily")
-    table = f"{workdir}/observations"
-    files = tables.snapshot_files(spark, folder)
-    return incremental.daily_run(spark, files, _last_day(spark, folder), table,
-                                 main.schema_path, workdir)
+    return incremental.daily_run(spark, tables.snapshot_files(spark, folder), day, f"{workdir}/observations",
+                                 saved_schema(spark, folder), workdir)
 
 
 def backfill_late_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest what landed by the end of the span, then merge the files that landed later."""
-    cutoff = dt.datetime.combine(_last_day(spark, folder) + dt.timedelta(days=1), dt.time())
-    return incremental.backfill_late_files(spark, tables.snapshot_files(spark, folder), cutoff,
-                                           new_workdir(spark, "backfill"))
+    """Ingest what landed by the end of the span, then add the files that landed later."""
+    return incremental.backfill_late_files(spark, tables.snapshot_files(spark, folder), SPAN_END,
+                                           new_workdir(spark, "backfill")).observations()
 
 
 def schema_evolution_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -470,25 +458,44 @@ def schema_evolution_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """The ingest as batches in landing order, stopped after two batches and resumed."""
-    main = ingest_folder(spark, folder)
-    workdir = new_workdir(spark, "batches")
+    workdir, schema = new_workdir(spark, "batches"), saved_schema(spark, folder)
     files = tables.snapshot_files(spark, folder)
-    incremental.BatchIngest(spark, files, workdir, main.schema_path, batch_hours=12).run(
-        max_batches=2)
-    resumed = incremental.BatchIngest(spark, files, workdir, main.schema_path, batch_hours=12)
-    resumed.run()
-    return resumed.table()
+    incremental.BatchIngest(ObservationStore(spark, workdir, schema), files, batch_hours=12).run(max_batches=2)
+    resumed = ObservationStore(spark, workdir, schema)
+    incremental.BatchIngest(resumed, files, batch_hours=12).run()
+    return resumed.observations()
+
+
+def report_stored_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis answers per day from a store that two ingests filled, and what the second one added.
+
+    The first ingest takes what landed by the end of the span; the second
+    finds its store and schema and reads only the files landed since.
+    """
+    files, path = tables.snapshot_files(spark, folder), new_workdir(spark, "report")
+    ObservationStore(spark, path).take_in(files.filter(F.col("landed_at") < incremental.ntz(SPAN_END)))
+    later = ObservationStore(spark, path)
+    before = later.last_batch()
+    later.take_in(files)
+    return traffic.day_report(later.observations(), later.observations(since=before + 1))
+
+
+def ingest_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per daily ingest run: files, rows and bytes of each stage, and the size of the table after it."""
+    files, store = tables.snapshot_files(spark, folder), ObservationStore(spark, new_workdir(spark, "runs"), saved_schema(spark, folder))
+    days = files.select(F.col("landed_at").cast("date").alias("day")).distinct().orderBy("day").collect()
+    for row in days:
+        store.take_in(files.filter(F.col("landed_at").cast("date") == F.lit(row.day)), label=row.day.isoformat())
+    return storage.run_report(store.batches())
 
 
 # ------------------------------------------------------------- streaming
 
 def stream_ingest_observations(spark: SparkSession, folder: str) -> DataFrame:
     """The landing listing as a stream, ingested batch by batch; the stored rows."""
-    main = ingest_folder(spark, folder)
+    store = ObservationStore(spark, new_workdir(spark, "stream"), saved_schema(spark, folder))
     listing = streaming_sources.table_stream(spark, folder, "snapshot_files")
-    table = ingest_stream.stream_ingest(spark, listing, new_workdir(spark, "stream"),
-                                        main.schema_path)
-    return table.table()
+    return ingest_stream.stream_ingest(store, listing).observations()
 
 
 def stream_fetch_status(spark: SparkSession, folder: str) -> DataFrame:

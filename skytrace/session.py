@@ -60,6 +60,15 @@ def workspace_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """Folder for tables that later applications find again.
+
+    Spark gives each application a folder of its own below
+    ``spark.checkpoint.dir``; lasting tables lie beside these.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or workspace_root(spark)).rstrip("/")
+
+
 def new_workdir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the workspace for one job run."""
     return f"{workspace_root(spark)}/skytrace-{label}-{uuid.uuid4().hex[:12]}"

@@ -9,7 +9,9 @@ narrow, per-row plan: no shuffle, and only gzip bodies leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.functions import codec, slots
@@ -33,17 +35,14 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     return df
 
 
-def spread_small_input(files: DataFrame) -> DataFrame:
-    """Spread a listing the scan splits into fewer partitions than the cluster has cores.
+def slot_time() -> Column:
+    """Slot time in a listing's file names, null for other names."""
+    return slots.name_time(F.col("file_name"))
 
-    A large landing table already arrives in many more splits than cores and
-    is returned unchanged; a small one (few row groups) would otherwise be
-    decoded by a handful of tasks.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores)
+
+def of_days(files: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Listing rows whose file names fall on ``days``."""
+    return files.filter(slot_time().cast("date").isin(days))
 
 
 def list_snapshot_files(files: DataFrame, fail_when_empty: bool = True) -> DataFrame:
@@ -100,12 +99,6 @@ def file_catalog(classified: DataFrame) -> DataFrame:
             .dropDuplicates(["path"]))
 
 
-def quarantine(catalog: DataFrame) -> DataFrame:
-    """Distinct paths that cannot become snapshots, with the first failing reason."""
-    return (catalog.filter(F.col("reason").isNotNull())
-            .select(*META_COLUMNS, "reason"))
-
-
 def read_compressed(files: DataFrame) -> DataFrame:
     """Decode every snapshot-named, non-empty body whether plain or gzip.
 
@@ -113,7 +106,7 @@ def read_compressed(files: DataFrame) -> DataFrame:
     says, ``text_bytes`` the decoded byte length (null when gunzip fails),
     and ``is_json`` whether the decoded text is one JSON object.
     """
-    named = files.filter(F.col("file_name").rlike(r"^[0-9]{14}Z\.json(\.gz)?$")
+    named = files.filter(F.col("file_name").rlike(slots.SNAPSHOT_NAME_PATTERN)
                          & (F.col("length") > 0))
     body = codec.decoded_bytes(F.col("content"))
     decoded = named.select(

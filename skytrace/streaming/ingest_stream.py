@@ -1,37 +1,29 @@
-"""Continuous ingest: landed listing rows as a stream, appended to the batch table.
+"""Continuous ingest: landed listing rows as a stream, taken in by an observation store.
 
-Each micro-batch is ingested with the saved schema into a numbered, atomically
-committed batch of a :class:`~skytrace.plans.incremental.BatchTable` named
-by the epoch id.  Spark's checkpoint records source progress; a replayed
-epoch rewrites its own batch folders, so every file lands exactly once.
+The store decides by path what is new and commits each micro-batch as a whole,
+so a micro-batch that Spark repeats after a stop adds nothing twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from skytrace.operators import ingest
-from skytrace.plans.incremental import BatchTable
+from skytrace.plans.store import ObservationStore
 
 
-def stream_ingest(spark: SparkSession, listing: DataFrame, workdir: str, schema_path: str,
-                  available_now: bool = True) -> BatchTable:
+def stream_ingest(store: ObservationStore, listing: DataFrame, available_now: bool = True) -> ObservationStore:
     """Run the streaming ingest of ``listing`` (a streaming DataFrame of listing rows).
 
     With ``available_now`` the query processes what has landed and stops;
-    otherwise it keeps running and is returned running inside the table's
-    workdir checkpoint.
+    otherwise it keeps running in the background.
     """
-    table = BatchTable(spark, workdir)
-    schema = ingest.load_schema(spark, schema_path)
-
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        table.ingest(batch, int(epoch_id), schema)
+        if not batch.isEmpty():
+            store.take_in(batch)
 
     writer = (listing.writeStream.foreachBatch(each_batch)
-              .option("checkpointLocation", f"{workdir}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
+              .option("checkpointLocation", f"{store.path}/checkpoint"))
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
-    return table
+    return store

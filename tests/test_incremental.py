@@ -8,9 +8,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from skytrace.operators import ingest, traffic
+import brute
+from skytrace.operators import traffic
 from skytrace.plans import incremental, jobs
-from skytrace.plans.ingest_job import ingest_folder
+from skytrace.plans.ingest_job import ingest_folder, run_ingest
+from skytrace.plans.store import ObservationStore
 from skytrace.sources import landing, tables
 
 
@@ -32,37 +34,21 @@ def _files_under(path: str) -> dict[str, float]:
     return out
 
 
-def test_backfill_equals_full_ingest_and_keeps_other_days(spark, folder, tmp_path):
-    files = tables.snapshot_files(spark, folder)
-    full = jobs.ingest_observations(spark, folder)
-    cutoff = dt.datetime(2026, 2, 16)
-    result = incremental.backfill_late_files(spark, files, cutoff, str(tmp_path))
-    assert _same_rows(result.select(*full.columns), full)
-
-
-def test_backfill_rewrites_only_days_gaining_snapshots(spark, folder, tmp_path):
+def test_backfill_equals_full_ingest_and_keeps_stored_files(spark, folder, tmp_path):
     files = tables.snapshot_files(spark, folder)
     cutoff = dt.datetime(2026, 2, 16)
-    workdir = str(tmp_path)
-    from skytrace.plans.ingest_job import run_ingest
-    first = run_ingest(spark, files.filter(F.col("landed_at") < F.lit(cutoff)),
-                       workdir=f"{workdir}/run1", table_path=f"{workdir}/observations")
-    before = _files_under(f"{workdir}/observations")
-    late = files.filter(F.col("landed_at") >= F.lit(cutoff))
-    schema = first.schema(spark)
-    added = incremental.new_snapshots(spark, late, schema, first.snapshots(spark))
-    days = incremental.merge_days(spark, f"{workdir}/observations",
-                                  ingest.observations_from_snapshots(added, schema),
-                                  f"{workdir}/staging")
-    after = _files_under(f"{workdir}/observations")
-    for day in {"2026-02-14", "2026-02-15"} - {d.isoformat() for d in days}:
-        kept = {p: m for p, m in before.items() if f"day={day}" in p}
-        assert kept and all(after.get(p) == m for p, m in kept.items())
+    early = files.filter(F.col("landed_at") < F.lit(cutoff))
+    run_ingest(spark, early, workdir=f"{tmp_path}/alone")
+    store = incremental.backfill_late_files(spark, files, cutoff, f"{tmp_path}/both")
+    assert _same_rows(store.observations(), jobs.ingest_observations(spark, folder))
+    assert store.quarantine().count() == jobs.quarantine_bad_files(spark, folder).count()
+    rows = [r.stored for r in store.batches().orderBy("batch").collect()]
+    assert len(rows) == 2 and 0 < rows[1] < rows[0]
 
 
 def test_daily_run_replaces_only_its_day_and_is_idempotent(spark, folder, tmp_path):
     files = tables.snapshot_files(spark, folder)
-    schema_path = ingest_folder(spark, folder).schema_path
+    schema_path = jobs.saved_schema(spark, folder)
     table = str(tmp_path / "table")
     first = incremental.daily_run(spark, files, dt.date(2026, 2, 14), table, schema_path,
                                   str(tmp_path / "w"))
@@ -88,34 +74,75 @@ def test_schema_evolution_keeps_new_fields(spark, folder, tmp_path):
     assert result.columns[-2:] == ["nav_qnh", "nav_altitude_mcp"]
     full = jobs.ingest_observations(spark, folder)
     assert _same_rows(result.drop("nav_qnh", "nav_altitude_mcp"), full)
-    first_day = result.filter(F.col("day") == dt.date(2026, 2, 14))
-    assert first_day.filter(F.col("nav_qnh").isNotNull()).count() == 0
-    assert result.filter(F.col("nav_qnh").isNotNull()).count() > 0
+    key = ["feed_id", "snapshot_ts", "hex"]
+    bodies = brute.snapshots(brute.catalog(brute.read_rows(folder, "snapshot_files")))
+    want = sorted((feed, ts, e.get("hex") or "", e.get("nav_qnh") or 0, e.get("nav_altitude_mcp") or 0)
+                  for (feed, ts), c in bodies.items() for e in c["body"].get("aircraft") or [])
+    got = sorted((r.feed_id, r.snapshot_ts, r.hex or "", r.nav_qnh or 0, r.nav_altitude_mcp or 0)
+                 for r in result.select(*key, "nav_qnh", "nav_altitude_mcp").collect())
+    assert got == want and any(w[3] for w in want)
+
+
+def _batches(spark, files, path, schema_path):
+    return incremental.BatchIngest(ObservationStore(spark, str(path), schema_path), files, batch_hours=12)
 
 
 @pytest.mark.parametrize("stop_after", [1, 3])
 def test_batches_survive_stops(spark, folder, tmp_path, stop_after):
-    files = tables.snapshot_files(spark, folder)
-    schema_path = ingest_folder(spark, folder).schema_path
-    workdir = str(tmp_path)
-    incremental.BatchIngest(spark, files, workdir, schema_path, batch_hours=12).run(stop_after)
-    resumed = incremental.BatchIngest(spark, files, workdir, schema_path, batch_hours=12)
+    files, schema_path = tables.snapshot_files(spark, folder), jobs.saved_schema(spark, folder)
+    _batches(spark, files, tmp_path, schema_path).run(stop_after)
+    resumed = _batches(spark, files, tmp_path, schema_path)
     resumed.run()
     assert resumed.run() == 0
-    assert _same_rows(resumed.table(), jobs.ingest_observations(spark, folder))
+    assert _same_rows(resumed.store.observations(), jobs.ingest_observations(spark, folder))
+
+
+def test_files_landing_between_runs_are_taken_in(spark, folder, tmp_path):
+    """Half of each window lands after the window was processed, with its old landing time."""
+    files, schema_path = tables.snapshot_files(spark, folder), jobs.saved_schema(spark, folder)
+    half = files.filter(F.xxhash64("path") % 2 == 0)
+    _batches(spark, half, tmp_path, schema_path).run()
+    job = _batches(spark, files, tmp_path, schema_path)
+    job.run()
+    assert _same_rows(job.store.observations(), jobs.ingest_observations(spark, folder))
 
 
 def test_uncommitted_batch_is_redone_without_doubling(spark, folder, tmp_path):
-    files = tables.snapshot_files(spark, folder)
-    schema_path = ingest_folder(spark, folder).schema_path
-    job = incremental.BatchIngest(spark, files, str(tmp_path), schema_path, batch_hours=12)
+    files, schema_path = tables.snapshot_files(spark, folder), jobs.saved_schema(spark, folder)
+    job = _batches(spark, files, tmp_path, schema_path)
     job.run(2)
-    schema = ingest.load_schema(spark, schema_path)
-    start = job.batches.committed()[-1][1]
-    end = start + dt.timedelta(hours=12)
-    window = files.filter((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end)))
-    job.batches.ingest(window, 2, schema, (start, end))
-    commit = job.batches.path("commits", 2)
-    spark.read.parquet(commit).limit(0).write.mode("overwrite").parquet(commit)
+    record = f"{tmp_path}/batches/batch=1"
+    spark.read.parquet(record).limit(0).write.mode("overwrite").parquet(record)     # as if stopped before the commit
+    assert job.store.last_batch() == 0
     job.run()
-    assert _same_rows(job.table(), jobs.ingest_observations(spark, folder))
+    assert _same_rows(job.store.observations(), jobs.ingest_observations(spark, folder))
+
+
+def test_folder_store_is_found_again_and_notices_new_files(spark, folder, tmp_path):
+    files, path = tables.snapshot_files(spark, folder), f"{tmp_path}/data"
+    first = files.filter(F.col("landed_at") < F.lit(dt.datetime(2026, 2, 15, 12)))
+    first.write.parquet(f"{path}/snapshot_files.parquet")
+    before = ingest_folder(spark, path)
+    assert ingest_folder(spark, path).last_batch() == 0
+    files.join(first.select("path").distinct(), "path", "left_anti").select(*files.columns).write.mode("append").parquet(f"{path}/snapshot_files.parquet")
+    after = ingest_folder(spark, path)
+    assert after.path == before.path and after.last_batch() == 1
+    assert _same_rows(after.observations(), jobs.ingest_observations(spark, folder))
+
+
+def test_reports_of_runs_and_days(spark, folder):
+    obs = jobs.ingest_observations(spark, folder)
+    runs = jobs.ingest_run_report(spark, folder).orderBy("run_day").collect()
+    total = 0
+    for r in runs:
+        total += r.n_observations
+        assert r.n_stored == total and r.bytes_read > 0
+    assert total == obs.count()
+    assert sum(r.n_rejected for r in runs) == jobs.quarantine_bad_files(spark, folder).count()
+    days = {r.day: r for r in jobs.report_stored_days(spark, folder).collect()}
+    assert {d: r.n_aircraft for d, r in days.items()} == {r.day: r.n_aircraft for r in traffic.unique_aircraft_per_day(obs).collect()}
+    for d, r in days.items():
+        today = obs.filter(F.col("day") == d)
+        assert {c.category: c.n for c in r.categories} == {c.category: c.n for c in traffic.category_distribution(today).collect()}
+        assert [h.hex for h in r.highest] == [h.hex for h in traffic.highest_aircraft(today, 10).collect()]
+    assert sum(r.n_snapshots_added for r in days.values()) > 0

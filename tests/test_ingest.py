@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
+from skytrace.functions import codec
 from skytrace.operators import ingest, storage
 from skytrace.operators.ingest import observation_columns
 from skytrace.plans import jobs
@@ -56,7 +57,7 @@ def test_inferred_schema_matches_type_rule(spark, data_root):
 
 def test_saved_schema_round_trip(spark, data_root):
     run = ingest_folder(spark, f"{data_root}/sf0.01")
-    schema = run.schema(spark)
+    schema = run.schema()
     assert ingest.load_schema(spark, run.schema_path) == schema
     assert "nav_qnh" not in ingest.element_field_names(schema)
 
@@ -106,15 +107,15 @@ def edge_run(spark):
 
 
 def test_edge_counts(spark, edge_run):
-    assert edge_run.snapshots(spark).count() == 4
-    obs = edge_run.observations(spark)
+    assert edge_run.snapshots().count() == 4
+    obs = edge_run.observations()
     assert obs.count() == 8
     assert obs.filter(F.col("hex").isNotNull()).select("hex").distinct().count() == 5
 
 
 def test_edge_highest(spark, edge_run):
     from skytrace.operators import traffic
-    rows = traffic.highest_aircraft(edge_run.observations(spark), k=10).collect()
+    rows = traffic.highest_aircraft(edge_run.observations(), k=10).collect()
     assert [(r.hex, r.max_alt, r.aircraft_type) for r in rows] == [
         ("b2", 43000.0, "T2"), ("d4", 43000.0, None), ("a1", 9000.0, "T1"), ("e5", -100.0, None)]
     assert [r.rank for r in rows] == [1, 2, 3, 4]
@@ -122,7 +123,7 @@ def test_edge_highest(spark, edge_run):
 
 def test_edge_categories(spark, edge_run):
     from skytrace.operators import traffic
-    obs = edge_run.observations(spark)
+    obs = edge_run.observations()
     by_aircraft = {r.category: r.n for r in traffic.category_distribution(obs).collect()}
     assert by_aircraft == {"A1": 1, "A2": 1, "A3": 2, "unknown": 1}
     by_row = {r.category: r.n for r in traffic.category_distribution(obs, "observation").collect()}
@@ -140,7 +141,7 @@ def test_gzip_under_any_name_reads_like_plain(spark):
     assert {r.text_bytes for r in rows.values()} == {len(plain)}
     assert all(r.is_json for r in rows.values())
     run = run_ingest(spark, files)
-    assert run.observations(spark).count() == 3
+    assert run.observations().count() == 3
 
 
 def test_json_and_gz_copy_are_one_snapshot(spark):
@@ -148,8 +149,8 @@ def test_json_and_gz_copy_are_one_snapshot(spark):
     files = _files(spark, [("20250101000000Z.json", _body(doc)),
                            ("20250101000000Z.json.gz", gzip.compress(_body(doc)))])
     run = run_ingest(spark, files)
-    assert run.snapshots(spark).count() == 1
-    assert run.observations(spark).count() == 1
+    assert run.snapshots().count() == 1
+    assert run.observations().count() == 1
 
 
 def test_damaged_files_are_quarantined_with_first_reason(spark):
@@ -167,14 +168,14 @@ def test_damaged_files_are_quarantined_with_first_reason(spark):
         ("20251301000000Z.json", good),                             # month 13
     ])
     run = run_ingest(spark, files)
-    got = {r.file_name: r.reason for r in run.quarantine(spark).collect()}
+    got = {r.file_name: r.reason for r in run.quarantine().collect()}
     assert got == {
         "20250101000005Z.json": "not_json", "20250101000010Z.json": "empty",
         "20250101000015Z.json": "not_json", "20250101000020Z.json": "not_json",
         "20250101000025Z.json.part": "bad_name", "aircraft.json": "bad_name",
         "20250101000030Z.json": "not_json",
         "20251301000000Z.json": "bad_name"}
-    assert run.observations(spark).count() == 1
+    assert run.observations().count() == 1
 
 
 def test_only_empty_arrays_is_rejected(spark):
@@ -194,8 +195,8 @@ def test_saved_schema_drops_new_fields(spark):
     day2 = _body({"aircraft": [{"hex": "abc124", "alt_baro": 200, "nav_qnh": 1013.2}]})
     files = _files(spark, [("20250101000000Z.json", day1), ("20250102000000Z.json", day2)])
     run = run_ingest(spark, files)
-    assert "nav_qnh" not in run.observations(spark).columns
-    assert ingest.element_field_names(run.schema(spark)) == ["alt_baro", "hex"]
+    assert "nav_qnh" not in run.observations().columns
+    assert ingest.element_field_names(run.schema()) == ["alt_baro", "hex"]
 
 
 def test_write_twice_equals_once_and_dynamic_days(spark, data_root, tmp_path):
@@ -219,11 +220,34 @@ def test_list_snapshot_files_fails_when_empty(spark):
 
 
 def test_stage_counts_are_consistent(spark, data_root):
-    run = ingest_folder(spark, f"{data_root}/sf0.01")
-    c = run.counts
-    assert c["paths"] == c["valid_paths"] + c["quarantined"]
-    assert c["unnested"] == c["stored"] == len(brute.observations(f"{data_root}/sf0.01"))
-    assert c["snapshots"] <= c["valid_paths"] <= c["paths"] <= c["listed"]
+    c = ingest_folder(spark, f"{data_root}/sf0.01").batches().first()
+    assert c.paths == c.valid_paths + c.quarantined
+    assert c.unnested == c.stored == len(brute.observations(f"{data_root}/sf0.01"))
+    assert c.snapshots <= c.valid_paths <= c.paths <= c.listed and c.misfits == 0
+
+
+def test_later_values_keep_their_type(spark):
+    """Made-up files: the first day holds whole numbers only, the next a fraction and a word."""
+    day1 = _body({"now": 5, "aircraft": [{"hex": "abc123", "alt_baro": 100, "gs": 450, "alt_geom": 7}]})
+    day2 = _body({"now": 6.5, "aircraft": [{"hex": "abc124", "alt_baro": "ground", "gs": 450.5, "alt_geom": 7.5}]})
+    store = run_ingest(spark, _files(spark, [("20250101000000Z.json", day1), ("20250102000000Z.json", day2)]))
+    got = {r.hex: (r.snapshot_now, r.alt_baro, r.altitude, r.gs, r.alt_geom) for r in store.observations().collect()}
+    assert got == {"abc123": (5.0, "100", 100.0, 450.0, 7), "abc124": (6.5, "ground", None, 450.5, None)}
+    assert store.batches().first().misfits == 1
+
+
+@pytest.mark.parametrize("text, good", [
+    ('{"a": 1}', True), (' {"a": {"b": [1, 2]}} \n', True), ('{}', True), ('{"a": "}{"}', True),
+    ('{"a": 1}{"b": 2}', False), ('{"a": 1} {"b": 2}', False), ('{"a": 1}, {"b": 2}', False), ('{"a": 1} junk }', False),
+    ('{"a": 1', False), ('[{"a": 1}]', False), ('3', False), ('', False), ('{"a": 1}]', False), ('{"a": 1}, 0, 0]', False)])
+def test_one_json_object_and_nothing_else(spark, text, good):
+    assert spark.createDataFrame([(text,)], "t string").select(codec.is_json_object(F.col("t"))).first()[0] is good
+
+
+def test_names_with_a_trailing_line_break_are_bad(spark):
+    store = run_ingest(spark, _files(spark, [("20250101000000Z.json", _body({"aircraft": [{"hex": "a"}]})),
+                                             ("20250101000005Z.json\n", b"{}")]))
+    assert [r.reason for r in store.quarantine().collect()] == ["bad_name"]
 
 
 def test_schema_falls_back_to_first_day_with_a_valid_body(spark):
@@ -231,5 +255,5 @@ def test_schema_falls_back_to_first_day_with_a_valid_body(spark):
     good = _body({"aircraft": [{"hex": "abc123", "alt_baro": 100}]})
     files = _files(spark, [("20250101000000Z.json", good[:10]), ("20250102000000Z.json", good)])
     run = run_ingest(spark, files)
-    assert ingest.element_field_names(run.schema(spark)) == ["alt_baro", "hex"]
-    assert run.observations(spark).count() == 1
+    assert ingest.element_field_names(run.schema()) == ["alt_baro", "hex"]
+    assert run.observations().count() == 1

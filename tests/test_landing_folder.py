@@ -24,8 +24,8 @@ def test_folder_ingest_equals_table_ingest(spark, data_root, tmp_path):
     listed = landing.read_landing_folder(spark, str(root), feeds)
     assert listed.count() == sum(1 for r in rows if r.length > 0)
     assert listed.filter(F.col("feed_id").isNull()).count() == 0
-    a = run_ingest(spark, listed).observations(spark)
-    b = run_ingest(spark, tables.snapshot_files(spark, folder)).observations(spark)
+    a = run_ingest(spark, listed).observations()
+    b = run_ingest(spark, tables.snapshot_files(spark, folder)).observations()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
@@ -38,5 +38,5 @@ def test_folder_reads_gzip_under_both_names(spark, tmp_path):
     (feed / "20250101000010Z.json.gz").write_bytes(gzip.compress(body))
     listed = landing.read_landing_folder(spark, str(tmp_path / "rx"))
     run = run_ingest(spark, listed)
-    assert run.observations(spark).count() == 3
-    assert run.quarantine(spark).count() == 0
+    assert run.observations().count() == 3
+    assert run.quarantine().count() == 0

@@ -69,7 +69,7 @@ def test_random_listings_ingest_like_brute_force(spark, spec):
         return
     cols = observation_columns()
     got = sorted(tuple("" if v is None else str(v) for v in r)
-                 for r in run_ingest(spark, df, report=False).observations(spark).collect())
+                 for r in run_ingest(spark, df).observations().collect())
     want = sorted(tuple("" if r[c] is None else str(r[c]) for c in cols) for r in want_rows)
     assert got == want
 
