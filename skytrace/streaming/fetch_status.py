@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.operators import acquire
+from skytrace.session import stage_table
 
 STATUS_COLUMNS = ["url", "feed_id", "snapshot_ts", "n_lines", "n_errors", "first_logged_at",
                   "last_logged_at", "final_status", "ever_success"]
@@ -43,7 +44,8 @@ def stream_fetch_status(spark: SparkSession, log_stream: DataFrame, feeds: DataF
     state = {"exists": False}
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        updates = batch.withColumn("day", F.col("snapshot_ts").cast("date"))
+        # stored once: the batch is read several times, and each would repeat the stateful step
+        updates = stage_table(batch.withColumn("day", F.col("snapshot_ts").cast("date")), "status-updates")
         upsert_by_key(spark, table, updates, ["url"], f"{workdir}/staging/epoch={epoch_id}",
                       state["exists"] or _exists(spark, table))
         state["exists"] = True

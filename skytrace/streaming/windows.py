@@ -1,158 +1,76 @@
 """Live windowed counts over the landing stream, tolerating late files.
 
-A valid snapshot counts in its tumbling window when the earliest landed_at of
-its valid files is at most window_end plus the allowed lateness; the filter
-is applied per file row, so a late ``.json.gz`` copy of a counted snapshot is
-dropped while the on-time file counts.  Per-window state (the snapshot times
-seen with their sizes, and the addresses seen) is kept by
-``applyInPandasWithState`` in the query checkpoint and expires when the
-event-time watermark on landed_at passes window_end plus the lateness.  Each
-micro-batch emits the windows it changed (update mode) and they are upserted
-into a result table.
-
-Global windows (all feeds) are keyed by (window, hex bucket): the distinct
-address sets of the buckets are disjoint, so their counts add up, and one
-busy hour is spread over many tasks.
+A valid snapshot counts in its tumbling window when it landed by the window's
+end plus the allowed lateness; the test is made per file row, so a late
+``.json.gz`` copy of a counted snapshot is dropped while the on-time file
+counts.
+
+The stream turns each snapshot into facts: that it was seen, and which
+aircraft it holds.  Spark's streaming de-duplication keeps the facts of a window
+as state in the query's checkpoint and appends new ones to a table, exactly
+once.  The counts are plain aggregates over that table.
+
+Files may reach the stream in any order of landing, up to ``DISORDER`` apart;
+that long the state is kept.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from skytrace.sources import landing
-from skytrace.streaming.fetch_status import _exists, upsert_by_key
 
-STATE_SCHEMA = "snaps string, hexes string"
+DISORDER = "7 days"
 
 
-def snapshot_elements(listing: DataFrame, window_s: int, lateness_s: int) -> DataFrame:
-    """Valid, on-time file rows: feed, slot, window, element count and addresses."""
+def window_facts(listing: DataFrame, window_s: int, lateness_s: int) -> DataFrame:
+    """For each valid, on-time file: one row with its slot and size, and one for each distinct address in it."""
     valid = landing.valid_files(landing.classify(listing))
-    body = F.from_json(F.col("text"), "aircraft array<struct<hex:string>>")
-    rows = valid.select(
-        "feed_id", "snapshot_ts", "landed_at",
-        F.coalesce(F.size(body.getField("aircraft")), F.lit(0)).alias("n_elements"),
-        F.coalesce(F.filter(F.transform(body.getField("aircraft"), lambda e: e.getField("hex")),
-                            lambda h: h.isNotNull()), F.array().cast("array<string>"))
-        .alias("hexes"))
-    rows = rows.withColumn("n_elements", F.greatest(F.col("n_elements"), F.lit(0)))
+    hexes = F.from_json("text", "aircraft array<struct<hex:string>>")["aircraft"]["hex"]
     midnight = F.col("snapshot_ts").cast("date").cast("timestamp_ntz")
-    secs = F.timestamp_diff("SECOND", midnight, F.col("snapshot_ts"))
-    win = F.timestamp_add("SECOND", F.floor(secs / window_s) * window_s, midnight)
-    rows = rows.withColumn("window_start", win).withColumn(
-        "window_end", F.timestamp_add("SECOND", F.lit(window_s), F.col("window_start")))
-    deadline = F.timestamp_add("SECOND", F.lit(lateness_s), F.col("window_end"))
-    return (rows.filter(F.col("landed_at") <= deadline)
-            .withColumn("expire_ms", F.unix_millis(deadline.cast("timestamp")))
-            .withColumn("event_time", F.col("landed_at").cast("timestamp")))
-
-
-def _merge(state: GroupState, pdfs: Iterator[pd.DataFrame]) -> tuple[dict, set, int]:
-    if state.exists:
-        snaps_json, hexes_json = state.get
-        snaps, hexes = json.loads(snaps_json), set(json.loads(hexes_json))
-    else:
-        snaps, hexes = {}, set()
-    expire = 0
-    for pdf in pdfs:
-        for ts, n, hx, ex in zip(pdf["snap_key"], pdf["n_elements"], pdf["hexes"],
-                                 pdf["expire_ms"]):
-            snaps.setdefault(str(ts), int(n))
-            hexes.update(h for h in hx if h is not None)
-            expire = max(expire, int(ex))
-    return snaps, hexes, expire
-
-
-def _feed_window_state(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    snaps, hexes, expire = _merge(state, pdfs)
-    state.update((json.dumps(snaps), json.dumps(sorted(hexes))))
-    state.setTimeoutTimestamp(expire + 1)
-    feed_id, window_start, window_end = key
-    yield pd.DataFrame({"feed_id": [feed_id], "window_start": [window_start],
-                        "window_end": [window_end], "n_snapshots": [len(snaps)],
-                        "n_observations": [sum(snaps.values())], "n_aircraft": [len(hexes)]})
-
-
-def _bucket_window_state(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    snaps, hexes, expire = _merge(state, pdfs)
-    state.update(("{}", json.dumps(sorted(hexes))))
-    state.setTimeoutTimestamp(expire + 1)
-    window_start, window_end, bucket = key
-    yield pd.DataFrame({"window_start": [window_start], "window_end": [window_end],
-                        "bucket": [bucket], "n_aircraft": [len(hexes)]})
-
-
-def _run(spark: SparkSession, updates: DataFrame, key: list[str], workdir: str,
-         available_now: bool) -> str:
-    table = f"{workdir}/windows"
-    seen = {"exists": False}
-
-    def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.withColumn("day", F.col("window_start").cast("date"))
-        upsert_by_key(spark, table, rows, key, f"{workdir}/staging/epoch={epoch_id}",
-                      seen["exists"] or _exists(spark, table))
-        seen["exists"] = True
-
-    writer = (updates.writeStream.outputMode("update").foreachBatch(each_batch)
+    seconds = F.timestamp_diff("SECOND", midnight, F.col("snapshot_ts"))
+    rows = (valid.select("feed_id", "snapshot_ts", "landed_at", F.coalesce(hexes, F.array().cast("array<string>")).alias("hexes"),
+                         F.timestamp_add("SECOND", F.floor(seconds / window_s) * window_s, midnight).alias("window_start"))
+            .withColumn("window_end", F.timestamp_add("SECOND", F.lit(window_s), F.col("window_start")))
+            .filter(F.col("landed_at") <= F.timestamp_add("SECOND", F.lit(lateness_s), F.col("window_end"))))
+    seen = F.struct(F.col("snapshot_ts").alias("snapshot_ts"), F.size("hexes").alias("n_elements"), F.lit(None).cast("string").alias("hex"))
+    present = F.filter(F.array_distinct("hexes"), lambda h: h.isNotNull())
+    aircraft = F.transform(present, lambda h: F.struct(F.lit(None).cast("timestamp_ntz").alias("snapshot_ts"),
+                                                       F.lit(None).cast("int").alias("n_elements"), h.alias("hex")))
+    return rows.select("feed_id", "window_start", "window_end", F.col("landed_at").cast("timestamp").alias("landed"),
+                       F.inline(F.concat(F.array(seen), aircraft)))
+
+
+def stream_facts(spark: SparkSession, facts: DataFrame, workdir: str, available_now: bool = True) -> DataFrame:
+    """Append the stream's new facts to a table under ``workdir`` and return the table."""
+    key = ["feed_id", "window_start", "snapshot_ts", "hex"]
+    new = (facts.withWatermark("landed", DISORDER).dropDuplicatesWithinWatermark([c for c in key if c in facts.columns])
+           .drop("landed"))
+    writer = (new.writeStream.format("parquet").option("path", f"{workdir}/facts")
               .option("checkpointLocation", f"{workdir}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
-    return table
+    return spark.read.schema(new.schema).parquet(f"{workdir}/facts")
 
 
 def feed_health_windows(spark: SparkSession, listing: DataFrame, workdir: str,
                         window_s: int = 600, lateness_s: int = 1800,
                         available_now: bool = True) -> DataFrame:
     """Snapshots, observations and aircraft per feed in tumbling windows from midnight."""
-    rows = snapshot_elements(listing, window_s, lateness_s).withColumn(
-        "snap_key", F.col("snapshot_ts").cast("string"))
-    updates = (rows.withWatermark("event_time", "0 seconds")
-               .groupBy("feed_id", "window_start", "window_end")
-               .applyInPandasWithState(
-                   _feed_window_state,
-                   "feed_id long, window_start timestamp_ntz, window_end timestamp_ntz, "
-                   "n_snapshots long, n_observations long, n_aircraft long",
-                   STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout))
-    table = _run(spark, updates, ["feed_id", "window_start"], workdir, available_now)
-    return spark.read.parquet(table).select(
-        "feed_id", "window_start", "window_end", "n_snapshots", "n_observations", "n_aircraft")
+    facts = stream_facts(spark, window_facts(listing, window_s, lateness_s), workdir, available_now)
+    return (facts.groupBy("feed_id", "window_start", "window_end")
+            .agg(F.count("snapshot_ts").alias("n_snapshots"),
+                 F.coalesce(F.sum("n_elements"), F.lit(0)).alias("n_observations"),
+                 F.count("hex").alias("n_aircraft")))
 
 
 def unique_aircraft_windows(spark: SparkSession, listing: DataFrame, workdir: str,
-                            window_s: int = 3600, lateness_s: int = 3600, buckets: int = 64,
+                            window_s: int = 3600, lateness_s: int = 3600,
                             available_now: bool = True) -> DataFrame:
-    """Distinct addresses over all feeds per tumbling window (salted by hex bucket)."""
-    rows = snapshot_elements(listing, window_s, lateness_s)
-    # A null marker per file keeps windows whose counted snapshots are all empty.
-    marked = F.concat(F.array_distinct("hexes"), F.array(F.lit(None).cast("string")))
-    per_hex = rows.select("window_start", "window_end", "expire_ms", "event_time",
-                          F.explode(marked).alias("hex"))
-    keyed = per_hex.select(
-        "window_start", "window_end", "expire_ms", "event_time",
-        F.pmod(F.xxhash64("hex"), F.lit(buckets)).alias("bucket"),
-        F.lit("").alias("snap_key"), F.lit(0).cast("bigint").alias("n_elements"),
-        F.array("hex").alias("hexes"))
-    updates = (keyed.withWatermark("event_time", "0 seconds")
-               .groupBy("window_start", "window_end", "bucket")
-               .applyInPandasWithState(
-                   _bucket_window_state,
-                   "window_start timestamp_ntz, window_end timestamp_ntz, bucket long, "
-                   "n_aircraft long",
-                   STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout))
-    table = _run(spark, updates, ["window_start", "bucket"], workdir, available_now)
-    return (spark.read.parquet(table).groupBy("window_start", "window_end")
-            .agg(F.sum("n_aircraft").cast("bigint").alias("n_aircraft")))
+    """Distinct addresses over all feeds per tumbling window."""
+    # that a window was seen at all is one fact, whatever the feed and slot
+    facts = window_facts(listing, window_s, lateness_s).select("window_start", "window_end", "landed", "hex")
+    facts = stream_facts(spark, facts, workdir, available_now)
+    return facts.groupBy("window_start", "window_end").agg(F.count("hex").alias("n_aircraft"))

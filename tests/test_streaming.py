@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skytrace.plans import jobs
-from skytrace.plans.ingest_job import ingest_folder
+from skytrace.plans.store import ObservationStore
 from skytrace.sources import tables
 from skytrace.streaming import fetch_status, ingest_stream
 from skytrace.streaming.sources import directory_stream
@@ -42,17 +42,15 @@ def test_stream_ingest_with_restart(spark, folder, tmp_path):
     files = tables.snapshot_files(spark, folder).withColumn("_tie", F.col("path"))
     chunks = _land_in_chunks(files, "landed_at", str(tmp_path), 4)
     landing = str(tmp_path / "landing")
-    schema_path = ingest_folder(spark, folder).schema_path
-    workdir = str(tmp_path / "work")
+    schema_path, workdir = jobs.saved_schema(spark, folder), str(tmp_path / "work")
     like = tables.snapshot_files(spark, folder)
     _release(spark, chunks[:2], landing)
-    ingest_stream.stream_ingest(spark, directory_stream(spark, landing, like, 1), workdir,
-                                schema_path)
+    ingest_stream.stream_ingest(ObservationStore(spark, workdir, schema_path), directory_stream(spark, landing, like, 1))
     _release(spark, chunks[2:], landing)
-    table = ingest_stream.stream_ingest(spark, directory_stream(spark, landing, like, 1),
-                                        workdir, schema_path)
-    assert len(table.committed()) == 4
-    assert _same_rows(table.table(), jobs.ingest_observations(spark, folder))
+    store = ObservationStore(spark, workdir, schema_path)
+    ingest_stream.stream_ingest(store, directory_stream(spark, landing, like, 1))
+    assert store.last_batch() == 3
+    assert _same_rows(store.observations(), jobs.ingest_observations(spark, folder))
 
 
 def test_stream_fetch_status_with_restart(spark, folder, tmp_path):
@@ -96,11 +94,14 @@ def _expected_windows(folder: str, window_s: int, lateness_s: int, per_feed: boo
     return groups
 
 
-def test_stream_feed_health_windows(spark, folder, tmp_path):
+@pytest.mark.parametrize("backwards", [False, True])
+def test_stream_feed_health_windows(spark, folder, tmp_path, backwards):
     from skytrace.streaming import windows
     files = tables.snapshot_files(spark, folder).withColumn("_tie", F.col("path"))
     chunks = _land_in_chunks(files, "landed_at", str(tmp_path), 3)
     landing = str(tmp_path / "landing")
+    if backwards:                       # files reach the stream against their order of landing
+        chunks.reverse()
     like = tables.snapshot_files(spark, folder)
     workdir = str(tmp_path / "work")
     _release(spark, chunks[:1], landing)
@@ -120,7 +121,7 @@ def test_stream_unique_aircraft_hourly(spark, folder, tmp_path):
     chunks = _land_in_chunks(files, "landed_at", str(tmp_path), 3)
     landing = str(tmp_path / "landing")
     like = tables.snapshot_files(spark, folder)
-    _release(spark, chunks, landing)
+    _release(spark, chunks[::-1], landing)
     got = windows.unique_aircraft_windows(spark, directory_stream(spark, landing, like, 1),
                                           str(tmp_path / "work"))
     want = _expected_windows(folder, 3600, 3600, per_feed=False)
