@@ -1,4 +1,4 @@
-"""Behaviour models over observations: category imputation, holding patterns, routes.
+"""Behaviour models over observations: category imputation and holding patterns.
 
 Category imputation learns, per emitter category, the mean and spread of a
 few per-aircraft features (typical and peak altitude, typical and peak ground
@@ -7,32 +7,29 @@ aircraft that never reports a category to the nearest standardized centroid.
 The model has one entry per category, a small fixed code set, and scores
 each aircraft through literal column expressions, without a join.
 
-Holding patterns: per aircraft and 10-minute window, the accumulated turn of
-its track (wrapped differences between consecutive headings), its altitude
-band and the size of the area it covered.  Two or more full turns at a steady
-altitude within a small area flag a hold.
+Holding patterns: over each aircraft's last ten minutes, the sum of its signed
+turns, its altitude band and the size of the area it covered.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.functions import fields, geo, slots
+from skytrace.session import stage_table
 
 FEATURES = ["med_alt", "max_alt", "med_gs", "max_gs", "ground_share"]
 
 
 def aircraft_features(obs: DataFrame) -> DataFrame:
-    """Per aircraft: movement features and its greatest reported category (null if none)."""
+    """Per aircraft: movement features (null if never reported) and its greatest category (null if none)."""
     ground = (F.col("alt_baro") == fields.GROUND).cast("double")
     return (obs.filter(F.col("hex").isNotNull()).groupBy("hex").agg(
-        F.percentile_approx(F.coalesce("altitude", F.lit(0.0)), 0.5, 1000).alias("med_alt"),
-        F.coalesce(F.max("altitude"), F.lit(0.0)).alias("max_alt"),
-        F.coalesce(F.percentile_approx("gs", 0.5, 1000), F.lit(0.0)).alias("med_gs"),
-        F.coalesce(F.max("gs"), F.lit(0.0)).alias("max_gs"),
+        F.percentile_approx("altitude", 0.5, 1000).alias("med_alt"), F.max("altitude").alias("max_alt"),
+        F.percentile_approx("gs", 0.5, 1000).alias("med_gs"), F.max("gs").alias("max_gs"),
         F.avg(F.coalesce(ground, F.lit(0.0))).alias("ground_share"),
         F.max("category").alias("category")))
 
@@ -41,7 +38,7 @@ def aircraft_features(obs: DataFrame) -> DataFrame:
 class CategoryModel:
     """Per-category feature means and global feature spreads (one entry per category)."""
 
-    means: dict[str, dict[str, float]]
+    means: dict[str, dict[str, float | None]]
     spreads: dict[str, float]
 
 
@@ -55,7 +52,7 @@ def category_centroids(features: DataFrame) -> CategoryModel:
     spread_row = known.agg(*[F.stddev_pop(c).alias(c) for c in FEATURES]).first()
     rows = known.groupBy("category").agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()
     spreads = {c: float(spread_row[c] or 0.0) for c in FEATURES}
-    means = {r["category"]: {c: float(r[c]) for c in FEATURES} for r in rows}
+    means = {r["category"]: {c: r[c] for c in FEATURES} for r in rows}
     return CategoryModel(means, spreads)
 
 
@@ -65,8 +62,9 @@ def assign_categories(features: DataFrame, model: CategoryModel) -> DataFrame:
         return features.select("hex", F.lit(None).cast("string").alias("predicted_category"),
                                F.lit(None).cast("double").alias("distance"))
 
-    def distance(centre: dict[str, float]):
-        terms = [F.pow((F.col(c) - F.lit(centre[c])) / F.lit(max(model.spreads[c], 1e-9)), 2)
+    def distance(centre: dict[str, float | None]):
+        # a feature that the aircraft or the category lacks counts as one spread apart
+        terms = [F.coalesce(F.pow((F.col(c) - F.lit(centre[c])) / F.lit(max(model.spreads[c], 1e-9)), 2), F.lit(1.0))
                  for c in FEATURES]
         return F.sqrt(sum(terms[1:], terms[0]))
 
@@ -79,98 +77,49 @@ def assign_categories(features: DataFrame, model: CategoryModel) -> DataFrame:
 
 def category_imputation(obs: DataFrame) -> DataFrame:
     """Predicted category for each aircraft that never reports one."""
-    feats = aircraft_features(obs)
+    feats = stage_table(aircraft_features(obs), "aircraft-features")
     model = category_centroids(feats)
     unknown = feats.filter(F.col("category").isNull())
     return assign_categories(unknown, model)
 
 
 def holding_patterns(obs: DataFrame, window_s: int = 600, min_turn_deg: float = 720.0,
-                     max_alt_range_ft: float = 500.0, max_extent_nm: float = 15.0) -> DataFrame:
-    """Aircraft-windows with two or more full turns at steady altitude in a small area."""
+                     max_alt_range_ft: float = 500.0, max_extent_nm: float = 15.0,
+                     max_gap_s: int = 60) -> DataFrame:
+    """Holds: at least two full turns the same way within ``window_s``, at steady altitude in a small area.
+
+    Turns are signed, so a heading that wobbles adds up to nothing.  The
+    window slides from point to point, so a hold is found wherever it begins;
+    a gap of over ``max_gap_s`` ends it.  One row per hold: overlapping
+    windows of one aircraft that qualify are one hold.
+    """
     pts = (obs.filter(F.col("hex").isNotNull() & F.col("track").isNotNull()
                       & F.col("lat").isNotNull() & F.col("lon").isNotNull())
            .groupBy("hex", "snapshot_ts")
            .agg(F.min_by(F.struct("track", "lat", "lon", "altitude"), F.col("feed_id")).alias("p"))
-           .select("hex", "snapshot_ts", "p.*"))
-    w = Window.partitionBy("hex").orderBy("snapshot_ts")
-    delta = F.col("track") - F.lag("track").over(w)
-    wrapped = F.abs(F.pmod(delta + 540.0, F.lit(360.0)) - 180.0)
-    midnight = F.col("snapshot_ts").cast("date").cast("timestamp_ntz")
-    secs = F.timestamp_diff("SECOND", midnight, F.col("snapshot_ts"))
-    start = F.timestamp_add("SECOND", F.floor(secs / window_s) * window_s, midnight)
-    turns = pts.withColumn("turn", F.coalesce(wrapped, F.lit(0.0))).withColumn(
-        "window_start", start)
-    per = turns.groupBy("hex", "window_start").agg(
-        F.sum("turn").alias("total_turn_deg"),
-        (F.max("altitude") - F.min("altitude")).alias("alt_range_ft"),
-        F.min("altitude").alias("min_alt"), F.max("altitude").alias("max_alt"),
-        F.min("lat").alias("lat0"), F.max("lat").alias("lat1"),
-        F.min("lon").alias("lon0"), F.max("lon").alias("lon1"),
-        F.count(F.lit(1)).alias("n_points"))
-    extent = geo.great_circle_nm(F.col("lat0"), F.col("lon0"), F.col("lat1"), F.col("lon1"))
-    return (per.withColumn("extent_nm", extent)
-            .filter((F.col("total_turn_deg") >= min_turn_deg)
-                    & (F.col("alt_range_ft") <= max_alt_range_ft)
-                    & (F.col("extent_nm") <= max_extent_nm))
-            .select("hex", "window_start", "n_points", "total_turn_deg",
-                    (F.col("total_turn_deg") / 360.0).alias("n_turns"),
-                    "min_alt", "max_alt", "extent_nm"))
-
-
-# ------------------------------------------------------------ route shapes
-
-def track_shapes(tracks: DataFrame, n_samples: int = 8) -> DataFrame:
-    """Each track resampled to ``n_samples`` positions evenly spaced along its points.
-
-    Positions become unit vectors on the sphere, so shapes compare without
-    longitude wrap-around; the shape is the concatenation of the samples.
-    """
-    n = F.col("n_points")
-    idx = F.sequence(F.lit(0), F.lit(n_samples - 1))
-    picked = F.transform(idx, lambda i: F.element_at(
-        F.col("points"), (F.floor(i * (n - 1) / F.lit(max(n_samples - 1, 1))) + 1).cast("int")))
-
-    def coord(p):
-        lat, lon = F.radians(p.getField("lat")), F.radians(p.getField("lon"))
-        return F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-
-    shape = F.flatten(F.transform(picked, coord))
-    return tracks.filter(n >= 2).select("hex", "segment_start", "n_points",
-                                        shape.alias("shape"))
-
-
-def route_clusters(tracks: DataFrame, k: int = 8, n_samples: int = 8, max_iter: int = 30,
-                   seed: int = 7) -> DataFrame:
-    """Assign tracks to ``k`` common routes by iterated nearest-shape assignment (k-means).
-
-    Spark MLlib's k-means assigns each shape to the nearest route centre and
-    re-estimates the centres until they settle; each round is a distributed
-    pass with the ``k`` centres broadcast.  Returns hex, segment_start,
-    route_id, the distance to the route centre in nautical miles (chord
-    scale), and the route's size.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-
-    # Every k-means round rereads the shapes: checkpoint them once (lineage cut).
-    shapes = track_shapes(tracks, n_samples).withColumn(
-        "features", array_to_vector("shape")).checkpoint()
-    n_tracks = shapes.count()
-    if n_tracks == 0:
-        return shapes.select("hex", "segment_start", F.lit(None).cast("int").alias("route_id"),
-                             F.lit(None).cast("double").alias("distance_nm"),
-                             F.lit(None).cast("bigint").alias("route_size"))
-    model = KMeans(k=min(k, n_tracks), maxIter=max_iter, seed=seed,
-                   featuresCol="features", predictionCol="route_id").fit(shapes)
-    centres = model.clusterCenters()
-    centre_table = shapes.sparkSession.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(centres)], "route_id int, centre array<double>")
-    assigned = model.transform(shapes).join(F.broadcast(centre_table), "route_id")
-    per_point = F.sqrt(F.aggregate(
-        F.zip_with(vector_to_array("features"), F.col("centre"), lambda a, b: (a - b) * (a - b)),
-        F.lit(0.0), lambda acc, x: acc + x) / F.lit(float(n_samples)))
-    sizes = assigned.groupBy("route_id").agg(F.count(F.lit(1)).alias("route_size"))
-    return (assigned.withColumn("distance_nm", per_point * geo.EARTH_RADIUS_NM)
-            .join(sizes, "route_id")
-            .select("hex", "segment_start", "route_id", "distance_nm", "route_size"))
+           .select("hex", "snapshot_ts", F.floor(slots.epoch_seconds(F.col("snapshot_ts"))).alias("at"), "p.*"))
+    by_time = Window.partitionBy("hex").orderBy("at")
+    apart = F.col("at") - F.lag("at").over(by_time)
+    turn = F.pmod(F.col("track") - F.lag("track").over(by_time) + 540.0, F.lit(360.0)) - 180.0
+    pts = pts.withColumn("new", F.coalesce(apart > max_gap_s, F.lit(True))).withColumn("turn", F.when(~F.col("new"), turn).otherwise(0.0))
+    pts = pts.withColumn("run", F.count_if("new").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    recent = Window.partitionBy("hex", "run").orderBy("at").rangeBetween(-window_s, Window.currentRow)
+
+    def over(value) -> Column:
+        return value.over(recent)
+
+    seen = pts.select(
+        "hex", "run", "at", "snapshot_ts", over(F.min("snapshot_ts")).alias("since"), F.abs(over(F.sum("turn"))).alias("turned"),
+        over(F.min("altitude")).alias("low"), over(F.max("altitude")).alias("high"),
+        geo.great_circle_nm(over(F.min("lat")), over(F.min("lon")), over(F.max("lat")), over(F.max("lon"))).alias("extent"))
+    holding = seen.filter((F.col("turned") >= min_turn_deg) & (F.col("extent") <= max_extent_nm)
+                          & (F.col("high") - F.col("low") <= max_alt_range_ft))
+    after = F.lag("snapshot_ts").over(Window.partitionBy("hex").orderBy("at"))
+    joined = holding.withColumn("begins", F.coalesce(F.col("since") > after, F.lit(True)))
+    numbered = joined.withColumn("hold", F.count_if("begins").over(
+        Window.partitionBy("hex").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (numbered.groupBy("hex", "hold")
+            .agg(F.min("since").alias("hold_start"), F.max("snapshot_ts").alias("hold_end"),
+                 (F.max("turned") / 360.0).alias("n_turns"), F.min("low").alias("min_alt"), F.max("high").alias("max_alt"),
+                 F.max("extent").alias("extent_nm"))
+            .drop("hold"))

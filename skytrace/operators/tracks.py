@@ -7,7 +7,7 @@ data volume, however many feeds report the aircraft.
 
 Pair questions never compare all rows of a snapshot: proximity candidates
 come from an equi-join on a spatial grid whose cells are as large as the
-search radius, and feed overlap joins on (aircraft, minute).
+search radius, and feed overlap pairs feeds once per aircraft and day.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.functions import fields, geo, slots
+from skytrace.operators.components import component_roots
 
 
 def _tracked(obs: DataFrame) -> DataFrame:
@@ -197,16 +198,32 @@ def aircraft_minutes(obs: DataFrame) -> DataFrame:
 def cross_feed_overlap(obs: DataFrame) -> DataFrame:
     """Aircraft-minutes and aircraft that each pair of feeds shares.
 
-    The join is on (hex, minute): it pairs only feeds that heard the same
-    aircraft in the same minute, bounded by the feeds in range of it.
+    Each feed's minutes with an aircraft are one list per day, so feeds are
+    paired once for each aircraft and day, not for each minute.
     """
-    seen = aircraft_minutes(obs)
-    a = seen.select(F.col("feed_id").alias("feed_a"), "hex", "minute")
-    b = seen.select(F.col("feed_id").alias("feed_b"), "hex", "minute")
-    shared = a.join(b, ["hex", "minute"]).filter(F.col("feed_a") < F.col("feed_b"))
+    lists = (aircraft_minutes(obs).groupBy("hex", F.col("minute").cast("date").alias("day"), "feed_id")
+             .agg(F.collect_list("minute").alias("minutes")))
+    a = lists.select("hex", "day", F.col("feed_id").alias("feed_a"), F.col("minutes").alias("minutes_a"))
+    b = lists.select("hex", "day", F.col("feed_id").alias("feed_b"), F.col("minutes").alias("minutes_b"))
+    shared = (a.join(b, ["hex", "day"]).filter("feed_a < feed_b")
+              .select("feed_a", "feed_b", "hex", F.size(F.array_intersect("minutes_a", "minutes_b")).alias("n")).filter("n > 0"))
     return shared.groupBy("feed_a", "feed_b").agg(
-        F.count(F.lit(1)).alias("n_shared_minutes"),
-        F.count_distinct("hex").alias("n_shared_aircraft"))
+        F.sum("n").alias("n_shared_minutes"), F.count_distinct("hex").alias("n_shared_aircraft"))
+
+
+def feed_networks(feeds: DataFrame, obs: DataFrame) -> DataFrame:
+    """Feeds linked by shared aircraft-minutes, directly or through others: ``component_id`` and ``component_size``.
+
+    Each feed is linked to the least feed that heard the same aircraft in the
+    same minute, which connects what all pairs would.
+    """
+    seen = aircraft_minutes(obs)
+    least = seen.groupBy("hex", "minute").agg(F.min("feed_id").alias("b"))
+    roots = component_roots(seen.join(least, ["hex", "minute"]).select(F.col("feed_id").alias("a"), "b").distinct())
+    labelled = (feeds.join(roots, feeds.feed_id == roots.id, "left")
+                .select("feed_id", F.coalesce("root", "feed_id").alias("component_id")))
+    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(sizes, "component_id").select("feed_id", "component_id", "component_size")
 
 
 def cross_feed_dedup(obs: DataFrame) -> DataFrame:
@@ -230,27 +247,3 @@ def cross_feed_dedup(obs: DataFrame) -> DataFrame:
                  F.min_by(pick, rank_key).alias("b"))
             .select("hex", "snapshot_ts", "n_rows", "n_feeds", "b.feed_id", "b.seen", "b.rssi",
                     "b.altitude", "b.lat", "b.lon"))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each node with the least node id of its component (iterated min-label propagation).
-
-    ``nodes`` has ``id``; ``edges`` has ``a`` and ``b``.  Each round is a
-    join and an aggregate; labels are checkpointed every round so lineage
-    stays short, and the loop stops when no label changes.
-    """
-    und = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select("id", F.col("id").alias("label"))
-    for _ in range(max_rounds):
-        offered = (und.join(labels, und.a == labels.id)
-                   .select(F.col("b").alias("id"), F.col("label")))
-        updated = (labels.union(offered).groupBy("id").agg(F.min("label").alias("label"))
-                   .checkpoint())
-        changed = (updated.alias("n").join(labels.alias("o"), "id")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "id", F.col("label").alias("component_id"), "component_size")

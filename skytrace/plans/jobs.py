@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.operators import acquire, fleet, ingest, quality, storage, tracks, traffic
+from skytrace.operators import acquire, behaviour, fleet, ingest, quality, routes, storage, tracks, traffic
 from skytrace.plans import incremental
 from skytrace.plans.ingest_job import ingest_folder
 from skytrace.plans.store import ObservationStore, ensure_schema
@@ -417,11 +417,7 @@ def cross_feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_connectivity_components(spark: SparkSession, folder: str) -> DataFrame:
     """Feeds grouped into networks linked by shared aircraft-minutes."""
-    nodes = tables.feeds(spark, folder).select(F.col("feed_id").alias("id"))
-    edges = cross_feed_overlap(spark, folder).select(F.col("feed_a").alias("a"),
-                                                     F.col("feed_b").alias("b"))
-    comps = tracks.connected_components(nodes, edges)
-    return comps.select(F.col("id").alias("feed_id"), "component_id", "component_size")
+    return tracks.feed_networks(tables.feeds(spark, folder).select("feed_id"), observations(spark, folder))
 
 
 # ----------------------------------------------------------- incremental
@@ -530,17 +526,21 @@ def fetch_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted emitter category of aircraft that never report one."""
-    from skytrace.operators import behaviour
     return behaviour.category_imputation(observations(spark, folder))
 
 
 def holding_pattern_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Aircraft-windows with repeated closed turns at steady altitude in a small area."""
-    from skytrace.operators import behaviour
     return behaviour.holding_patterns(observations(spark, folder))
 
 
 def route_clustering(spark: SparkSession, folder: str) -> DataFrame:
-    """Flight tracks grouped into common routes by iterated nearest-shape assignment."""
-    from skytrace.operators import behaviour
-    return behaviour.route_clusters(flight_tracks(spark, folder))
+    """Flight tracks grouped into common routes, with each track's distance and the route's size."""
+    grouped = routes.group_routes(flight_tracks(spark, folder))
+    sizes = grouped.groupBy("route_id").agg(F.count(F.lit(1)).alias("route_size"))
+    return grouped.join(sizes, "route_id").select("hex", "segment_start", "route_id", "distance", "route_size")
+
+
+def route_of_each_track(spark: SparkSession, folder: str) -> DataFrame:
+    """The common route that each flight track belongs to."""
+    return routes.group_routes(flight_tracks(spark, folder)).select("hex", "segment_start", "route_id")

@@ -7,7 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from skytrace.operators import behaviour
+from skytrace.operators import behaviour, routes
 from skytrace.plans import jobs
 
 
@@ -44,31 +44,60 @@ def test_holding_pattern_found_on_circling_track(spark):
     assert [r.hex for r in found] == ["abc123"] and found[0].n_turns >= 2
 
 
-def test_route_clusters_recover_made_up_routes(spark):
-    # Made-up tracks: five noisy copies of each of three straight routes.
-    routes = {"north": ((50.0, 8.0), (54.0, 9.0)), "east": ((48.0, 2.0), (48.5, 12.0)),
-              "south": ((45.0, 10.0), (40.0, 14.0))}
-    rows = []
-    t0 = dt.datetime(2025, 1, 1)
-    for r, ((la0, lo0), (la1, lo1)) in routes.items():
-        for copy in range(5):
-            pts = []
-            for i in range(20):
-                f = i / 19
-                jitter = 0.01 * ((copy * 7 + i * 3) % 5 - 2)
-                pts.append((t0 + dt.timedelta(seconds=30 * i), la0 + f * (la1 - la0) + jitter,
-                            lo0 + f * (lo1 - lo0) - jitter, 30000.0))
-            rows.append((f"{r}{copy}", t0 + dt.timedelta(hours=copy), len(pts), pts))
-    tracks = spark.createDataFrame(
-        rows, "hex string, segment_start timestamp_ntz, n_points bigint, "
-              "points array<struct<ts:timestamp_ntz,lat:double,lon:double,altitude:double>>")
-    got = behaviour.route_clusters(tracks, k=3).collect()
-    by_route: dict[str, set] = {}
-    for row in got:
-        by_route.setdefault(row.hex[:-1], set()).add(row.route_id)
-    assert all(len(ids) == 1 for ids in by_route.values())
-    assert len({next(iter(ids)) for ids in by_route.values()}) == 3
-    assert all(row.route_size == 5 and row.distance_nm < 5 for row in got)
+def _made_up_tracks(n_routes, copies):
+    """Made-up tracks: noisy copies of straight routes, some with a single point."""
+    t0, rows = dt.datetime(2025, 1, 1), []
+    for r in range(n_routes):
+        la0, lo0, la1, lo1 = 40 + 3 * (r % 5), -5 + 9 * (r // 5), 43 + 3 * (r % 4), 9 + 4 * (r % 3)
+        for copy in range(copies):
+            n = 1 if (r, copy) == (0, 0) else 12 + copy
+            pts = [(t0 + dt.timedelta(seconds=30 * i * i), la0 + i / 20 * (la1 - la0) + 0.001 * copy, lo0 + i / 20 * (lo1 - lo0), 30000.0)
+                   for i in range(n)]
+            rows.append((f"{copy}-{r:02}", t0 + dt.timedelta(hours=copy), pts))
+    return rows
+
+
+def _brute_routes(rows):
+    """The same grouping by plain loops."""
+    def shape(points):
+        out = []
+        for j in range(33):
+            span = (points[-1][0] - points[0][0]).total_seconds()
+            at, i = span * j / 32, 0
+            times = [(p[0] - points[0][0]).total_seconds() for p in points]
+            vectors = [(math.cos(math.radians(p[1])) * math.cos(math.radians(p[2])), math.cos(math.radians(p[1])) * math.sin(math.radians(p[2])),
+                        math.sin(math.radians(p[1]))) for p in points]
+            while i < len(points) - 2 and times[i + 1] < at:
+                i += 1
+            nxt = min(i + 1, len(points) - 1)
+            share = (at - times[i]) / (times[nxt] - times[i]) if nxt > i else 0
+            out += [a + share * (b - a) for a, b in zip(vectors[i], vectors[nxt])]
+        return out
+
+    rows = sorted(rows, key=lambda r: (r[0].encode(), r[1]))
+    shapes, n, k = [shape(r[2]) for r in rows], len(rows), 1
+    while 2 * k * k < n:
+        k += 1
+    centres, before = [shapes[math.ceil(i * n / k) - 1] for i in range(1, k + 1)], math.inf
+    while True:
+        near = [min((sum((a - b) ** 2 for a, b in zip(s, c)), i) for i, c in enumerate(centres)) for s in shapes]
+        total = sum(d for d, _ in near)
+        if total >= 0.99 * before:
+            return {(r[0], r[1]): i + 1 for r, (_, i) in zip(rows, near)}
+        before = total
+        for i in range(k):
+            own = [s for s, (_, j) in zip(shapes, near) if j == i]
+            if own:
+                centres[i] = [sum(c) / len(own) for c in zip(*own)]
+
+
+def test_routes_equal_plain_loops(spark):
+    rows = _made_up_tracks(12, 6)
+    tracks = spark.createDataFrame(rows, "hex string, segment_start timestamp_ntz, "
+                                         "points array<struct<ts:timestamp_ntz,lat:double,lon:double,altitude:double>>")
+    got = {(r.hex, r.segment_start): r.route_id for r in routes.group_routes(tracks.repartition(5)).collect()}
+    assert got == _brute_routes(rows)
+    assert routes.group_routes(tracks.limit(0)).count() == 0
 
 
 def _track(spark, hex_id, n, step_s, heading, lat, lon, alt):
@@ -90,5 +119,18 @@ def test_holding_detection_rejects_straight_climbing_and_wide_tracks(spark):
     wide = _track(spark, "aaa003", 75, 8, lambda i: (i * 12.0) % 360.0,
                   lambda i: 50.0 + 0.5 * math.sin(math.radians(i * 12.0)),
                   lambda i: 8.0 + 0.8 * math.cos(math.radians(i * 12.0)), lambda i: 8000.0)
-    found = behaviour.holding_patterns(straight.unionByName(climbing).unionByName(wide)).collect()
+    wobbling = _track(spark, "aaa004", 75, 8, lambda i: 90.0 + 20 * (-1) ** i, lambda i: 50.0,
+                      lambda i: 8.0 + 0.001 * i, lambda i: 8000.0)
+    found = behaviour.holding_patterns(straight.unionByName(climbing).unionByName(wide).unionByName(wobbling)).collect()
     assert found == []
+
+
+def test_hold_is_found_wherever_it_begins(spark):
+    """Made-up holds of two and a half turns, starting at any minute; a break of ten minutes makes two of one."""
+    for late in (0, 250, 450):
+        circling = _track(spark, "abc123", 75, 8, lambda i: (i * 12.0) % 360.0, lambda i: 50.0 + 0.04 * math.sin(math.radians(i * 12.0)),
+                          lambda i: 8.0 + 0.06 * math.cos(math.radians(i * 12.0)), lambda i: 8000.0)
+        moved = circling.withColumn("snapshot_ts", F.timestamp_add("SECOND", F.lit(late), F.col("snapshot_ts")))
+        again = moved.withColumn("snapshot_ts", F.timestamp_add("SECOND", F.lit(1200), F.col("snapshot_ts")))
+        assert behaviour.holding_patterns(moved).count() == 1
+        assert behaviour.holding_patterns(moved.unionByName(again)).count() == 2
