@@ -111,6 +111,42 @@ def snapshot_gaps(grid: DataFrame, snapshots: DataFrame) -> DataFrame:
             .select("feed_id", "gap_start", "gap_end", "n_slots"))
 
 
+def feed_uptime_daily(grid: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per feed and day: slots expected and present, their share, and the longest run of missing slots.
+
+    ``grid`` is :func:`manifest_slots` output.  A run that crosses midnight
+    counts on each day with that day's slots; of equally long runs the first
+    is reported.
+    """
+    day = F.col("snapshot_ts").cast("date").alias("day")
+    have = snapshots.select("feed_id", "snapshot_ts")
+    missing = grid.join(have, ["feed_id", "snapshot_ts"], "left_anti").select("feed_id", day, "snapshot_ts", "slot_idx")
+    run = F.col("slot_idx") - F.row_number().over(Window.partitionBy("feed_id", "day").orderBy("slot_idx"))
+    outages = (missing.withColumn("run", run).groupBy("feed_id", "day", "run")
+               .agg(F.count(F.lit(1)).alias("n"), F.min("snapshot_ts").alias("start"))
+               .groupBy("feed_id", "day")
+               .agg(F.sum("n").alias("n_missing"), F.max("n").alias("longest_outage_slots"),
+                    F.min_by("start", F.struct(-F.col("n"), "start")).alias("longest_outage_start")))
+    expected = grid.groupBy("feed_id", day).agg(F.count(F.lit(1)).alias("n_expected"))
+    present = F.col("n_expected") - F.coalesce("n_missing", F.lit(0))
+    return expected.join(outages, ["feed_id", "day"], "left").select(
+        "feed_id", "day", "n_expected", present.alias("n_present"), (present / F.col("n_expected")).alias("uptime"),
+        F.coalesce("longest_outage_slots", F.lit(0)).alias("longest_outage_slots"), "longest_outage_start")
+
+
+def fetched_but_unusable(manifest: DataFrame, attempts: DataFrame, files: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Slots the downloader reported as fetched that have no valid snapshot, with what their files show."""
+    success = attempts.filter("status = 'success'").groupBy("url").agg(F.max("logged_at").alias("last_success_at"))
+    slot = F.regexp_replace("file_name", r"\.gz\z", "")
+    landed = (files.select("path", "feed_id", slot.alias("file_name"), "length").dropDuplicates(["path"])
+              .groupBy("feed_id", "file_name").agg(F.count(F.lit(1)).alias("n"), F.max("length").alias("largest")))
+    finding = F.when(F.col("n").isNull(), "missing").when(F.col("largest") == 0, "empty").otherwise("damaged")
+    return (manifest.join(success, "url").join(snapshots, ["feed_id", "snapshot_ts"], "left_anti")
+            .join(landed, ["feed_id", "file_name"], "left")
+            .select("feed_id", "snapshot_ts", "url", "last_success_at", F.coalesce("n", F.lit(0)).alias("n_files"),
+                    finding.alias("finding")))
+
+
 def hourly_coverage(manifest: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Share of expected slots with a valid snapshot, per feed and hour."""
     presence = slot_presence(manifest, snapshots)

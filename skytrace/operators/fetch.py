@@ -26,25 +26,28 @@ from skytrace.operators import acquire
 
 RESULT_SCHEMA = ("url string, feed_id bigint, code string, file_name string, status string, "
                  "error string, fetched_at timestamp_ntz, content binary")
+HELD_BODIES = 16             # bodies a task holds before it passes them on
 STATUS_COLUMNS = ["url", "feed_id", "file_name", "status", "error"]
 
 
 def _fetch_partition(timeout_s: float):
+    columns = ["url", "feed_id", "code", "file_name", "status", "error", "fetched_at", "content"]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for url, feed_id, code, name in zip(pdf["url"], pdf["feed_id"], pdf["code"],
-                                                pdf["file_name"]):
+            for url, feed_id, code, name in zip(pdf["url"], pdf["feed_id"], pdf["code"], pdf["file_name"]):
                 try:
                     with urllib.request.urlopen(url, timeout=timeout_s) as response:
                         body = response.read()
                     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                     out.append((url, feed_id, code, name, "fetched", None, stamp, body))
                 except Exception as err:
-                    out.append((url, feed_id, code, name, "error",
-                                f"{type(err).__name__}: {err}", None, None))
-            yield pd.DataFrame(out, columns=["url", "feed_id", "code", "file_name", "status",
-                                             "error", "fetched_at", "content"])
+                    out.append((url, feed_id, code, name, "error", f"{type(err).__name__}: {err}", None, None))
+                if len(out) == HELD_BODIES:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+            yield pd.DataFrame(out, columns=columns)
     return run
 
 
@@ -90,3 +93,17 @@ def fetch_into_table(spark: SparkSession, requests: DataFrame, feeds: DataFrame,
                        F.lit(None).cast("string").alias("error")))
     status.write.mode("overwrite").parquet(f"{workdir}/fetch_status")
     return spark.read.parquet(f"{workdir}/fetch_status")
+
+
+def fetch_report(feeds: DataFrame, status: DataFrame, snapshots: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per feed: slots requested, fetched and failed, valid snapshots, their rows, and rows read back from the table."""
+    fetched = F.col("status") != "error"
+    parts = [
+        status.groupBy("feed_id").agg(F.count(F.lit(1)).alias("n_requested"), F.count_if(fetched).alias("n_fetched"),
+                                      F.count_if(~fetched).alias("n_failed")),
+        snapshots.groupBy("feed_id").agg(F.count(F.lit(1)).alias("n_snapshots"), F.sum("n_aircraft").alias("n_observations")),
+        stored.groupBy("feed_id").agg(F.count(F.lit(1)).alias("n_stored"))]
+    report = feeds.select("feed_id")
+    for part in parts:
+        report = report.join(part, "feed_id", "left")
+    return report.na.fill(0)

@@ -86,6 +86,26 @@ def flight_tracks(obs: DataFrame, gap_s: int = 900) -> DataFrame:
                     "points"))
 
 
+def takeoffs_landings(obs: DataFrame, gap_s: int = 900) -> DataFrame:
+    """Changes between ground and air within a segment, with the aircraft's position on the ground.
+
+    At each time an aircraft is on the ground if any feed says so, else in the
+    air if any gives an altitude; times that tell neither are passed over.
+    """
+    ground = F.max(F.coalesce(F.col("alt_baro") == fields.GROUND, F.lit(False)))
+    state = F.when(ground, "ground").when(F.count("altitude") > 0, "air")
+    states = (_tracked(obs).groupBy("hex", "snapshot_ts").agg(state.alias("state")).filter("state is not null")
+              .join(segment_times(obs, gap_s), ["hex", "snapshot_ts"]))
+    in_order = Window.partitionBy("hex", "segment_start").orderBy("snapshot_ts")
+    changes = (states.withColumn("from_ts", F.lag("snapshot_ts").over(in_order)).withColumn("before", F.lag("state").over(in_order))
+               .filter("before != state"))
+    takeoff = F.col("before") == "ground"
+    moves = changes.select("hex", F.when(takeoff, "takeoff").otherwise("landing").alias("movement"), "from_ts",
+                           F.col("snapshot_ts").alias("to_ts"), F.when(takeoff, F.col("from_ts")).otherwise(F.col("snapshot_ts")).alias("snapshot_ts"))
+    return (moves.join(track_points(obs), ["hex", "snapshot_ts"], "left")
+            .select("hex", "movement", "from_ts", "to_ts", "lat", "lon"))
+
+
 def position_jumps(obs: DataFrame, max_speed_kt: float = 1000.0) -> DataFrame:
     """Consecutive positions of one aircraft in one feed that imply more than ``max_speed_kt``."""
     located = _tracked(obs).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())

@@ -12,11 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.operators import acquire, behaviour, fleet, ingest, quality, routes, storage, tracks, traffic
+from skytrace.operators import acquire, behaviour, fetch, fleet, identity, ingest, quality, routes, storage, tracks, traffic
 from skytrace.plans import incremental
 from skytrace.plans.ingest_job import ingest_folder
 from skytrace.plans.store import ObservationStore, ensure_schema
-from skytrace.session import new_workdir
+from skytrace.session import new_workdir, stage_table
 from skytrace.streaming import fetch_status, ingest_stream, windows
 from skytrace.streaming import sources as streaming_sources
 from skytrace.sources import landing, tables
@@ -241,6 +241,19 @@ def snapshot_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return acquire.snapshot_gaps(grid, valid_snapshots(spark, folder))
 
 
+def feed_uptime_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the snapshot grid covered and the longest outage, per feed and day."""
+    grid = acquire.manifest_slots(tables.feeds(spark, folder), FIRST_DAY, N_DAYS)
+    return acquire.feed_uptime_daily(grid, valid_snapshots(spark, folder))
+
+
+def fetched_but_unusable(spark: SparkSession, folder: str) -> DataFrame:
+    """Slots reported as fetched whose files are missing, empty or damaged."""
+    attempts = acquire.parse_fetch_log(tables.fetch_log(spark, folder), tables.feeds(spark, folder))
+    return acquire.fetched_but_unusable(snapshot_manifest(spark, folder), attempts, tables.snapshot_files(spark, folder),
+                                        valid_snapshots(spark, folder))
+
+
 def hourly_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Share of expected slots present per feed and hour."""
     return acquire.hourly_coverage(snapshot_manifest(spark, folder), valid_snapshots(spark, folder))
@@ -410,6 +423,21 @@ def cross_feed_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.cross_feed_overlap(observations(spark, folder))
 
 
+def takeoffs_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every take-off and landing seen, with time and place."""
+    return tracks.takeoffs_landings(observations(spark, folder))
+
+
+def aircraft_identity_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Registration and type of each aircraft over time, built by extending a stored history day by day."""
+    obs = observations(spark, folder)
+    history = identity.empty_history(obs)
+    for n in range(N_DAYS):
+        day = obs.filter(F.col("day") == F.lit(FIRST_DAY + dt.timedelta(days=n)))
+        history = stage_table(identity.extend_history(history, day), "identity-history")
+    return history
+
+
 def cross_feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One best observation per aircraft and time across feeds."""
     return tracks.cross_feed_dedup(observations(spark, folder))
@@ -514,12 +542,19 @@ def stream_unique_aircraft_hourly(spark: SparkSession, folder: str) -> DataFrame
     return windows.unique_aircraft_windows(spark, listing, new_workdir(spark, "hourly"))
 
 
-def fetch_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetch every pending slot into a landing table of the workspace; one status per URL."""
-    from skytrace.operators import fetch
-    workdir = new_workdir(spark, "fetch")
-    return fetch.fetch_into_table(spark, pending_snapshots(spark, folder),
-                                  tables.feeds(spark, folder), f"{workdir}/landing", workdir)
+def fetch_snapshots(spark: SparkSession, pending: DataFrame, feeds: DataFrame, landing_path: str) -> DataFrame:
+    """Fetch the pending slots into the landing table at ``landing_path``; one status per URL."""
+    return fetch.fetch_into_table(spark, pending, feeds, landing_path, new_workdir(spark, "fetch"))
+
+
+def fetch_first_day(spark: SparkSession, feeds: DataFrame, day: dt.date, path: str) -> DataFrame:
+    """Start from nothing: fetch a day's slots, ingest and store them under ``path``, and count every stage per feed."""
+    manifest = acquire.snapshot_manifest(feeds, day)
+    status = fetch_snapshots(spark, manifest, feeds, f"{path}/landing")
+    landed = landing.require_rows(spark.read.parquet(f"{path}/landing"), "fetched files")
+    store = ObservationStore(spark, f"{path}/store")
+    store.take_in(landed, infer_day=day)
+    return fetch.fetch_report(feeds, status, store.snapshots(), store.observations())
 
 
 # ------------------------------------------------------------- behaviour
