@@ -45,6 +45,33 @@ def stored_day_summary(stored: DataFrame) -> DataFrame:
         F.count_distinct("hex").alias("n_aircraft"))
 
 
+def files_per_day(spark: SparkSession, path: str) -> DataFrame:
+    """``day``, ``n_files`` and ``bytes`` of the data files of a table partitioned by day."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(path))
+    day = F.regexp_extract("path", r"/day=([0-9-]+)/[^/]*\z", 1).cast("date")
+    return files.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n_files"), F.sum("length").alias("bytes"))
+
+
+def compact_observations(spark: SparkSession, path: str, new_path: str, target_bytes: int = 128 << 20) -> str:
+    """Merge the files of each day into as few as ``target_bytes`` allows; return where the table now is.
+
+    The merged table is written to ``new_path``, so the old one stays readable
+    whatever happens.  If no day has files to merge, nothing is written and the
+    table stays where it is.
+    """
+    days = files_per_day(spark, path).withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
+    if days.filter("n_files > wanted").isEmpty():
+        return path
+    rows = read_observations(spark, path)
+    # rows of a day are dealt to as many parts as it shall have files
+    part = F.pmod(F.xxhash64("feed_id", "snapshot_ts"), F.col("wanted"))
+    dealt = rows.join(days.select("day", "wanted"), "day").withColumn("part", part)
+    (dealt.repartition("day", "part").sortWithinPartitions("day", "part", "feed_id", "snapshot_ts")
+     .select(*observation_columns()).write.partitionBy("day").parquet(new_path))
+    return new_path
+
+
 def run_report(batches: DataFrame) -> DataFrame:
     """One row per run of a store whose batches are labelled by date, with the rows stored up to then."""
     so_far = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -75,6 +75,15 @@ def write_observations(spark: SparkSession, folder: str) -> DataFrame:
     return storage.stored_day_summary(storage.read_observations(spark, target))
 
 
+def compact_table(spark: SparkSession, path: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """Merge the small files of an observation table; rows and files per day, before and after."""
+    before = storage.files_per_day(spark, path).select("day", F.col("n_files").alias("n_files_before"))
+    compacted = storage.compact_observations(spark, path, new_workdir(spark, "compacted"), target_bytes)
+    rows = storage.read_observations(spark, compacted).groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"))
+    after = storage.files_per_day(spark, compacted).select("day", F.col("n_files").alias("n_files_after"))
+    return rows.join(before, "day").join(after, "day").select("day", "n_rows", "n_files_before", "n_files_after")
+
+
 def compression_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of the landed '*.json' files against bytes of the stored Parquet observations."""
     parquet_bytes = storage.data_file_bytes(spark, f"{ingest_folder(spark, folder).path}/observations")

@@ -257,3 +257,16 @@ def test_schema_falls_back_to_first_day_with_a_valid_body(spark):
     run = run_ingest(spark, files)
     assert ingest.element_field_names(run.schema()) == ["alt_baro", "hex"]
     assert run.observations().count() == 1
+
+
+def test_compaction_keeps_rows_and_merges_files(spark, data_root, tmp_path):
+    obs, path = jobs.ingest_observations(spark, f"{data_root}/sf0.001"), f"{tmp_path}/table"
+    for part in range(3):
+        obs.filter(F.pmod("feed_id", F.lit(3)) == part).repartition(3, "snapshot_ts").write.mode("append").partitionBy("day").parquet(path)
+    report = jobs.compact_table(spark, path).collect()
+    assert all(r.n_files_after == 1 < r.n_files_before for r in report) and sum(r.n_rows for r in report) == obs.count()
+    merged = storage.compact_observations(spark, path, f"{tmp_path}/merged")
+    assert storage.read_observations(spark, merged).exceptAll(obs).count() == 0
+    assert storage.compact_observations(spark, merged, f"{tmp_path}/again") == merged
+    pieces = storage.compact_observations(spark, path, f"{tmp_path}/pieces", target_bytes=20_000)
+    assert storage.read_observations(spark, pieces).count() == obs.count()
