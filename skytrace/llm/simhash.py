@@ -212,10 +212,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int
     without an id cannot be told apart and are kept as they are.
     """
     groups = near_duplicates(docs, shingle_words, max_distance, id_col, text_col)
-    kept = (groups.filter(F.col(id_col) == F.col("component_id"))
-            .groupBy(F.col(id_col).alias("_kept")).agg((F.count(F.lit(1)) > 1).alias("_repeated")))
-    kept = stage_table(kept, "kept-ids")
-    rows = docs.join(kept, docs[id_col] == kept["_kept"])
-    once = rows.filter("not _repeated").select(docs["*"])
-    repeated = rows.filter("_repeated").select(docs["*"]).dropDuplicates([id_col])
-    return once.union(repeated).union(docs.filter(F.col(id_col).isNull()))
+    # most documents are the only one of their group and id: only the others are looked up
+    marked = stage_table(groups.groupBy(F.col(id_col).alias("_marked"))
+                         .agg((F.max("component_id") == F.col("_marked")).alias("_stays"), F.count(F.lit(1)).alias("_rows"))
+                         .filter("not _stays or _rows > 1"), "marked-ids")
+    rows = docs.join(marked, docs[id_col] == marked["_marked"], "left")
+    once = rows.filter("_marked is null").select(docs["*"])
+    repeated = rows.filter("_stays").select(docs["*"]).dropDuplicates([id_col])
+    return once.union(repeated)
