@@ -127,6 +127,7 @@ def encode(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str =
             for part in slices(batch):
                 ids = [vocabulary.encode((t or b"").decode()) for t in utf8(part.column(1))]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=[id_col, "ids"])
+        vocabulary.clear()                       # the worker may serve other steps next
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {id_type}, ids binary")

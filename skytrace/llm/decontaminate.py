@@ -38,7 +38,7 @@ EDIT_COST = 1 / 3            # of a replaced, added or missing word, in average
 FILTER_BITS = 24
 HASH_SEED = 42               # that of Spark's xxhash64
 ROTATION = 21
-REMEMBERED = 400_000         # words whose hashes a task keeps
+REMEMBERED = 100_000         # words whose hashes a task keeps
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -183,9 +183,9 @@ def align(item: np.ndarray, weights: np.ndarray, passage: np.ndarray) -> tuple[f
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for part in (part for batch in batches for part in slices(batch)):
         rows = []
-        for r in batch.to_pylist():
+        for r in part.to_pylist():
             text = words(r["text"].encode())
             low = max(0, r["low"])
             number = {w: i for i, w in enumerate(dict.fromkeys(r["words"]))}
@@ -261,7 +261,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """The documents that contain no test item, with all their columns."""
-    found = (_leaks(docs, benchmark, id_col, text_col, item_col, item_text_col)
-             .select(F.col("id").alias("_id"), "text_hash").distinct())
+    found = stage_table(_leaks(docs, benchmark, id_col, text_col, item_col, item_text_col)
+                        .select(F.col("id").alias("_id"), "text_hash").distinct(), "leaking-texts")
     same: Column = docs[id_col].eqNullSafe(found["_id"]) & (F.xxhash64(docs[text_col]) == found["text_hash"])
     return docs.join(found, same, "left_anti")

@@ -105,6 +105,7 @@ def measure(docs: DataFrame, model: bytes, id_col: str, text_col: str, group_col
                      *(pa.array([n[i] for _, n in found], pa.int64()) for i in range(len(counts))),
                      *(pa.array([f[i] for f in figures], pa.float64()) for i in range(len(FIGURES)))],
                     names=["_id", "_group", *counts, *FIGURES])
+        pieces.clear()                           # the worker may serve other steps next
 
     id_type = docs.schema[id_col].dataType.simpleString()
     fields = [f"_id {id_type}", "_group string", *(f"{c} long" for c in counts), *(f"{f} double" for f in FIGURES)]

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from skytrace.llm.text import utf8
+from skytrace.llm.text import each_utf8
 from skytrace.session import stage_table
 
 MIN_SHARE = 2e-5
@@ -30,7 +30,7 @@ SLOT_BITS = 20
 HASH_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)   # odd 64-bit multipliers
 MASK_BITS = 64
 UNKNOWN = "und"
-BUFFERED_GRAMS = 1 << 22
+BUFFERED_GRAMS = 1 << 20
 
 
 def letters(text_col: str | Column) -> Column:
@@ -91,7 +91,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     size: dict[str, int] = {}
     for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
+        for lang, text in zip(batch.column(0).to_pylist(), each_utf8(batch.column(1))):
             waiting.setdefault(lang, []).append(grams(text))
             size[lang] = size.get(lang, 0) + len(text)
             if size[lang] > BUFFERED_GRAMS:
@@ -146,8 +146,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> C
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @arrow_udf("lang string, score double")
-    def run(texts: pa.Array) -> pa.Array:
-        found = [shared.value.predict(t) for t in utf8(texts)]
+    def run(column: pa.Array) -> pa.Array:
+        found = [shared.value.predict(t) for t in each_utf8(column)]
         return pa.StructArray.from_arrays(
             [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
             names=["lang", "score"])

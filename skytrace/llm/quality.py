@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from skytrace.llm.text import slices, utf8
+from skytrace.llm.text import each_utf8, slices, utf8
 
 TRIGRAM_BITS = 16
 REPEAT_LEVELS = 16       # indicators of a share of repeated words of 1/16, 2/16 and so on
@@ -86,16 +86,17 @@ def fit_hinge(texts: list[np.ndarray], good: np.ndarray, ratio: np.ndarray) -> t
     share = np.clip(good.mean(), 1e-9, 1 - 1e-9)
     limit = np.where(good, 0.5 / share, 0.5 / (1 - share)) * PENALTY
     sign = np.where(good, 1.0, -1.0)
-    rows = [(v := ratio[t]) / (np.sqrt(np.dot(v, v)) or 1.0) for t in texts]
+    lengths = [np.sqrt((ratio[t] ** 2).sum()) or 1.0 for t in texts]
     dual, weights, bias = np.zeros(len(texts)), np.zeros(FEATURES), 0.0
     order = np.random.default_rng(0)
     for _ in range(EPOCHS):
         for i in order.permutation(len(texts)):
-            gradient = sign[i] * (np.dot(weights[texts[i]], rows[i]) + bias) - 1
-            new = min(max(dual[i] - gradient / 2, 0.0), limit[i])     # rows have length 1, the bias 1
+            scaled = ratio[texts[i]] / lengths[i]                         # not held for all texts, to save memory
+            gradient = sign[i] * (np.dot(weights[texts[i]], scaled) + bias) - 1
+            new = min(max(dual[i] - gradient / 2, 0.0), limit[i])     # texts have length 1, the bias 1
             if step := (new - dual[i]) * sign[i]:
                 dual[i] = new
-                weights[texts[i]] += step * rows[i]
+                weights[texts[i]] += step * scaled
                 bias += step
     return weights, bias
 
@@ -178,7 +179,7 @@ def score(docs: DataFrame, model: QualityModel, text_col: str = "text") -> Colum
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @arrow_udf("double")
-    def run(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.score(ngrams(t)) for t in utf8(texts)], pa.float64())
+    def run(column: pa.Array) -> pa.Array:
+        return pa.array([shared.value.score(ngrams(t)) for t in each_utf8(column)], pa.float64())
 
     return run(docs[text_col])

@@ -14,6 +14,12 @@ def utf8(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
 
 
+def each_utf8(column: pa.Array, rows: int = 256) -> Iterator[bytes | None]:
+    """The same one after another, of which Python holds ``rows`` at most at a time."""
+    for start in range(0, len(column), rows):
+        yield from utf8(column.slice(start, rows))
+
+
 def slices(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
     """Cut a batch into pieces of at most ``rows`` rows, to bound what Python holds at once."""
     for start in range(0, batch.num_rows, rows):
