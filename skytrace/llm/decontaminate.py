@@ -19,8 +19,8 @@ shuffled; what it lets through by chance the join removes.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytrace.llm.text import slices, utf8
+from skytrace.llm.text import each_utf8, slices, utf8
 from skytrace.session import stage_table
 
 SEED_WORDS = 3
@@ -36,48 +36,56 @@ MIN_RARITY = 8.0             # a seed is expected at most once in 10^8 words by
 MIN_SCORE = 0.5
 EDIT_COST = 1 / 3            # of a replaced, added or missing word, in average word scores
 FILTER_BITS = 24
-HASH_SEED = 42               # that of Spark's xxhash64
-ROTATION = 21
-REMEMBERED = 100_000         # words whose hashes a task keeps
-WORD = re.compile(r"[^\W_]+")
+BLOCK_WORDS = 1 << 16        # words hashed at once
+BUFFERED_HASHES = 1 << 20
+BASE = 0x9E3779B97F4A7C15    # odd, so that it has an inverse modulo 2^64
+BYTE_VALUES = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], dtype=np.uint64)
 
+# ASCII letters and digits and all bytes of longer characters stay, the rest separates words ...
+SEPARATED = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
+# ... as do Latin-1 signs, general punctuation, CJK punctuation and full-width signs, here in UTF-8.
+MARKS = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80-\xaf][\x80-\xbf]|\xe3\x80[\x80-\xbf]|\xef\xbc[\x80-\x8f]")
 
-def words(text: bytes | None) -> list[str]:
-    """Lower-cased runs of letters and digits."""
-    return WORD.findall((text or b"").decode().lower())
 
+def plain(text: bytes | None) -> bytes:
+    """Lower-cased words of a text, joined by single spaces."""
+    found = (text or b"").decode().lower().encode().translate(SEPARATED)
+    if not found.isascii():
+        found = MARKS.sub(b" ", found)
+    return b" ".join(found.split())
 
-class WordHashes(dict):
-    """XXH64 of the words met so far."""
 
-    def __missing__(self, word: str) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word, HASH_SEED)
-        return found
+@lru_cache(maxsize=None)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of ``BASE`` and of its inverse, modulo 2^64."""
+    def of(base: int) -> np.ndarray:
+        factors = np.full(count, base, dtype=np.uint64)
+        factors[0] = 1
+        return np.cumprod(factors)
 
-    def of(self, found: list[str]) -> np.ndarray:
-        return np.array(list(map(self.__getitem__, found)), dtype=np.uint64)
+    return of(BASE), of(pow(BASE, -1, 1 << 64))
 
-    def grams(self, found: list[str]) -> np.ndarray:
-        """Hash of each n-gram: its words' hashes, rotated by their place and combined."""
-        single = self.of(found)
-        n = max(0, len(single) - SEED_WORDS + 1)
-        combined = single[:n].copy()
-        for k in range(1, SEED_WORDS):
-            turn, part = np.uint64(ROTATION * k), single[k:k + n]
-            combined ^= part << turn | part >> np.uint64(64) - turn
-        return combined
 
+def gram_hashes(joined: bytes, size: int) -> np.ndarray:
+    """A polynomial hash of each n-gram of ``size`` words in a text of words joined by spaces.
 
-def gram_hash(hashes: Column) -> Column:
-    """The same for an array column of word hashes."""
-    combined = hashes[0]
-    for k in range(1, SEED_WORDS):
-        part = hashes[k]
-        turned = F.shiftleft(part, ROTATION * k).bitwiseOR(F.shiftrightunsigned(part, 64 - ROTATION * k))
-        combined = combined.bitwiseXOR(turned)
-    return combined
+    Sums of the bytes' values times the powers of ``BASE`` give the hash of
+    any stretch as a difference, so no n-gram is looked at by itself.
+    """
+    raw = np.frombuffer(joined, dtype=np.uint8)
+    spaces = np.flatnonzero(raw == 0x20)
+    starts, ends = np.r_[0, spaces + 1], np.r_[spaces, len(raw)]
+    count = len(starts) - size + 1 if len(raw) else 0
+    found = [np.zeros(0, dtype=np.uint64)]
+    for first in range(0, count, BLOCK_WORDS):
+        last = min(first + BLOCK_WORDS, count)
+        low, high = starts[first], ends[last + size - 2]
+        up, down = _powers(1 << int(high - low).bit_length())
+        sums = np.zeros(high - low + 1, dtype=np.uint64)
+        np.cumsum(BYTE_VALUES[raw[low:high]] * up[:high - low], out=sums[1:])
+        begin, end = starts[first:last] - low, ends[first + size - 1:last + size - 1] - low
+        found.append((sums[end] - sums[begin]) * down[begin])
+    return np.concatenate(found)
 
 
 def _slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +94,7 @@ def _slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bloom_filter(hashes: DataFrame, column: str) -> np.ndarray:
-    """Bits of a Bloom filter over a column of xxhash64 values: 2 MB, whatever the number of rows."""
+    """Bits of a Bloom filter over a column of hashes: 2 MB, whatever the number of rows."""
     mask = (1 << FILTER_BITS) - 1
     both = F.array(F.col(column).bitwiseAND(mask), F.shiftright(column, FILTER_BITS).bitwiseAND(mask))
     bits = np.zeros(1 << FILTER_BITS, dtype=bool)
@@ -102,53 +110,57 @@ def may_contain(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _items(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
-    """Items of at least one seed's length, as numbered lists of words."""
+    """Items of at least one seed's length: their words, and the hashes of these and of their n-grams."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            joined = [plain(t) for t in utf8(batch.column(2))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1),
-                 pa.array([words(t) for t in utf8(batch.column(2))], pa.list_(pa.string()))],
-                names=["item", "item_id", "words"])
+                [batch.column(0), batch.column(1), pa.array([j.decode().split() for j in joined], pa.list_(pa.string())),
+                 *(pa.array([gram_hashes(j, n).view(np.int64) for j in joined], pa.list_(pa.int64())) for n in (1, SEED_WORDS))],
+                names=["item", "item_id", "words", "hashes", "grams"])
 
     id_type = benchmark.schema[item_col].dataType.simpleString()
     rows = benchmark.select(F.monotonically_increasing_id(), item_col, text_col)
-    return stage_table(rows.mapInArrow(run, f"item long, item_id {id_type}, words array<string>")
+    return stage_table(rows.mapInArrow(run, f"item long, item_id {id_type}, words array<string>, hashes array<long>, grams array<long>")
                        .filter(F.size("words") >= SEED_WORDS), "test-items")
 
 
 def _rarity(docs: DataFrame, text_col: str, vocabulary: DataFrame) -> DataFrame:
-    """``word``, ``rarity``: minus log10 of the share that each vocabulary word has in all words of the texts."""
+    """``hash``, ``rarity``: minus log10 of the share that each vocabulary word has in all words of the texts."""
     shared = docs.sparkSession.sparkContext.broadcast(bloom_filter(vocabulary, "hash"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, counts, hashed = 0, Counter(), WordHashes()
+        total, waiting, size = 0, [], 0
         for batch in batches:
-            for part in slices(batch):
-                found = Counter(w for t in utf8(part.column(0)) for w in words(t))
-                total += found.total()
-                hashes = hashed.of(list(found))
-                listed = may_contain(shared.value, hashes)
-                times = np.array(list(found.values()), dtype=np.int64)
-                counts.update(dict(zip(hashes[listed].view(np.int64).tolist(), times[listed].tolist())))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([None, *counts], pa.int64()), pa.array([total, *counts.values()], pa.int64())],
-            names=["hash", "n"])
+            for text in each_utf8(batch.column(0)):
+                hashes = gram_hashes(plain(text), 1)
+                total += len(hashes)
+                waiting.append(hashes[may_contain(shared.value, hashes)])
+                size += len(waiting[-1])
+                if size > BUFFERED_HASHES:
+                    yield counted(waiting)
+                    waiting, size = [], 0
+        yield counted([*waiting, np.zeros(0, dtype=np.uint64)])
+        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([total])], names=["hash", "n"])
+
+    def counted(hashes: list[np.ndarray]) -> pa.RecordBatch:
+        found, times = np.unique(np.concatenate(hashes), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], names=["hash", "n"])
 
     counts = stage_table(docs.select(text_col).mapInArrow(run, "hash long, n long")
                          .groupBy("hash").agg(F.sum("n").alias("n")), "item-words")
     total = counts.filter("hash is null").agg(F.max("n")).first()[0] or 0
     share = (F.coalesce("n", F.lit(0)) + 0.5) / (total + 1)
-    return (vocabulary.join(counts, "hash", "left").select("word", (-F.log10(share)).alias("rarity")))
+    return vocabulary.join(counts, "hash", "left").select("hash", (-F.log10(share)).alias("rarity"))
 
 
 def _seeds(items: DataFrame) -> DataFrame:
     """``gram``, ``item``, ``at``: the rare n-grams of each item, and in any case its rarest."""
-    def gram(i: Column) -> Column:
-        return F.struct(i.alias("at"), gram_hash(F.transform(F.slice("words", i + 1, SEED_WORDS), lambda w: F.xxhash64(w))).alias("gram"),
-                        F.aggregate(F.slice("weights", i + 1, SEED_WORDS), F.lit(0.0), lambda a, b: a + b).alias("rarity"))
+    def rarity(at: Column) -> Column:
+        return F.aggregate(F.slice("weights", at + 1, SEED_WORDS), F.lit(0.0), lambda a, b: a + b)
 
-    starts = F.sequence(F.lit(0), F.size("words") - SEED_WORDS)
-    grams = items.select("item", F.explode(F.transform(starts, gram)).alias("g")).select("item", "g.*")
+    grams = (items.select("item", "weights", F.posexplode("grams").alias("at", "gram"))
+             .select("item", "at", "gram", rarity(F.col("at")).alias("rarity")))
     rarest = grams.groupBy("item").agg(F.max("rarity").alias("most"))
     return (grams.join(rarest, "item").filter((F.col("rarity") >= MIN_RARITY) | (F.col("rarity") == F.col("most")))
             .select("gram", "item", "at"))
@@ -186,7 +198,7 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (part for batch in batches for part in slices(batch)):
         rows = []
         for r in part.to_pylist():
-            text = words(r["text"].encode())
+            text = plain(r["text"].encode()).decode().split()
             low = max(0, r["low"])
             number = {w: i for i, w in enumerate(dict.fromkeys(r["words"]))}
             passage = np.array([number.get(w, -1) for w in text[low:r["high"]]], dtype=np.int64)
@@ -201,21 +213,19 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _leaks(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str,
            item_text_col: str) -> DataFrame:
     items = _items(benchmark, item_col, item_text_col)
-    places = items.select("item", F.posexplode("words").alias("at", "word"))
-    vocabulary = places.select("word").distinct().withColumn("hash", F.xxhash64("word"))
-    weighted = (places.join(_rarity(docs, text_col, vocabulary), "word").groupBy("item")
+    places = items.select("item", F.posexplode("hashes").alias("at", "hash"))
+    weighted = (places.join(_rarity(docs, text_col, places.select("hash").distinct()), "hash").groupBy("item")
                 .agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "rarity"))), lambda x: x.rarity).alias("weights")))
     items = stage_table(items.join(weighted, "item"), "weighted-items")
     seeds = stage_table(_seeds(items), "seeds")
     shared = docs.sparkSession.sparkContext.broadcast(bloom_filter(seeds, "gram"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashed = WordHashes()
         for batch in batches:
             for part in slices(batch):
                 keep, hits = [], []
                 for i, text in enumerate(utf8(part.column(2))):
-                    grams = hashed.grams(words(text))
+                    grams = gram_hashes(plain(text), SEED_WORDS)
                     at = np.flatnonzero(may_contain(shared.value, grams))
                     if len(at):
                         keep.append(i)
@@ -235,7 +245,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, it
     start = F.col("place") - F.col("at")
     pairs = (suspects.select("row", F.inline("hits")).join(seeds, "gram").groupBy("row", "item")
              .agg(F.min(start).alias("start"), F.max(start).alias("stop")))
-    found = (pairs.join(items, "item").join(suspects.select("row", "id", "text"), "row")
+    found = (pairs.join(items.drop("hashes", "grams"), "item").join(suspects.select("row", "id", "text"), "row")
              .select("id", F.xxhash64("text").alias("text_hash"), "text", "item_id", "words", "weights",
                      (F.col("start") - F.size("words") / 2).cast("long").alias("low"),
                      (F.col("stop") + F.size("words") * 1.5).cast("long").alias("high")))

@@ -73,3 +73,14 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in dc.drop_leaks(docs, benchmark).collect()) == [(0, "clean"), (1, ""), (3, "")]
     assert dc.find_leaks(docs, benchmark.limit(0)).count() == 0
     assert dc.find_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_hashes_depend_on_the_words_alone(monkeypatch):
+    texts = ["One, two\tTHREE! four", "zero one two — three «four» five", "Ünder über", "", "!?", "one"]
+    joined = [dc.plain(t.encode()) for t in texts]
+    assert joined == [b"one two three four", b"zero one two three four five", "ünder über".encode(), b"", b"", b"one"]
+    for block in (1 << 16, 2):
+        monkeypatch.setattr(dc, "BLOCK_WORDS", block)
+        grams = [dc.gram_hashes(j, 3).tolist() for j in joined]
+        assert [len(g) for g in grams] == [2, 4, 0, 0, 0, 0] and grams[0] == grams[1][1:3]
+        assert len(set(grams[1])) == 4 and dc.gram_hashes(b"one", 1)[0] == dc.gram_hashes(joined[1], 1)[1]
