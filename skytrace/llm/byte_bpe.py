@@ -30,7 +30,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CHUNK_CHARS = 1 << 14
 OVERLAP_CHARS = 1 << 8
 LOOKAHEAD = 2                # characters after a pre-token on which its end can depend
-REMEMBERED = 300_000         # pre-tokens whose ids a task keeps
+REMEMBERED = 150_000         # pre-tokens whose ids a task keeps
 
 
 def compiled(pattern: str) -> regex.Pattern:
