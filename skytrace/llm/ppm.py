@@ -18,8 +18,10 @@ the corpus is scored once, and a text's score is a sum over its words.
 Frequent words are looked up in a dictionary on the executors.  A word is
 frequent if it makes up at least 1 / ``FREQUENT_WORDS`` of all tokens, so
 there are never more than that many.  All other words are scored by a join.
-Likewise the trie keeps pairs of context and byte that make up ``MIN_SHARE``
-of all coded bytes: at most 1 / MIN_SHARE for each order.
+Likewise contexts that precede at least ``MIN_SHARE`` of all coded bytes are
+looked up in a trie on the executors: at most 1 / MIN_SHARE for each order.
+Words with any other context get what follows it by a join, so the model knows
+every context of the training texts, however many there are.
 """
 
 from __future__ import annotations
@@ -123,15 +125,20 @@ class Trie:
 
     def log10_probability(self, batch: list[bytes]) -> np.ndarray:
         """Log10 probability of each word's bytes."""
+        return self.spell(batch)[0]
+
+    def spell(self, batch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Log10 probability of each word's bytes, and whether the trie has all contexts that it depends on."""
         owner = owners(batch)
+        complete = np.ones(len(batch), dtype=bool)
         size = len(owner)
         logs, coded = np.zeros(size), places(batch) == 0          # the leading space is given
         gone, seen = np.zeros(size), np.zeros(size)               # sum and number of excluded bytes
         for at, key in pair_keys(batch) if len(self.pairs) else ():
             open_ = ~coded[at]
             at, key = at[open_], key[open_]
-            context = np.minimum(np.searchsorted(self.contexts, key >> np.uint64(8)), len(self.contexts) - 1)
-            known = self.contexts[context] == key >> np.uint64(8)
+            context, known = self._find(key >> np.uint64(8))
+            complete[owner[at[~known]]] = False
             at, key, context = at[known], key[known], context[known]
             fresh = self.distinct[context] - seen[at]             # bytes not seen in the longer context
             weight = self.total[context] - gone[at] + fresh
@@ -143,7 +150,36 @@ class Trie:
             logs[at[escape]] += np.log10(fresh[escape] / weight[escape])
             gone[at], seen[at] = self.shared[context], self.distinct[context]
         logs[~coded] -= np.log10(np.maximum(ALPHABET - seen[~coded], 1))
-        return np.bincount(owner, weights=logs, minlength=len(batch))
+        return np.bincount(owner, weights=logs, minlength=len(batch)), complete
+
+    def _find(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each context, and whether it is there at all."""
+        place = np.minimum(np.searchsorted(self.contexts, contexts), len(self.contexts) - 1)
+        return place, self.contexts[place] == contexts
+
+    def missing(self, batch: list[bytes]) -> pa.ListArray:
+        """For each word, its contexts that the trie does not have."""
+        owner = owners(batch)
+        places_, contexts = [], []
+        for at, key in pair_keys(batch):
+            context = key >> np.uint64(8)
+            new = ~self._find(context)[1]
+            places_.append(owner[at[new]])
+            contexts.append(context[new])
+        word, context = np.concatenate(places_), np.concatenate(contexts)
+        order = np.lexsort((context, word))
+        word, context = word[order], context[order]
+        first = np.r_[True, (word[1:] != word[:-1]) | (context[1:] != context[:-1])][:len(word)]
+        sizes = np.bincount(word[first], minlength=len(batch))
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)),
+                                        pa.array(context[first].view(np.int64)))
+
+    def extended(self, pairs: np.ndarray, counts: np.ndarray, batch: list[bytes]) -> Trie:
+        """A trie of further pairs and of those here that the words of a batch may ask for."""
+        asked = np.unique(np.concatenate([key >> np.uint64(8) for _, key in pair_keys(batch)]))
+        own = np.repeat(np.isin(self.contexts, asked), self.distinct.astype(np.int64))
+        pairs, first = np.unique(pairs, return_index=True)
+        return Trie.build(np.r_[self.pairs[own], pairs], np.r_[self.counts[own], counts[first]])
 
 
 def count_words(docs: DataFrame, training: str, text_col: str) -> DataFrame:
@@ -186,14 +222,23 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(k.view(np.int64)), pa.array(c)], names=["pair", "n"])
 
 
-def train(vocabulary: DataFrame, min_share: float = MIN_SHARE) -> Trie:
-    """Count the trie from the words of a vocabulary that occur in training texts (``n`` over 0)."""
-    level = F.shiftright("pair", 8 * (MAX_ORDER + 1))
-    pairs = stage_table(vocabulary.filter("n > 0").mapInArrow(_count_pairs, "pair long, n long")
-                        .groupBy("pair").agg(F.sum("n").alias("n")), "contexts")
-    coded = pairs.filter(level == 0).agg(F.sum("n")).first()[0] or 0
-    kept = pairs.filter(F.col("n") >= coded * min_share).toArrow()
-    return Trie.build(kept.column("pair").to_numpy(), kept.column("n").to_numpy())
+def train(vocabulary: DataFrame) -> tuple[Trie, DataFrame]:
+    """Count contexts in the words of a vocabulary that occur in training texts (``n`` over 0).
+
+    Returns the trie of frequent contexts, and all others as ``context`` and
+    ``pairs``, an array of ``pair`` and ``n``.  A context is never split, and
+    shorter ones are at least as frequent, so what the trie has is complete.
+    """
+    contexts = stage_table(
+        vocabulary.filter("n > 0").mapInArrow(_count_pairs, "pair long, n long")
+        .groupBy("pair").agg(F.sum("n").alias("n"))
+        .groupBy(F.shiftright("pair", 8).alias("context"))
+        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("pair", "n")).alias("pairs")), "contexts")
+    coded = contexts.filter("context = 0").agg(F.max("total")).first()[0] or 0      # the empty context precedes every byte
+    frequent = F.col("total") >= coded * MIN_SHARE
+    kept = contexts.filter(frequent).select(F.inline("pairs")).toArrow()
+    return (Trie.build(kept.column("pair").to_numpy(), kept.column("n").to_numpy()),
+            contexts.filter(~frequent).select("context", "pairs"))
 
 
 def occurrences(tokens: list[bytes]) -> tuple[np.ndarray, dict[bytes, int]]:
@@ -229,21 +274,42 @@ def score(docs: DataFrame, training: str, id_col: str = "doc_id", text_col: str
     vocabulary = stage_table(count_words(docs, training, text_col), "word-counts")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     spark = docs.sparkSession
-    trie = spark.sparkContext.broadcast(train(vocabulary))
+    frequent_contexts, rare_contexts = train(vocabulary)
+    trie = spark.sparkContext.broadcast(frequent_contexts)
     escape = distinct / (total + distinct) if total else 1.0
 
+    def rated(count: np.ndarray, spelling: np.ndarray) -> list[pa.Array]:
+        with np.errstate(divide="ignore"):               # very long words spell to zero
+            found = np.log10((1 - escape) * count / max(total, 1) + escape * 10 ** spelling)
+        return [pa.array(np.log10((count + PRIOR) / (total + PRIOR * (distinct + 1)))), pa.array(found)]
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            count = batch.column(1).to_numpy()
-            spelled = 10 ** trie.value.log10_probability(utf8(batch.column(0)))
-            with np.errstate(divide="ignore"):           # very long words spell to zero
-                found = np.log10((1 - escape) * count / max(total, 1) + escape * spelled)
-            base = np.log10((count + PRIOR) / (total + PRIOR * (distinct + 1)))
+            found = utf8(batch.column(0))
+            spelling, complete = trie.value.spell(found)
+            open_ = np.flatnonzero(~complete)
+            lists = pa.nulls(len(found), pa.list_(pa.int64()))
+            if len(open_):
+                place = np.cumsum(~complete) - 1
+                lists = trie.value.missing([found[i] for i in open_]).take(pa.array(place, mask=complete))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), *rated(batch.column(1).to_numpy(), spelling), lists],
+                names=["word", "n", "base", "ppm", "missing"])
+
+    def completed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, pairs = utf8(batch.column(0)), batch.column(2).flatten()
+            full = trie.value.extended(pairs.field("pair").to_numpy().view(np.uint64), pairs.field("n").to_numpy(), found)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(base), pa.array(found)],
+                [batch.column(0), batch.column(1), *rated(batch.column(1).to_numpy(), full.log10_probability(found))],
                 names=["word", "n", "base", "ppm"])
 
-    scores = stage_table(vocabulary.mapInArrow(scored, "word string, n long, base double, ppm double"), "word-scores")
+    fields = "word string, n long, base double, ppm double"
+    first = stage_table(vocabulary.mapInArrow(scored, f"{fields}, missing array<long>"), "word-scores")
+    others = (first.select("word", "n", F.explode("missing").alias("context")).join(rare_contexts, "context", "left")
+              .groupBy("word", "n").agg(F.flatten(F.collect_list("pairs")).alias("pairs")))
+    scores = first.filter("missing is null").drop("missing").unionByName(
+        stage_table(others.mapInArrow(completed, fields), "rare-word-scores"))
     frequent = F.col("n") * FREQUENT_WORDS >= F.lit(max(total, 1))
     head = scores.filter(frequent).toArrow()
     shared = spark.sparkContext.broadcast((
