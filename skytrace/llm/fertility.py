@@ -6,7 +6,8 @@ are single bytes because no piece fits, and the entropy of the tokens.  What is
 normal differs by language, so each language has its own band around its
 median, as wide as the middle half of its texts suggests.  A text outside a
 band is rejected.  Texts of no or a rare language are held against the whole
-corpus.
+corpus.  Long texts repeat more tokens than short ones, so entropy is compared
+after the corpus's trend over length is taken out.
 """
 
 from __future__ import annotations
@@ -28,9 +29,10 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50    # of a text's words that lie in repeated three-word windows
 MIN_GROUP = 100              # texts that a language needs for bands of its own
-BAND_SIGMAS = 6
-# per figure: whether low or high values are rejected, and the least width of the band on either side
-FIGURES = {"chars_per_token": (True, True, 0.2), "byte_share": (False, True, 0.05), "token_entropy": (True, False, 0.25)}
+BAND_SIGMAS = 4
+# per figure: whether low or high values are rejected, and the least width of the band on
+# either side, about that of natural prose in one language, so that very uniform groups are not held to less
+FIGURES = {"chars_per_token": (True, True, 0.15), "byte_share": (False, True, 0.05), "token_entropy": (True, False, 0.04)}
 REMEMBERED = 400_000         # words whose pieces a task keeps
 
 
@@ -116,7 +118,7 @@ def _bands(rows: DataFrame) -> list[Column]:
     """Lower and upper limit of each figure, from its quartiles over the rows of a group."""
     found = []
     for name, (low, high, least) in FIGURES.items():
-        quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], 1000)
+        quartiles = F.percentile_approx(f"_{name}", [0.25, 0.5, 0.75], 1000)
         sigma = (quartiles[2] - quartiles[0]) / 1.349
         width = F.greatest(BAND_SIGMAS * sigma, F.lit(least))
         found.append(F.struct((quartiles[1] - width if low else F.lit(float("-inf"))).alias("low"),
@@ -136,6 +138,10 @@ def apply_rules(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col:
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = stage_table(measure(docs, model, id_col, text_col, group_col).withColumn("base_failed", failed), "fertility")
+    length = F.log(F.col("word_chars") / F.col("chars_per_token"))           # of the number of tokens
+    trend = rows.filter("not base_failed").agg(F.regr_slope("token_entropy", length)).first()[0] or 0.0
+    rows = rows.withColumns({f"_{name}": F.col(name) for name in FIGURES}
+                            | {"_token_entropy": F.col("token_entropy") - trend * length})
     passed = rows.filter("not base_failed")
     own = (passed.filter("_group is not null").groupBy("_group")
            .agg(F.count(F.lit(1)).alias("_texts"), *_bands(passed)).filter(F.col("_texts") >= MIN_GROUP).drop("_texts"))
@@ -145,7 +151,7 @@ def apply_rules(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col:
         band = F.col(f"{name}_band")
         low, high = (F.coalesce(band[side], F.lit(whole[f"{name}_band"][side]), F.lit(limit))
                      for side, limit in (("low", float("-inf")), ("high", float("inf"))))
-        inside &= F.coalesce(F.col(name).between(low, high), F.lit(True))
+        inside &= F.coalesce(F.col(f"_{name}").between(low, high), F.lit(True))
     return (rows.join(own, "_group", "left").withColumn("kept", ~F.col("base_failed") & inside)
             .select(F.col("_id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", "kept", *FIGURES))
