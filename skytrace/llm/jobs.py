@@ -9,10 +9,11 @@ import os
 from datetime import datetime, timezone
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.llm import archive, byte_bpe, decontaminate, fertility, language, link_trust, ppm, quality, simhash, token_counts
+from skytrace.llm import (archive, byte_bpe, decontaminate, fertility, language, lexical_search, link_trust, ppm, quality, secrets, simhash,
+                          token_counts)
 from skytrace.llm.text import held_out
 
 
@@ -110,3 +111,23 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     captured_at = F.lit(datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None))
     return archive.capture_history(_table(spark, folder, "pages"), captured_at).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each test item best."""
+    return lexical_search.rank_documents(_table(spark, folder, "benchmark"), _table(spark, folder, "documents"), k=20)
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts of the general kinds, a digest of their places, and the places of all kinds."""
+    general = [rule.kind for rule in secrets.GENERAL_RULES]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in general]
+    return secrets.find_secrets(_table(spark, folder, "documents")).select(
+        "doc_id", *counts, F.sha2(listed(of_kind(*general)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
