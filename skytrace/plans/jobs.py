@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.operators import acquire, behaviour, fetch, fleet, identity, ingest, quality, routes, storage, tracks, traffic
+from skytrace.operators import acquire, behaviour, events, fetch, fleet, identity, ingest, quality, routes, storage, tracks, traffic
 from skytrace.plans import incremental
 from skytrace.plans.ingest_job import ingest_folder
 from skytrace.plans.store import ObservationStore, ensure_schema
@@ -437,12 +437,27 @@ def takeoffs_landings(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.takeoffs_landings(observations(spark, folder))
 
 
+def event_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each aircraft was when it declared an emergency or changed its transponder code."""
+    return events.event_positions(observations(spark, folder))
+
+
+def flights_hidden_by_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights that a feed lost from sight during its outages, and whether another feed covered them."""
+    return events.hidden_flights(snapshot_gaps(spark, folder), observations(spark, folder))
+
+
+def aircraft_last_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest position of every aircraft in each hour, for a map."""
+    return events.last_positions(observations(spark, folder))
+
+
 def aircraft_identity_history(spark: SparkSession, folder: str) -> DataFrame:
     """Registration and type of each aircraft over time, built by extending a stored history day by day."""
     obs = observations(spark, folder)
     history = identity.empty_history(obs)
-    for n in range(N_DAYS):
-        day = obs.filter(F.col("day") == F.lit(FIRST_DAY + dt.timedelta(days=n)))
+    for row in obs.select("day").distinct().orderBy("day").collect():
+        day = obs.filter(F.col("day") == F.lit(row.day))
         history = stage_table(identity.extend_history(history, day), "identity-history")
     return history
 
