@@ -17,7 +17,7 @@ from skytrace.plans import incremental
 from skytrace.plans.ingest_job import ingest_folder
 from skytrace.plans.store import ObservationStore, ensure_schema
 from skytrace.session import new_workdir, stage_table
-from skytrace.streaming import fetch_status, ingest_stream, windows
+from skytrace.streaming import fetch_status, ingest_stream, live_flights, windows
 from skytrace.streaming import sources as streaming_sources
 from skytrace.sources import landing, tables
 
@@ -566,6 +566,12 @@ def stream_unique_aircraft_hourly(spark: SparkSession, folder: str) -> DataFrame
     return windows.unique_aircraft_windows(spark, listing, new_workdir(spark, "hourly"))
 
 
+def live_flights_of_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights followed while snapshots arrive, with their last position and whether they are still open."""
+    listing = streaming_sources.table_stream(spark, folder, "snapshot_files")
+    return live_flights.read_flights(spark, live_flights.follow_flights(spark, listing, new_workdir(spark, "live")))
+
+
 def fetch_snapshots(spark: SparkSession, pending: DataFrame, feeds: DataFrame, landing_path: str) -> DataFrame:
     """Fetch the pending slots into the landing table at ``landing_path``; one status per URL."""
     return fetch.fetch_into_table(spark, pending, feeds, landing_path, new_workdir(spark, "fetch"))
