@@ -15,6 +15,8 @@ with its text.
 from __future__ import annotations
 
 import datetime as dt
+import time
+import urllib.error
 import urllib.request
 from collections.abc import Iterator
 
@@ -30,7 +32,28 @@ HELD_BODIES = 16             # bodies a task holds before it passes them on
 STATUS_COLUMNS = ["url", "feed_id", "file_name", "status", "error"]
 
 
-def _fetch_partition(timeout_s: float):
+def worth_retrying(error: Exception) -> bool:
+    """Whether another attempt may succeed: after a timeout, a broken connection, or a server that is overloaded or failing."""
+    if isinstance(error, urllib.error.HTTPError):
+        return error.code == 429 or error.code >= 500
+    reason = error.reason if isinstance(error, urllib.error.URLError) else error
+    return isinstance(reason, TimeoutError | ConnectionError)
+
+
+def download(url: str, timeout_s: float, headers: dict[str, str], attempts: int, wait_s: float = 1.0) -> bytes:
+    """The body at ``url``; waits twice as long before each further attempt."""
+    for attempt in range(attempts):
+        try:
+            with urllib.request.urlopen(urllib.request.Request(url, headers=headers), timeout=timeout_s) as response:
+                return response.read()
+        except Exception as error:
+            if attempt + 1 == attempts or not worth_retrying(error):
+                raise
+            time.sleep(wait_s * 2 ** attempt)
+    raise ValueError("attempts must be at least 1")
+
+
+def _fetch_partition(timeout_s: float, headers: dict[str, str], attempts: int):
     columns = ["url", "feed_id", "code", "file_name", "status", "error", "fetched_at", "content"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -38,8 +61,7 @@ def _fetch_partition(timeout_s: float):
             out = []
             for url, feed_id, code, name in zip(pdf["url"], pdf["feed_id"], pdf["code"], pdf["file_name"]):
                 try:
-                    with urllib.request.urlopen(url, timeout=timeout_s) as response:
-                        body = response.read()
+                    body = download(url, timeout_s, headers, attempts)
                     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                     out.append((url, feed_id, code, name, "fetched", None, stamp, body))
                 except Exception as err:
@@ -62,9 +84,12 @@ def _landed(spark: SparkSession, landing_path: str) -> DataFrame | None:
 
 def fetch_into_table(spark: SparkSession, requests: DataFrame, feeds: DataFrame,
                      landing_path: str, workdir: str, parallelism: int = 5,
-                     timeout_s: float = 10.0) -> DataFrame:
+                     timeout_s: float = 10.0, headers: dict[str, str] | None = None, attempts: int = 3) -> DataFrame:
     """Fetch ``requests`` (feed_id, url, file_name) and append the bodies to ``landing_path``.
 
+    ``headers`` are sent with every request, for servers that answer only
+    known clients.
+
     Returns the status table (url, feed_id, file_name, status, error), stored
     under ``workdir`` so it is computed once.
     """
@@ -80,7 +105,7 @@ def fetch_into_table(spark: SparkSession, requests: DataFrame, feeds: DataFrame,
             .select("url", "feed_id", "code", "file_name")
             .repartition(parallelism, "url"))
     results_path = f"{workdir}/fetch_results"
-    work.mapInPandas(_fetch_partition(timeout_s), RESULT_SCHEMA).write.mode(
+    work.mapInPandas(_fetch_partition(timeout_s, headers or {}, attempts), RESULT_SCHEMA).write.mode(
         "overwrite").parquet(results_path)
     results = spark.read.parquet(results_path)
     fetched = results.filter(F.col("status") == "fetched").select(

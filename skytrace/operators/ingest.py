@@ -228,13 +228,27 @@ def parse_bodies(valid: DataFrame, schema: StructType, keep: list[str] | None =
         F.coalesce(F.col("body._corrupt_record").isNotNull(), F.lit(False)).alias("misfit"))
 
 
+def element_keys(text_col: str = "text") -> Column:
+    """Key names of each aircraft element of a JSON body, read as maps (no fixed schema)."""
+    keyed = F.from_json(F.col(text_col), "aircraft array<map<string,string>>")
+    return F.transform(keyed.getField("aircraft"), lambda m: F.array_distinct(F.map_keys(m)))
+
+
+def field_counts(keys: Column) -> Column:
+    """Array of ``field`` and ``n``: each key name and the number of elements that carry it."""
+    every = F.flatten(F.filter(keys, lambda ks: ks.isNotNull()))
+    return F.transform(F.array_distinct(every), lambda k: F.struct(
+        k.alias("field"), F.size(F.filter(every, lambda other: other == k)).alias("n")))
+
+
 def staged_bodies(classified: DataFrame, schema: StructType) -> DataFrame:
-    """Listing rows with their classification and, for valid files, the parsed body.
+    """Listing rows with their classification and, for valid files, the parsed body and the fields its elements carry.
 
     ``n_aircraft`` is the array length, null when the key is absent.
     """
-    keep = ["path", "feed_id", "file_name", "length", "landed_at", "snapshot_ts", "is_gzip", "text_bytes", "reason"]
-    prepared = classified.withColumn("text", F.when(F.col("reason").isNull(), F.col("text")))
+    keep = ["path", "feed_id", "file_name", "length", "landed_at", "snapshot_ts", "is_gzip", "text_bytes", "reason", "fields"]
+    prepared = (classified.withColumn("text", F.when(F.col("reason").isNull(), F.col("text")))
+                .withColumn("keys", element_keys()).withColumn("fields", field_counts(F.col("keys"))))
     return parse_bodies(prepared, schema, keep=keep).withColumn(
         "n_aircraft", F.when(F.col("aircraft").isNotNull(), F.size("aircraft")))
 

@@ -61,60 +61,36 @@ def snapshot_lag(snapshots: DataFrame, late_s: float = 30.0) -> DataFrame:
                  F.count_if(F.col("lag_s") > late_s).alias("n_over_30s")))
 
 
-def element_keys(text_col: str = "text"):
-    """Key names of each aircraft element of a JSON body, read as maps (no fixed schema)."""
-    keyed = F.from_json(F.col(text_col), "aircraft array<map<string,string>>")
-    return F.transform(keyed.getField("aircraft"), lambda m: F.map_keys(m))
-
-
 def _name_array(names: list[str]):
     return F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
 
 
-def schema_drift_fields(valid: DataFrame, saved: StructType) -> DataFrame:
+def schema_drift_fields(bodies: DataFrame, saved: StructType) -> DataFrame:
     """Every element key in the raw bodies: first/last snapshot, elements carrying it, kept or not.
 
-    Bodies are read as maps, not with the saved schema, so new keys show up.
-    One file per feed and slot counts, chosen as the ingest chooses it.
+    ``bodies`` are valid files as the store holds them, with the fields they
+    had when they were taken in.  One file per feed and slot counts, chosen as
+    the ingest chooses it.
     """
-    keyed = valid.select("feed_id", "snapshot_ts", "landed_at", "path", element_keys().alias("keys"))
-    per_snapshot = (keyed.groupBy("feed_id", "snapshot_ts")
-                    .agg(F.min_by("keys", F.struct("landed_at", "path")).alias("keys")))
-    elements = per_snapshot.select("snapshot_ts", F.explode("keys").alias("ks"))
-    keys = elements.select("snapshot_ts", F.explode(F.array_distinct("ks")).alias("field"))
+    per_snapshot = (bodies.groupBy("feed_id", "snapshot_ts")
+                    .agg(F.min_by("fields", F.struct("landed_at", "path")).alias("fields")))
     kept = _name_array(ingest.element_field_names(saved))
-    return (keys.groupBy("field")
-            .agg(F.min("snapshot_ts").alias("first_seen"), F.max("snapshot_ts").alias("last_seen"),
-                 F.count(F.lit(1)).alias("n_elements"))
+    return (per_snapshot.select("snapshot_ts", F.inline("fields")).groupBy("field")
+            .agg(F.min("snapshot_ts").alias("first_seen"), F.max("snapshot_ts").alias("last_seen"), F.sum("n").alias("n_elements"))
             .withColumn("in_saved_schema", F.array_contains(kept, F.col("field"))))
 
 
-def read_with_schema(valid: DataFrame, saved: StructType) -> DataFrame:
-    """Each distinct valid file read with the saved schema only, with the fields it drops.
+def read_with_schema(bodies: DataFrame, saved: StructType) -> DataFrame:
+    """Each distinct valid file as read with the saved schema, with the fields it drops.
 
-    ``n_aircraft`` is the array length (0 when empty, null when the key is
-    absent); ``dropped_fields`` are element keys of the body the schema
-    lacks, sorted.  Everything is computed per row and only the narrow result
-    is de-duplicated by path.
+    ``bodies`` are valid files as the store holds them.  ``n_aircraft`` is the
+    array length (0 when empty, null when the key is absent);
+    ``dropped_fields`` are element keys of the body the schema lacks, sorted.
     """
-    kept = _name_array(ingest.element_field_names(saved))
-    names = set(saved.fieldNames())
-    body = F.from_json(F.col("text"), saved)
-
-    def top(name: str, dtype: str):
-        return body.getField(name).cast(dtype) if name in names else F.lit(None).cast(dtype)
-
-    aircraft = body.getField("aircraft") if "aircraft" in names else F.lit(None)
-    n_aircraft = F.when(aircraft.isNotNull(), F.size(aircraft))
-    dropped = F.array_sort(F.array_except(
-        F.flatten(F.coalesce(element_keys(), F.array().cast("array<array<string>>"))), kept))
-    rows = valid.select(
-        "path", "feed_id", "snapshot_ts",
-        top("now", "double").alias("snapshot_now"),
-        top("messages", "bigint").alias("snapshot_messages"),
-        n_aircraft.cast("int").alias("n_aircraft"),
-        dropped.alias("dropped_fields"))
-    return rows.dropDuplicates(["path"])
+    names = F.coalesce(F.col("fields.field"), F.array().cast("array<string>"))
+    dropped = F.array_sort(F.array_except(names, _name_array(ingest.element_field_names(saved))))
+    return bodies.select("path", "feed_id", "snapshot_ts", "snapshot_now", "snapshot_messages", F.col("n_aircraft").cast("int").alias("n_aircraft"),
+                         dropped.alias("dropped_fields")).dropDuplicates(["path"])
 
 
 def feed_distance(obs: DataFrame, feeds: DataFrame) -> DataFrame:

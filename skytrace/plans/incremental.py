@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skytrace.operators import ingest, quality, storage, traffic
+from skytrace.operators import ingest, storage, traffic
 from skytrace.plans.store import ObservationStore, ensure_schema
 from skytrace.session import stage_table
 from skytrace.sources import landing
@@ -95,7 +95,7 @@ def schema_evolution_merge(spark: SparkSession, files: DataFrame, workdir: str)
     replace_days(files, saved, table, f"{workdir}/quarantine/first")
 
     valid = landing.valid_files(landing.classify(files))
-    keys = valid.select(F.col("snapshot_ts").cast("date").alias("day"), F.explode(quality.element_keys()).alias("keys"))
+    keys = valid.select(F.col("snapshot_ts").cast("date").alias("day"), F.explode(ingest.element_keys()).alias("keys"))
     known = F.array(*(F.lit(n) for n in ingest.element_field_names(saved)))
     new = (keys.select("day", F.posexplode("keys").alias("place", "field")).filter(~F.array_contains(known, F.col("field")))
            .groupBy("day", "field").agg(F.max("place").alias("place")).collect())

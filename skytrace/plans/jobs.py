@@ -8,6 +8,7 @@ application and every later job reads its Parquet output.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from skytrace.operators import acquire, behaviour, events, fetch, fleet, identit
 from skytrace.plans import incremental
 from skytrace.plans.ingest_job import ingest_folder
 from skytrace.plans.store import ObservationStore, ensure_schema
-from skytrace.session import new_workdir, stage_table
+from skytrace.session import lasting_root, new_workdir, stage_table
 from skytrace.streaming import fetch_status, ingest_stream, live_flights, windows
 from skytrace.streaming import sources as streaming_sources
 from skytrace.sources import landing, tables
@@ -297,20 +298,16 @@ def snapshot_lag(spark: SparkSession, folder: str) -> DataFrame:
     return quality.snapshot_lag(valid_snapshots(spark, folder))
 
 
-def _valid_texts(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.valid_files(landing.classify(tables.snapshot_files(spark, folder)))
-
-
 def schema_drift_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Element fields present in raw bodies, when they appear, and whether the saved schema keeps them."""
-    saved = ingest_folder(spark, folder).schema()
-    return quality.schema_drift_fields(_valid_texts(spark, folder), saved)
+    store = ingest_folder(spark, folder)
+    return quality.schema_drift_fields(landing.valid_files(store.bodies()), store.schema())
 
 
 def read_snapshots_with_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid file read with the saved schema only, with the element fields it drops."""
-    saved = ingest_folder(spark, folder).schema()
-    return quality.read_with_schema(_valid_texts(spark, folder), saved)
+    store = ingest_folder(spark, folder)
+    return quality.read_with_schema(landing.valid_files(store.bodies()), store.schema())
 
 
 def feed_receiver_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -572,15 +569,22 @@ def live_flights_of_stream(spark: SparkSession, folder: str) -> DataFrame:
     return live_flights.read_flights(spark, live_flights.follow_flights(spark, listing, new_workdir(spark, "live")))
 
 
-def fetch_snapshots(spark: SparkSession, pending: DataFrame, feeds: DataFrame, landing_path: str) -> DataFrame:
+def fetch_snapshots(spark: SparkSession, pending: DataFrame, feeds: DataFrame, landing_path: str,
+                    headers: dict[str, str] | None = None) -> DataFrame:
     """Fetch the pending slots into the landing table at ``landing_path``; one status per URL."""
-    return fetch.fetch_into_table(spark, pending, feeds, landing_path, new_workdir(spark, "fetch"))
+    return fetch.fetch_into_table(spark, pending, feeds, landing_path, new_workdir(spark, "fetch"), headers=headers)
+
+
+def fetch_day(spark: SparkSession, folder: str, day: dt.date, headers: dict[str, str] | None = None) -> DataFrame:
+    """Fetch a day's slots of the folder's feeds and store them; later runs fetch only what is still missing."""
+    path = f"{lasting_root(spark)}/skytrace-fetched/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+    return fetch_first_day(spark, tables.feeds(spark, folder), day, path, headers)
 
 
-def fetch_first_day(spark: SparkSession, feeds: DataFrame, day: dt.date, path: str) -> DataFrame:
+def fetch_first_day(spark: SparkSession, feeds: DataFrame, day: dt.date, path: str, headers: dict[str, str] | None = None) -> DataFrame:
     """Start from nothing: fetch a day's slots, ingest and store them under ``path``, and count every stage per feed."""
     manifest = acquire.snapshot_manifest(feeds, day)
-    status = fetch_snapshots(spark, manifest, feeds, f"{path}/landing")
+    status = fetch_snapshots(spark, manifest, feeds, f"{path}/landing", headers)
     landed = landing.require_rows(spark.read.parquet(f"{path}/landing"), "fetched files")
     store = ObservationStore(spark, f"{path}/store")
     store.take_in(landed, infer_day=day)
