@@ -86,16 +86,21 @@ def flight_tracks(obs: DataFrame, gap_s: int = 900) -> DataFrame:
                     "points"))
 
 
-def takeoffs_landings(obs: DataFrame, gap_s: int = 900) -> DataFrame:
-    """Changes between ground and air within a segment, with the aircraft's position on the ground.
+def ground_states(obs: DataFrame, gap_s: int = 900) -> DataFrame:
+    """``hex``, ``snapshot_ts``, ``state`` (ground or air) and ``segment_start`` of each time that tells a state.
 
     At each time an aircraft is on the ground if any feed says so, else in the
-    air if any gives an altitude; times that tell neither are passed over.
+    air if any gives an altitude.
     """
     ground = F.max(F.coalesce(F.col("alt_baro") == fields.GROUND, F.lit(False)))
     state = F.when(ground, "ground").when(F.count("altitude") > 0, "air")
-    states = (_tracked(obs).groupBy("hex", "snapshot_ts").agg(state.alias("state")).filter("state is not null")
-              .join(segment_times(obs, gap_s), ["hex", "snapshot_ts"]))
+    return (_tracked(obs).groupBy("hex", "snapshot_ts").agg(state.alias("state")).filter("state is not null")
+            .join(segment_times(obs, gap_s), ["hex", "snapshot_ts"]))
+
+
+def takeoffs_landings(obs: DataFrame, gap_s: int = 900) -> DataFrame:
+    """Changes between ground and air within a segment, with the aircraft's position on the ground."""
+    states = ground_states(obs, gap_s)
     in_order = Window.partitionBy("hex", "segment_start").orderBy("snapshot_ts")
     changes = (states.withColumn("from_ts", F.lag("snapshot_ts").over(in_order)).withColumn("before", F.lag("state").over(in_order))
                .filter("before != state"))

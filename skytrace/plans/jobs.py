@@ -13,7 +13,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.operators import acquire, behaviour, events, fetch, fleet, identity, ingest, quality, routes, storage, tracks, traffic
+from skytrace.operators import (acquire, airfields, behaviour, events, fetch, fleet, identity, ingest, logbook, places, quality, routes,
+                                spans, storage, tracks, traffic)
 from skytrace.plans import incremental
 from skytrace.plans.ingest_job import ingest_folder
 from skytrace.plans.store import ObservationStore, ensure_schema
@@ -444,6 +445,34 @@ def flights_hidden_by_outages(spark: SparkSession, folder: str) -> DataFrame:
     return events.hidden_flights(snapshot_gaps(spark, folder), observations(spark, folder))
 
 
+def airfields_from_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Airfields, and how busy they are, from where aircraft take off and land."""
+    return airfields.airfields(stage_table(takeoffs_landings(spark, folder), "movements"))
+
+
+def flight_logbook(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per flight with callsign, aircraft, airfields, times and distance."""
+    return logbook.flight_logbook(observations(spark, folder), aircraft_identity_history(spark, folder))
+
+
+def aircraft_over_any_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct aircraft over every span of days, from the summaries kept beside the stored table."""
+    store = ingest_folder(spark, folder)
+    path, last = f"{store.path}/day-summaries", store.last_batch()
+    done = spans.read_summaries(spark, path).agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+    if done < last:
+        spans.add_summaries(store.observations(since=done + 1), path, last)
+    return spans.aircraft_over_spans(spans.read_summaries(spark, path))
+
+
+def area_traffic(spark: SparkSession, folder: str, files: int = 64) -> DataFrame:
+    """Traffic around each feed's receiver, from a copy of the observations that is stored by place."""
+    obs, path = observations(spark, folder), new_workdir(spark, "by-place")
+    places.write_by_place(obs, path, files)
+    directory = stage_table(places.file_directory(spark.read.parquet(path)), "file-directory")
+    return places.area_traffic(spark, tables.feeds(spark, folder), path, directory, places.file_directory(obs))
+
+
 def aircraft_last_position(spark: SparkSession, folder: str) -> DataFrame:
     """Latest position of every aircraft in each hour, for a map."""
     return events.last_positions(observations(spark, folder))
