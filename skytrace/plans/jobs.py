@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.operators import (acquire, airfields, behaviour, events, fetch, fleet, identity, ingest, logbook, places, quality, routes,
-                                spans, storage, tracks, traffic)
+                                shapes, spans, storage, tracks, traffic)
 from skytrace.plans import incremental
 from skytrace.plans.ingest_job import ingest_folder
 from skytrace.plans.store import ObservationStore, ensure_schema
@@ -24,6 +25,9 @@ from skytrace.streaming import sources as streaming_sources
 from skytrace.sources import landing, tables
 
 
+LOG = logging.getLogger(__name__)
+
+
 def observations(spark: SparkSession, folder: str) -> DataFrame:
     """Stored observation rows of the folder's landed snapshots."""
     return ingest_folder(spark, folder).observations()
@@ -473,6 +477,26 @@ def area_traffic(spark: SparkSession, folder: str, files: int = 64) -> DataFrame
     return places.area_traffic(spark, tables.feeds(spark, folder), path, directory, places.file_directory(obs))
 
 
+def simplified_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Flight tracks stored with far fewer points, each dropped one within 0.1 nm of the rest; logs the bytes saved."""
+    full, path = stage_table(flight_tracks(spark, folder), "tracks"), new_workdir(spark, "simplified-tracks")
+    shapes.simplified_tracks(full).write.parquet(path)
+    stored = spark.read.parquet(path)
+    sizes = [storage.data_file_bytes(spark, p) for p in (full.inputFiles()[0].rsplit("/", 1)[0], path)]
+    LOG.info("simplified tracks take %d bytes, full ones %d", *reversed(sizes))
+    return stored
+
+
+def smoothed_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Flight tracks with false positions marked and the measuring error smoothed out of the others."""
+    return shapes.smoothed_tracks(flight_tracks(spark, folder))
+
+
+def similar_past_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """For each flight the five earlier flights whose paths were most like it."""
+    return shapes.similar_past_flights(stage_table(flight_tracks(spark, folder), "tracks"))
+
+
 def aircraft_last_position(spark: SparkSession, folder: str) -> DataFrame:
     """Latest position of every aircraft in each hour, for a map."""
     return events.last_positions(observations(spark, folder))
