@@ -1,27 +1,18 @@
 """Language-model scoring by prediction by partial matching (PPM).
 
-A text is coded token by token, from the most specific context to the least:
-
-1. The words of the text so far (adaptive).  The more new words it has shown,
-   the likelier the escape to the next level.
-2. The word counts of the training texts (pretrained).  They escape with the
-   probability of method C: distinct words against all.
-3. The word's bytes.  Each is looked up after the longest context that the
-   byte trie knows, up to ``MAX_ORDER`` bytes, and escapes to a shorter one
-   if it never followed there; bytes that the longer context had seen are
-   excluded then.  Contexts start anew at each word.
-
-The trie learns each distinct word once, since it only has to spell new ones.
-So levels 2 and 3 cost the same wherever a word stands: each distinct word of
-the corpus is scored once, and a text's score is a sum over its words.
-
-Frequent words are looked up in a dictionary on the executors.  A word is
-frequent if it makes up at least 1 / ``FREQUENT_WORDS`` of all tokens, so
-there are never more than that many.  All other words are scored by a join.
-Likewise contexts that precede at least ``MIN_SHARE`` of all coded bytes are
-looked up in a trie on the executors: at most 1 / MIN_SHARE for each order.
-Words with any other context get what follows it by a join, so the model knows
-every context of the training texts, however many there are.
+The model predicts each byte of the running text from the five bytes before
+it, across words.  It looks up how often each byte followed that context in the
+training texts, and escapes to the next shorter context if this one never did;
+bytes that the longer context had seen are excluded then.  Counts turn into
+probabilities by method D: a byte seen n times of N gets (2n - 1) / 2N, an
+escape from a context with d different bytes d / 2N.
+
+A prediction depends on six bytes only, the window.  So each distinct window
+of the corpus is scored once, and a text's score is a sum over its windows.
+
+What every task needs has a fixed size: the most frequent contexts, windows
+and words are looked up in memory, all others by joins.  These sizes only
+affect speed, as both ways give the same scores.
 """
 
 from __future__ import annotations
@@ -39,14 +30,12 @@ from skytrace.llm.text import slices, utf8
 from skytrace.session import stage_table
 
 MAX_ORDER = 5
-MIN_SHARE = 5e-7
-FREQUENT_WORDS = 200_000
+HELD_PAIRS = 2_000_000       # pairs of context and byte, and windows, that every task holds
+HELD_WORDS = 200_000
 TASK_WORDS = 400_000         # distinct words a task counts before it passes them on
-BUFFERED_PAIRS = 1 << 22
+BUFFERED = 1 << 22           # windows that a task holds before it adds them up
 END = b"\n"                  # the token after the last word; no word contains it
-SPACE = 0x20                 # starts and ends each word's bytes
 ALPHABET = 256
-FIRST_WORDS = 20            # new words a text is taken to have shown before its first
 PRIOR = 0.1                  # added to each word's count in the unigram score
 
 
@@ -55,42 +44,32 @@ def words(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
-def pair_keys(batch: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each coded byte of each word with its context, for every order from the longest down.
+def windows(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of the texts with the ``MAX_ORDER`` bytes before it, packed into one number, and the text that it is in.
 
-    Yields (positions, keys).  A position is a byte's place in the coded
-    batch; a key packs the order, the context and the byte, so that keys of
-    one context are neighbours.  A word is coded as its bytes and a space,
-    ``END`` as itself alone.  The context may reach back to the space that
-    precedes the word.
+    A text is coded as its words with a space between them, then ``END``.  Its
+    first byte follows the end of another text.
     """
-    coded = b"".join(b" " + w + (b"" if w == END else b" ") for w in batch)
-    raw = np.frombuffer(coded, dtype=np.uint8).astype(np.uint64)
-    offset = places(batch)
+    coded = [END * MAX_ORDER + b" ".join(own) + END for own in texts]
+    raw = np.frombuffer(b"".join(coded), dtype=np.uint8).astype(np.int64)
+    sizes = np.array([len(c) for c in coded], dtype=np.int64)
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    at = np.flatnonzero(np.arange(len(raw)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= MAX_ORDER)
+    window = np.zeros(len(at), dtype=np.int64)
+    for back in range(MAX_ORDER + 1):
+        window |= raw[at - back] << 8 * back
+    return window, owner[at]
+
+
+def pair_keys(window: np.ndarray) -> Iterator[np.ndarray]:
+    """The coded byte with its context, for every order from the longest down; keys of one context are neighbours."""
     for order in range(MAX_ORDER, -1, -1):
-        at = np.flatnonzero(offset >= max(order, 1))
-        key = np.full(len(at), order << 8 * (MAX_ORDER + 1), dtype=np.uint64)
-        for back in range(order + 1):
-            key |= raw[at - back] << np.uint64(8 * back)
-        yield at, key
+        yield window & ((1 << 8 * (order + 1)) - 1) | order << 8 * (MAX_ORDER + 1)
 
 
-def places(batch: list[bytes]) -> np.ndarray:
-    """For each byte of the coded batch, how many bytes of its own word precede it."""
-    sizes = np.array([len(w) + (1 if w == END else 2) for w in batch], dtype=np.int64)
-    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-
-
-def owners(batch: list[bytes]) -> np.ndarray:
-    """For each byte of the coded batch, the number of its word."""
-    return np.repeat(np.arange(len(batch)), [len(w) + (1 if w == END else 2) for w in batch])
-
-
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    found, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(place, weights=np.concatenate(counts), minlength=len(found)).astype(np.int64)
 
 
 @dataclass
@@ -111,72 +90,55 @@ class Trie:
     @classmethod
     def build(cls, pairs: np.ndarray, counts: np.ndarray) -> Trie:
         order = np.argsort(pairs)
-        pairs, counts = pairs[order].astype(np.uint64), counts[order].astype(np.float64)
-        contexts, first, distinct = np.unique(pairs >> np.uint64(8), return_index=True, return_counts=True)
+        pairs, counts = pairs[order], counts[order].astype(np.float64)
+        contexts, first, distinct = np.unique(pairs >> 8, return_index=True, return_counts=True)
         total = np.add.reduceat(counts, first) if len(first) else np.zeros(0)
-        level = pairs >> np.uint64(8 * (MAX_ORDER + 1))
-        inner = (np.uint64(1) << (np.uint64(8) * level)) - np.uint64(1)        # the context without its oldest byte, and the byte
-        shorter = (level - np.uint64(1) << np.uint64(8 * (MAX_ORDER + 1))) | (pairs & inner)
+        level = pairs >> 8 * (MAX_ORDER + 1)
+        shorter = level - 1 << 8 * (MAX_ORDER + 1) | pairs & (1 << 8 * level) - 1      # without the oldest byte
         deeper = np.flatnonzero(level > 0)
         below = np.zeros(len(pairs))
         below[deeper] = counts[np.searchsorted(pairs, shorter[deeper])]
         shared = np.add.reduceat(below, first) if len(first) else np.zeros(0)
         return cls(pairs, counts, contexts, total, distinct.astype(np.float64), shared)
 
-    def log10_probability(self, batch: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word's bytes."""
-        return self.spell(batch)[0]
-
-    def spell(self, batch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 probability of each word's bytes, and whether the trie has all contexts that it depends on."""
-        owner = owners(batch)
-        complete = np.ones(len(batch), dtype=bool)
-        size = len(owner)
-        logs, coded = np.zeros(size), places(batch) == 0          # the leading space is given
+    def score(self, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log10 probability of each window's byte, and whether the trie has all contexts that it depends on."""
+        size = len(window)
+        logs, coded, complete = np.zeros(size), np.zeros(size, dtype=bool), np.ones(size, dtype=bool)
         gone, seen = np.zeros(size), np.zeros(size)               # sum and number of excluded bytes
-        for at, key in pair_keys(batch) if len(self.pairs) else ():
-            open_ = ~coded[at]
-            at, key = at[open_], key[open_]
-            context, known = self._find(key >> np.uint64(8))
-            complete[owner[at[~known]]] = False
-            at, key, context = at[known], key[known], context[known]
+        for keys in pair_keys(window):
+            at = np.flatnonzero(~coded)
+            context, known = self._find(keys[at] >> 8)
+            complete[at[~known]] = False
+            at, context = at[known], context[known]
             fresh = self.distinct[context] - seen[at]             # bytes not seen in the longer context
-            weight = self.total[context] - gone[at] + fresh
-            pair = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-            hit = self.pairs[pair] == key
-            logs[at[hit]] += np.log10(self.counts[pair[hit]] / weight[hit])
+            weight = 2 * (self.total[context] - gone[at])
+            pair = np.minimum(np.searchsorted(self.pairs, keys[at]), len(self.pairs) - 1)
+            hit = self.pairs[pair] == keys[at]
+            logs[at[hit]] += np.log10((2 * self.counts[pair[hit]] - 1) / weight[hit])
             coded[at[hit]] = True
             escape = ~hit & (fresh > 0)
             logs[at[escape]] += np.log10(fresh[escape] / weight[escape])
             gone[at], seen[at] = self.shared[context], self.distinct[context]
         logs[~coded] -= np.log10(np.maximum(ALPHABET - seen[~coded], 1))
-        return np.bincount(owner, weights=logs, minlength=len(batch)), complete
+        return logs, complete
 
     def _find(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of each context, and whether it is there at all."""
+        if not len(self.contexts):
+            return np.zeros(len(contexts), dtype=np.int64), np.zeros(len(contexts), dtype=bool)
         place = np.minimum(np.searchsorted(self.contexts, contexts), len(self.contexts) - 1)
         return place, self.contexts[place] == contexts
 
-    def missing(self, batch: list[bytes]) -> pa.ListArray:
-        """For each word, its contexts that the trie does not have."""
-        owner = owners(batch)
-        places_, contexts = [], []
-        for at, key in pair_keys(batch):
-            context = key >> np.uint64(8)
-            new = ~self._find(context)[1]
-            places_.append(owner[at[new]])
-            contexts.append(context[new])
-        word, context = np.concatenate(places_), np.concatenate(contexts)
-        order = np.lexsort((context, word))
-        word, context = word[order], context[order]
-        first = np.r_[True, (word[1:] != word[:-1]) | (context[1:] != context[:-1])][:len(word)]
-        sizes = np.bincount(word[first], minlength=len(batch))
-        return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)),
-                                        pa.array(context[first].view(np.int64)))
-
-    def extended(self, pairs: np.ndarray, counts: np.ndarray, batch: list[bytes]) -> Trie:
-        """A trie of further pairs and of those here that the words of a batch may ask for."""
-        asked = np.unique(np.concatenate([key >> np.uint64(8) for _, key in pair_keys(batch)]))
+    def missing(self, window: np.ndarray) -> pa.ListArray:
+        """For each window, its contexts that the trie does not have."""
+        contexts = np.stack([keys >> 8 for keys in pair_keys(window)], axis=1)
+        new = ~self._find(contexts.ravel())[1].reshape(contexts.shape)
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(new.sum(axis=1))].astype(np.int32)), pa.array(contexts[new]))
+
+    def extended(self, pairs: np.ndarray, counts: np.ndarray, window: np.ndarray) -> Trie:
+        """A trie of further pairs and of those here that the windows may ask for."""
+        asked = np.unique(np.concatenate([keys >> 8 for keys in pair_keys(window)]))
         own = np.repeat(np.isin(self.contexts, asked), self.distinct.astype(np.int64))
         pairs, first = np.unique(pairs, return_index=True)
         return Trie.build(np.r_[self.pairs[own], pairs], np.r_[self.counts[own], counts[first]])
@@ -207,58 +169,91 @@ def count_words(docs: DataFrame, training: str, text_col: str) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, counts, waiting = [], [], 0
-    for batch in batches:
-        for _, key in pair_keys(utf8(batch.column(0))):
-            keys.append(key)
-            counts.append(np.ones(len(key), dtype=np.int64))
-            waiting += len(key)
-        if waiting > BUFFERED_PAIRS:
-            k, c = _summed(np.concatenate(keys), np.concatenate(counts))
-            keys, counts, waiting = [k], [c], 0
+def _counted(weighted: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Sums of ``n`` for each ``key`` of a task, of which it holds a bounded number."""
+    packed = lambda key, n: pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], names=["key", "n"])
+    keys, counts = [], []
+    for key, n in weighted:
+        keys.append(key)
+        counts.append(n)
+        if sum(map(len, keys)) > BUFFERED:
+            key, n = _summed(keys, counts)
+            keys, counts = [key], [n]
+            if len(key) > BUFFERED // 2:
+                yield packed(key, n)
+                keys, counts = [], []
     if keys:
-        k, c = _summed(np.concatenate(keys), np.concatenate(counts))
-        yield pa.RecordBatch.from_arrays([pa.array(k.view(np.int64)), pa.array(c)], names=["pair", "n"])
+        yield packed(*_summed(keys, counts))
 
 
-def train(vocabulary: DataFrame) -> tuple[Trie, DataFrame]:
-    """Count contexts in the words of a vocabulary that occur in training texts (``n`` over 0).
+def count_windows(docs: DataFrame, training: str, text_col: str) -> DataFrame:
+    """``key`` (a window), ``n``: how often each occurs in training texts; 0 if only in others."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def weighted() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for batch in batches:
+                for part in slices(batch):
+                    window, owner = windows([words(t) for t in utf8(part.column(0))])
+                    yield window, np.array(part.column(1).to_pylist(), dtype=bool)[owner].astype(np.int64)
+        yield from _counted(weighted())
+
+    return docs.select(text_col, training).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def least_held(table: DataFrame, count: str, size: Column, held: int) -> int:
+    """The least ``count``, a power of two, such that rows with at least that count have a total ``size`` of at most ``held``."""
+    sizes = (table.filter(F.col(count) > 0).groupBy(F.floor(F.log2(F.col(count) + 0.5)).alias("power")).agg(F.sum(size).alias("size")).collect())
+    least = total = 0
+    for row in sorted(sizes, key=lambda r: -r.power):
+        total += row["size"]
+        if total > held:
+            return 2 ** (row.power + 1)
+        least = 2 ** row.power
+    return max(least, 1)
+
+
+def train(counted: DataFrame) -> tuple[Trie, DataFrame]:
+    """Count contexts in windows that occur in training texts (``n`` over 0).
 
     Returns the trie of frequent contexts, and all others as ``context`` and
     ``pairs``, an array of ``pair`` and ``n``.  A context is never split, and
     shorter ones are at least as frequent, so what the trie has is complete.
     """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _counted((keys, b.column(1).to_numpy()) for b in batches for keys in pair_keys(b.column(0).to_numpy()))
+
     contexts = stage_table(
-        vocabulary.filter("n > 0").mapInArrow(_count_pairs, "pair long, n long")
-        .groupBy("pair").agg(F.sum("n").alias("n"))
+        counted.filter("n > 0").mapInArrow(run, "key long, n long").groupBy(F.col("key").alias("pair")).agg(F.sum("n").alias("n"))
         .groupBy(F.shiftright("pair", 8).alias("context"))
         .agg(F.sum("n").alias("total"), F.collect_list(F.struct("pair", "n")).alias("pairs")), "contexts")
-    coded = contexts.filter("context = 0").agg(F.max("total")).first()[0] or 0      # the empty context precedes every byte
-    frequent = F.col("total") >= coded * MIN_SHARE
+    frequent = F.col("total") >= least_held(contexts, "total", F.size("pairs"), HELD_PAIRS)
     kept = contexts.filter(frequent).select(F.inline("pairs")).toArrow()
     return (Trie.build(kept.column("pair").to_numpy(), kept.column("n").to_numpy()),
             contexts.filter(~frequent).select("context", "pairs"))
 
 
-def occurrences(tokens: list[bytes]) -> tuple[np.ndarray, dict[bytes, int]]:
-    """For each token, how often it stands before in the list; and how often in all."""
-    times: dict[bytes, int] = {}
-    before = np.empty(len(tokens), dtype=np.int64)
-    for i, token in enumerate(tokens):
-        before[i] = times.get(token, 0)
-        times[token] = before[i] + 1
-    return before, times
+def score_windows(counted: DataFrame) -> DataFrame:
+    """``key``, ``n``, ``score``: log10 probability of the last byte of each window after the others."""
+    frequent, rare = train(counted)
+    trie = counted.sparkSession.sparkContext.broadcast(frequent)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            window = batch.column(0).to_numpy()
+            logs, complete = trie.value.score(window)
+            missing = trie.value.missing(window[~complete]).take(pa.array(np.cumsum(~complete) - 1, mask=complete))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(logs), missing], names=["key", "n", "score", "missing"])
 
+    def completed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            window, pairs = batch.column(0).to_numpy(), batch.column(2).flatten()
+            full = trie.value.extended(pairs.field("pair").to_numpy(), pairs.field("n").to_numpy(), window)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(full.score(window)[0])], names=["key", "n", "score"])
 
-def adaptive(before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """At each token of a text: the probability to escape from the text's own words, and that of the token among them."""
-    position = np.arange(len(before))
-    new = np.cumsum(before == 0) - (before == 0)
-    escapes = (FIRST_WORDS + new) / (FIRST_WORDS + position)
-    # a text of new words only leaves nothing for a repeat but what one more word would
-    escapes = np.minimum(escapes, 1 - 0.5 / (FIRST_WORDS + position))
-    return escapes, (1 - escapes) * before / np.maximum(position, 1)
+    first = stage_table(counted.select("key", "n").mapInArrow(scored, "key long, n long, score double, missing array<long>"), "window-scores")
+    others = (first.select("key", "n", F.explode("missing").alias("context")).join(rare, "context", "left")
+              .groupBy("key", "n").agg(F.flatten(F.collect_list("pairs")).alias("pairs")))
+    return first.filter("missing is null").drop("missing").unionByName(
+        stage_table(others.mapInArrow(completed, "key long, n long, score double"), "rare-window-scores"))
 
 
 def score(docs: DataFrame, training: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -271,96 +266,68 @@ def score(docs: DataFrame, training: str, id_col: str = "doc_id", text_col: str
     the PPM model.  Null texts count as empty.  Repeated ids are scored each
     for itself.  Without training texts every byte is equally likely.
     """
+    spark = docs.sparkSession
     vocabulary = stage_table(count_words(docs, training, text_col), "word-counts")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    spark = docs.sparkSession
-    frequent_contexts, rare_contexts = train(vocabulary)
-    trie = spark.sparkContext.broadcast(frequent_contexts)
-    escape = distinct / (total + distinct) if total else 1.0
-
-    def rated(count: np.ndarray, spelling: np.ndarray) -> list[pa.Array]:
-        with np.errstate(divide="ignore"):               # very long words spell to zero
-            found = np.log10((1 - escape) * count / max(total, 1) + escape * 10 ** spelling)
-        return [pa.array(np.log10((count + PRIOR) / (total + PRIOR * (distinct + 1)))), pa.array(found)]
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = utf8(batch.column(0))
-            spelling, complete = trie.value.spell(found)
-            open_ = np.flatnonzero(~complete)
-            lists = pa.nulls(len(found), pa.list_(pa.int64()))
-            if len(open_):
-                place = np.cumsum(~complete) - 1
-                lists = trie.value.missing([found[i] for i in open_]).take(pa.array(place, mask=complete))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *rated(batch.column(1).to_numpy(), spelling), lists],
-                names=["word", "n", "base", "ppm", "missing"])
-
-    def completed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, pairs = utf8(batch.column(0)), batch.column(2).flatten()
-            full = trie.value.extended(pairs.field("pair").to_numpy().view(np.uint64), pairs.field("n").to_numpy(), found)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *rated(batch.column(1).to_numpy(), full.log10_probability(found))],
-                names=["word", "n", "base", "ppm"])
-
-    fields = "word string, n long, base double, ppm double"
-    first = stage_table(vocabulary.mapInArrow(scored, f"{fields}, missing array<long>"), "word-scores")
-    others = (first.select("word", "n", F.explode("missing").alias("context")).join(rare_contexts, "context", "left")
-              .groupBy("word", "n").agg(F.flatten(F.collect_list("pairs")).alias("pairs")))
-    scores = first.filter("missing is null").drop("missing").unionByName(
-        stage_table(others.mapInArrow(completed, fields), "rare-word-scores"))
-    frequent = F.col("n") * FREQUENT_WORDS >= F.lit(max(total, 1))
-    head = scores.filter(frequent).toArrow()
+    based = vocabulary.withColumn("base", F.log10((F.col("n") + PRIOR) / F.lit(total + PRIOR * (distinct + 1))))
+    known_words = F.col("n") >= least_held(vocabulary, "n", F.lit(1), HELD_WORDS)
+    rated = score_windows(stage_table(count_windows(docs, training, text_col), "window-counts"))
+    known_windows = F.col("n") >= least_held(rated, "n", F.lit(1), HELD_PAIRS)
+    head, top = based.filter(known_words).toArrow(), rated.filter(known_windows).select("key", "score").toArrow().sort_by("key")
     shared = spark.sparkContext.broadcast((
-        {w: i for i, w in enumerate(utf8(head.column("word").combine_chunks()))},
-        head.column("base").to_numpy(), head.column("ppm").to_numpy()))
+        {w: i for i, w in enumerate(utf8(head.column("word").combine_chunks()))}, head.column("base").to_numpy(),
+        top.column("key").to_numpy(), top.column("score").to_numpy()))
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, base, ppm = shared.value
+        number, base, held, logs = shared.value
         for batch in batches:
             for part in slices(batch):
-                sums, rare, sizes = [], [], []
-                for text in utf8(part.column(3)):
-                    tokens = [*words(text), END]
-                    before, times = occurrences(tokens)
-                    escapes, repeated = adaptive(before)
-                    found = np.array([number.get(w, -1) for w in tokens])
-                    hit, new = found >= 0, (found < 0) & (before == 0)
-                    frequent = found[hit]
-                    own = np.log10(repeated[hit] + escapes[hit] * 10 ** ppm[frequent]).sum()
-                    own += np.log10(repeated[~hit & ~new]).sum() + np.log10(escapes[new]).sum()
-                    others = [tokens[i] for i in np.flatnonzero(new).tolist()]
-                    sums.append((len(tokens), len(frequent), base[frequent].sum(), own))
-                    rare.append([(w, times[w]) for w in others])
-                    sizes.append(len(others))
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)),
-                    pa.StructArray.from_arrays(
-                        [pa.array([w for c in rare for w, _ in c], pa.binary()).cast(pa.string()),
-                         pa.array([n for c in rare for _, n in c], pa.int64())], names=["word", "times"]))
-                tokens, known, by_base, by_ppm = zip(*sums)
+                texts = [words(t) for t in utf8(part.column(3))]
+                counts = [Counter([*own, END]) for own in texts]
+                places = [np.array([number.get(w, -1) for w in c]) for c in counts]
+                times = [np.array(list(c.values())) for c in counts]
+                found = [(int(n[p >= 0].sum()), float((n * base[p])[p >= 0].sum()) if len(base) else 0.0) for p, n in zip(places, times)]
+                rare = [[(w, n) for (w, n), p in zip(c.items(), at.tolist()) if p < 0] for c, at in zip(counts, places)]
+
+                window, owner = windows(texts)
+                each, back = np.unique(window, return_inverse=True)
+                place = np.minimum(np.searchsorted(held, each), max(len(held) - 1, 0))
+                hit = held[place] == each if len(held) else np.zeros(len(each), dtype=bool)
+                value = np.where(hit, logs[place], 0.0) if len(held) else np.zeros(len(each))
+                open_ = np.flatnonzero(~hit[back])
+                pairs, again = np.unique(np.stack([owner[open_], window[open_]]), axis=1, return_counts=True)
+                sizes = np.bincount(pairs[0], minlength=len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), part.column(2), pa.array(tokens, pa.int64()),
-                     pa.array(known, pa.int64()), pa.array(by_base, pa.float64()), pa.array(by_ppm, pa.float64()), lists],
-                    names=["_row", "_id", "_training", "tokens", "known", "base", "ppm", "rare"])
+                    [part.column(0), part.column(1), part.column(2), pa.array([len(t) + 1 for t in texts], pa.int64()),
+                     pa.array([k for k, _ in found], pa.int64()), pa.array([b for _, b in found], pa.float64()),
+                     pa.array(np.bincount(owner, weights=value[back], minlength=len(texts))),
+                     _lists([len(r) for r in rare], pa.array([w for r in rare for w, _ in r], pa.binary()).cast(pa.string()),
+                            pa.array([n for r in rare for _, n in r], pa.int64())),
+                     _lists(sizes, pa.array(pairs[1]), pa.array(again.astype(np.int64)))],
+                    names=["_row", "_id", "_training", "tokens", "known", "base", "ppm", "words", "windows"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"),
                        F.col(training).alias("_training"), F.col(text_col).alias("_text"))
     parts = stage_table(rows.mapInArrow(
-        looked_up, f"_row long, _id {id_type}, _training boolean, tokens long, known long, base double, "
-                   "ppm double, rare array<struct<word: string, times: long>>"), "text-scores")
-    rest = (parts.select("_row", F.inline("rare")).join(scores.filter(~frequent), "word")
-            .groupBy("_row").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-                                 F.sum(F.col("times") * F.col("base")).alias("more_base"),
-                                 F.sum("ppm").alias("more_ppm")))
+        looked_up, f"_row long, _id {id_type}, _training boolean, tokens long, known long, base double, ppm double, "
+                   "words array<struct<key: string, times: long>>, windows array<struct<key: long, times: long>>"), "text-scores")
+    more_words = (parts.select("_row", F.inline("words")).join(based.filter(~known_words).withColumnRenamed("word", "key"), "key")
+                  .groupBy("_row").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
+                                       F.sum(F.col("times") * F.col("base")).alias("more_base")))
+    more_windows = (parts.select("_row", F.inline("windows")).join(rated.filter(~known_windows), "key")
+                    .groupBy("_row").agg(F.sum(F.col("times") * F.col("score")).alias("more_ppm")))
 
     def plus(name: str) -> Column:
         return F.col(name) + F.coalesce(F.col(f"more_{name}"), F.lit(0))
 
-    return (parts.drop("rare").join(rest, "_row", "left")
+    return (parts.drop("words", "windows").join(more_words, "_row", "left").join(more_windows, "_row", "left")
             .select(F.col("_id").alias(id_col), F.col("_training").alias("training"),
                     F.col("tokens").alias("n_tokens"), plus("known").alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
                     plus("base").alias("base_score"), plus("ppm").alias("score")))
+
+
+def _lists(sizes: list[int] | np.ndarray, keys: pa.Array, times: pa.Array) -> pa.ListArray:
+    """Lists of ``key`` and ``times`` with the given sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.StructArray.from_arrays([keys, times], names=["key", "times"]))
