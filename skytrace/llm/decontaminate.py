@@ -46,12 +46,16 @@ SEPARATED = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(25
 # ... as do Latin-1 signs, general punctuation, CJK punctuation and full-width signs, here in UTF-8.
 MARKS = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80-\xaf][\x80-\xbf]|\xe3\x80[\x80-\xbf]|\xef\xbc[\x80-\x8f]")
 
+# Characters of scripts that put no spaces between words, in UTF-8: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = re.compile(rb"\xe0[\xb8-\xbb][\x80-\xbf]|\xe1[\x80-\x82\x9e\x9f][\x80-\xbf]|\xe3[\x81-\x83\x90-\xbf][\x80-\xbf]"
+                      rb"|[\xe4-\xe9][\x80-\xbf]{2}|\xf0[\xa0-\xb3][\x80-\xbf]{2}")
+
 
 def plain(text: bytes | None) -> bytes:
-    """Lower-cased words of a text, joined by single spaces."""
+    """Lower-cased words of a text, joined by single spaces; each character of an unspaced script is a word."""
     found = (text or b"").decode().lower().encode().translate(SEPARATED)
     if not found.isascii():
-        found = MARKS.sub(b" ", found)
+        found = UNSPACED.sub(rb" \g<0> ", MARKS.sub(b" ", found))
     return b" ".join(found.split())
 
 

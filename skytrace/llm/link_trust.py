@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from skytrace.session import stage_table
 
 DAMPING = 0.85
-TOLERANCE = 1e-4             # largest total change of the ranks at which the iteration ends
+TOLERANCE = 1e-3             # largest change of any host's rank at which the iteration ends, in shares of what a seed starts with
 SEED_SHARE = 0.5             # of a host's pages must be allowed (blocked) for a trusted (distrusted) seed
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
 
@@ -73,22 +73,22 @@ def personalised_rank(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """``host``, ``rank``: where walks are that start at a random seed and end at any step with probability 1 - DAMPING.
 
     ``edges`` has ``source``, ``target`` and ``weight``, the weights of a
-    source adding up to 1 at most; ``seeds`` has ``host``.  Iterates until the
-    ranks change by less than ``TOLERANCE`` in total.  Without seeds there are
-    no rows.
+    source adding up to 1 at most; ``seeds`` has ``host``.  How far a seed's
+    rank travels does not depend on the number of seeds.  Without seeds there
+    are no rows.
     """
     count = seeds.count()
     ranks = stage_table(seeds.select("host", F.lit((1 - DAMPING) / max(count, 1)).alias("seed"))
                         .withColumn("rank", F.col("seed")), "ranks")
-    change = float(count > 0)
-    while change > TOLERANCE:
+    change, least = float(count > 0), TOLERANCE * (1 - DAMPING) / max(count, 1)
+    while change > least:
         flow = (edges.join(ranks, edges.source == ranks.host).groupBy(F.col("target").alias("host"))
                 .agg(F.sum(DAMPING * F.col("weight") * F.col("rank")).alias("flow")))
         seed, old = F.coalesce("seed", F.lit(0.0)), F.coalesce("rank", F.lit(0.0))
         new = seed + F.coalesce("flow", F.lit(0.0))
         ranks = stage_table(ranks.join(flow, "host", "full").select(
             "host", seed.alias("seed"), new.alias("rank"), F.abs(new - old).alias("change")), "ranks")
-        change = ranks.agg(F.sum("change")).first()[0]
+        change = ranks.agg(F.max("change")).first()[0]
         ranks = ranks.drop("change")
     return ranks.select("host", "rank")
 

@@ -217,6 +217,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int
                          .agg((F.max("component_id") == F.col("_marked")).alias("_stays"), F.count(F.lit(1)).alias("_rows"))
                          .filter("not _stays or _rows > 1"), "marked-ids")
     rows = docs.join(marked, docs[id_col] == marked["_marked"], "left")
-    once = rows.filter("_marked is null").select(docs["*"])
-    repeated = rows.filter("_stays").select(docs["*"]).dropDuplicates([id_col])
+    once = rows.filter(marked["_marked"].isNull()).select(docs["*"])
+    repeated = rows.filter(marked["_stays"]).select(docs["*"]).dropDuplicates([id_col])
     return once.union(repeated)

@@ -84,3 +84,12 @@ def test_hashes_depend_on_the_words_alone(monkeypatch):
         grams = [dc.gram_hashes(j, 3).tolist() for j in joined]
         assert [len(g) for g in grams] == [2, 4, 0, 0, 0, 0] and grams[0] == grams[1][1:3]
         assert len(set(grams[1])) == 4 and dc.gram_hashes(b"one", 1)[0] == dc.gram_hashes(joined[1], 1)[1]
+
+
+def test_copies_in_scripts_without_spaces(spark):
+    """Sentences made up for the test; the second text holds the item between other clauses."""
+    item = "水は百度で沸騰し、零度で凍ります。"
+    texts = ["今日は天気がいいので散歩に行きました。", f"先生は言った、{item}それから帰った。", "plain words only"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = dc.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == [1]
