@@ -189,12 +189,20 @@ def _counted(weighted: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.R
 def count_windows(docs: DataFrame, training: str, text_col: str) -> DataFrame:
     """``key`` (a window), ``n``: how often each occurs in training texts; 0 if only in others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def weighted() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for batch in batches:
-                for part in slices(batch):
-                    window, owner = windows([words(t) for t in utf8(part.column(0))])
-                    yield window, np.array(part.column(1).to_pylist(), dtype=bool)[owner].astype(np.int64)
-        yield from _counted(weighted())
+        held, size = [], 0
+        for part in (part for batch in batches for part in slices(batch)):
+            window, owner = windows([words(t) for t in utf8(part.column(0))])
+            held.append(window << 1 | np.array(part.column(1).to_pylist(), dtype=bool)[owner])
+            size += len(window)
+            if size > BUFFERED:
+                yield counted(held)
+                held, size = [], 0
+        if held:
+            yield counted(held)
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, times = np.unique(np.concatenate(held), return_counts=True)       # the last bit tells training texts
+        return pa.RecordBatch.from_arrays([pa.array(found >> 1), pa.array(times * (found & 1))], names=["key", "n"])
 
     return docs.select(text_col, training).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -290,20 +298,21 @@ def score(docs: DataFrame, training: str, id_col: str = "doc_id", text_col: str
                 rare = [[(w, n) for (w, n), p in zip(c.items(), at.tolist()) if p < 0] for c, at in zip(counts, places)]
 
                 window, owner = windows(texts)
-                each, back = np.unique(window, return_inverse=True)
+                each, again = np.unique(window << 8 | owner, return_counts=True)         # a slice has 256 texts at most
+                each, owner = each >> 8, each & 0xFF
                 place = np.minimum(np.searchsorted(held, each), max(len(held) - 1, 0))
                 hit = held[place] == each if len(held) else np.zeros(len(each), dtype=bool)
-                value = np.where(hit, logs[place], 0.0) if len(held) else np.zeros(len(each))
-                open_ = np.flatnonzero(~hit[back])
-                pairs, again = np.unique(np.stack([owner[open_], window[open_]]), axis=1, return_counts=True)
-                sizes = np.bincount(pairs[0], minlength=len(texts))
+                value = np.where(hit, logs[place] * again, 0.0) if len(held) else np.zeros(len(each))
+                open_ = np.flatnonzero(~hit)
+                open_ = open_[np.argsort(owner[open_], kind="stable")]
+                sizes = np.bincount(owner[open_], minlength=len(texts))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), part.column(2), pa.array([len(t) + 1 for t in texts], pa.int64()),
                      pa.array([k for k, _ in found], pa.int64()), pa.array([b for _, b in found], pa.float64()),
-                     pa.array(np.bincount(owner, weights=value[back], minlength=len(texts))),
+                     pa.array(np.bincount(owner, weights=value, minlength=len(texts))),
                      _lists([len(r) for r in rare], pa.array([w for r in rare for w, _ in r], pa.binary()).cast(pa.string()),
                             pa.array([n for r in rare for _, n in r], pa.int64())),
-                     _lists(sizes, pa.array(pairs[1]), pa.array(again.astype(np.int64)))],
+                     _lists(sizes, pa.array(each[open_]), pa.array(again[open_]))],
                     names=["_row", "_id", "_training", "tokens", "known", "base", "ppm", "words", "windows"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
