@@ -4,11 +4,13 @@ Pre-tokens that a task has not met before are merged together: their symbols
 lie one after the other in one array.  In each round every pre-token applies
 its own lowest-ranked pair, wherever that occurs in it, and all pre-tokens do
 so at once.  A pre-token without a pair left is done; its surviving symbols
-are its tokens.
+are its tokens.  Very long pre-tokens need too many rounds for that: for them
+only the places next to the last merges are looked at again.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
@@ -22,8 +24,13 @@ from pyspark.sql import DataFrame
 from skytrace.llm.text import slices, utf8
 
 REMEMBERED = 500_000         # pre-tokens whose counts a task keeps
+LONG_BYTES = 1000            # from this length on a pre-token is merged by itself
 NO_PAIR = np.iinfo(np.int64).max
 
+# Capitals that Unicode 16 gave a small letter: U+A7CB (to U+0264) and U+A7DC (to U+019B).  The last entry lower-cases
+# a capital sigma by itself, so that it never takes its final form.
+LOWER = str.maketrans({"\ua7cb": "\u0264", "\ua7dc": "\u019b", "Σ": "σ"})
+
 
 def byte_symbols() -> list[str]:
     """The printable character that byte-level vocabularies write for each byte.
@@ -50,6 +57,7 @@ class WordVocabulary:
         order = np.argsort(pairs)
         self.pairs, self.ranks = pairs[order], order
         self.merged = np.array([ids[a + b] for a, b in merges])
+        self.rank_of = dict(zip(pairs.tolist(), range(len(pairs))))
         # white space as Unicode defines it, without the separators 1C to 1F
         words = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pattern = regex.compile(words["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
@@ -61,14 +69,49 @@ class WordVocabulary:
         parts = self.special.split(text)
         found = []
         for part in parts:
-            # each letter is lower-cased by itself, so a sigma never takes its final form
-            plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            plain = unicodedata.normalize("NFC", part).translate(LOWER).lower()
             found += self.pattern.findall(plain)
         return found, len(parts) - 1
 
     def count(self, pretokens: list[str]) -> np.ndarray:
         """Number of tokens of each (non-empty) pre-token."""
         raw = [p.encode() for p in pretokens]
+        counts = np.zeros(len(raw), dtype=np.int64)
+        short = [i for i, r in enumerate(raw) if len(r) < LONG_BYTES]
+        for i in {*range(len(raw))}.difference(short):
+            counts[i] = self._count_long(raw[i])
+        if short:
+            counts[short] = self._count_together([raw[i] for i in short])
+        return counts
+
+    def _count_long(self, raw: bytes) -> int:
+        """Tokens of one pre-token: its pairs wait in order of rank and place, and a merge adds the pairs beside it."""
+        data = np.frombuffer(raw, dtype=np.uint8)
+        ids = np.r_[self.inner[data[:-1]], self.last[data[-1]]]
+        ranks = self._ranks(ids, np.zeros(len(ids), dtype=np.int64))
+        at = np.flatnonzero(ranks != NO_PAIR)
+        waiting = np.sort(ranks[at] << 32 | at).tolist()
+        symbols, count, end = ids.tolist(), len(ids), len(ids)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        while waiting:
+            rank, left = divmod(heapq.heappop(waiting), 1 << 32)
+            right = after[left]
+            if right == end or self.rank_of.get(symbols[left] << 32 | symbols[right]) != rank:
+                continue                         # one of the two has been merged since
+            symbols[left], symbols[right] = int(self.merged[rank]), -1
+            after[left] = following = after[right]
+            if following < end:
+                before[following] = left
+            count -= 1
+            for first in (before[left], left):
+                if first >= 0 and after[first] < end:
+                    beside = self.rank_of.get(symbols[first] << 32 | symbols[after[first]])
+                    if beside is not None:
+                        heapq.heappush(waiting, beside << 32 | first)
+        return count
+
+    def _count_together(self, raw: list[bytes]) -> np.ndarray:
+        """Tokens of each of many pre-tokens, merged in common rounds."""
         sizes = np.array([len(r) for r in raw], dtype=np.int64)
         data = np.frombuffer(b"".join(raw), dtype=np.uint8)
         symbols = self.inner[data]

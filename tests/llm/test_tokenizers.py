@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -65,3 +66,27 @@ def test_counts_equal_the_library(spark, definition):
     expected = [(i or 0, len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids))
                 for i, t, _ in rows]
     assert sorted((r.doc_id or 0, r.n_bytes, r.n_tokens) for r in got) == sorted(expected)
+
+
+def test_every_character_counts_as_in_the_library(definition):
+    library, own = Tokenizer.from_str(definition), token_counts.WordVocabulary(definition)
+    for first in range(0, 0x32400, 0x400):
+        texts = [f"a{chr(c)} {chr(c)}b" for c in range(first, first + 0x400) if not 0xD800 <= c < 0xE000]
+        expected = [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+        found = [own.pretokens(t)[0] for t in texts]
+        words = list({w for text in found for w in text})
+        counts = dict(zip(words, own.count(words).tolist()))
+        got = [sum(map(counts.__getitem__, text)) for text in found]
+        assert got == expected, [hex(ord(t[1])) for t, a, b in zip(texts, got, expected) if a != b]
+
+
+def test_very_long_words(definition):
+    library, own = Tokenizer.from_str(definition), token_counts.WordVocabulary(definition)
+    rng = random.Random(3)
+    words = ["".join(rng.choices(letters, k=n)) for letters in ("abcdefghijklmnopqrstuvwxyz", "ab", "a", "éa日")
+             for n in (999, 1000, 1001, 5000)]
+    words.append("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=100_000)))
+    start = time.process_time()
+    got = own.count(words).tolist()
+    assert time.process_time() - start < 5
+    assert got == [len(library.encode(w, add_special_tokens=False).ids) for w in words]
