@@ -28,7 +28,7 @@ FIT_ROWS = 20_000        # labelled texts a model is fitted on at most
 CALIBRATION_SHARE = 5    # every fifth of them sets the sigmoid
 SMOOTHING = 1.0
 PENALTY = 1.0
-EPOCHS = 10
+TOLERANCE = 0.1          # largest projected gradient at which the model counts as fitted
 
 
 def ngrams(text: bytes | None) -> np.ndarray:
@@ -82,6 +82,8 @@ def fit_hinge(texts: list[np.ndarray], good: np.ndarray, ratio: np.ndarray) -> t
     """Weights and bias that minimise the hinge loss, by coordinate descent on its dual.
 
     The two classes weigh the same in total, so the rarer one is not ignored.
+    Passes over the texts go on until one finds no projected gradient above
+    ``TOLERANCE``.
     """
     share = np.clip(good.mean(), 1e-9, 1 - 1e-9)
     limit = np.where(good, 0.5 / share, 0.5 / (1 - share)) * PENALTY
@@ -89,12 +91,15 @@ def fit_hinge(texts: list[np.ndarray], good: np.ndarray, ratio: np.ndarray) -> t
     lengths = [np.sqrt((ratio[t] ** 2).sum()) or 1.0 for t in texts]
     dual, weights, bias = np.zeros(len(texts)), np.zeros(FEATURES), 0.0
     order = np.random.default_rng(0)
-    for _ in range(EPOCHS):
+    furthest = np.inf
+    while furthest > TOLERANCE:
+        furthest = 0.0
         for i in order.permutation(len(texts)):
             scaled = ratio[texts[i]] / lengths[i]                         # not held for all texts, to save memory
             gradient = sign[i] * (np.dot(weights[texts[i]], scaled) + bias) - 1
             new = min(max(dual[i] - gradient / 2, 0.0), limit[i])     # texts have length 1, the bias 1
             if step := (new - dual[i]) * sign[i]:
+                furthest = max(furthest, 2 * abs(step))
                 dual[i] = new
                 weights[texts[i]] += step * scaled
                 bias += step

@@ -57,12 +57,24 @@ def test_quality_of_held_out_texts(spark):
     assert docs.select(F.max(quality.score(docs, none))).first()[0] == pytest.approx(0.5)
 
 
-def test_dual_descent_reaches_the_optimum():
-    """At the optimum, the gradient of each text's dual variable is zero or points out of its bounds."""
+def test_dual_descent_reaches_the_optimum(monkeypatch):
+    """The loss of the fitted model equals the greatest value of the dual problem, found by plain gradient ascent."""
+    monkeypatch.setattr(quality, "TOLERANCE", 1e-6)
     rng = np.random.default_rng(0)
     texts = [np.unique(rng.integers(0, 40, 12)).astype(np.uint32) for _ in range(60)]
-    good = np.array([3 in t or 5 in t for t in texts])
+    good = np.array([3 in t or 5 in t for t in texts]) ^ (rng.random(60) < 0.1)
     ratio = quality.log_count_ratios(texts, good)
     weights, bias = quality.fit_hinge(texts, good, ratio)
-    margins = [np.dot(weights[t], ratio[t]) / np.sqrt((ratio[t] ** 2).sum()) + bias for t in texts]
-    assert np.mean([(m > 0) == g for m, g in zip(margins, good)]) > 0.95
+    rows = np.zeros((60, 41))
+    for row, t in zip(rows, texts):
+        row[t] = ratio[t] / np.sqrt((ratio[t] ** 2).sum())
+    rows[:, 40] = 1                                                      # the bias
+    sign, limit = np.where(good, 1, -1), np.where(good, 0.5 / good.mean(), 0.5 / (1 - good.mean())) * quality.PENALTY
+    signed = rows * sign[:, None]
+    dual = np.zeros(60)
+    for _ in range(100_000):
+        dual = np.clip(dual + (1 - signed @ (dual @ signed)) / 130, 0, limit)
+    greatest = dual.sum() - ((dual @ signed) ** 2).sum() / 2
+    found = np.r_[weights[:40], bias]
+    loss = (found ** 2).sum() / 2 + (limit * np.maximum(0, 1 - signed @ found)).sum()
+    assert loss == pytest.approx(greatest, rel=1e-4)
