@@ -12,6 +12,9 @@ The search has two steps:
    The item is found if the best alignment has at least ``MIN_SCORE`` of what
    the whole item would score.
 
+An item shorter than a seed is its own seed, but only if it is as rare as
+seeds are: the words "in the" are no leak.
+
 A Bloom filter of fixed size keeps n-grams that no item has from being
 shuffled; what it lets through by chance the join removes.
 """
@@ -92,6 +95,12 @@ def gram_hashes(joined: bytes, size: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def seed_hashes(joined: bytes, sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the n-grams of each of the sizes, and the word at which each begins."""
+    found = [np.zeros(0, dtype=np.uint64), *(gram_hashes(joined, n) for n in sizes)]
+    return np.concatenate(found), np.concatenate([np.arange(len(f)) for f in found])
+
+
 def _slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     mask = np.uint64((1 << FILTER_BITS) - 1)
     return hashes & mask, hashes >> np.uint64(FILTER_BITS) & mask
@@ -114,19 +123,20 @@ def may_contain(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _items(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
-    """Items of at least one seed's length: their words, and the hashes of these and of their n-grams."""
+    """Items that have a word: their words, and the hashes of these and of their n-grams."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             joined = [plain(t) for t in utf8(batch.column(2))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([j.decode().split() for j in joined], pa.list_(pa.string())),
-                 *(pa.array([gram_hashes(j, n).view(np.int64) for j in joined], pa.list_(pa.int64())) for n in (1, SEED_WORDS))],
+                 *(pa.array([gram_hashes(j, min(n, j.count(b" ") + 1)).view(np.int64) for j in joined], pa.list_(pa.int64()))
+                   for n in (1, SEED_WORDS))],
                 names=["item", "item_id", "words", "hashes", "grams"])
 
     id_type = benchmark.schema[item_col].dataType.simpleString()
     rows = benchmark.select(F.monotonically_increasing_id(), item_col, text_col)
     return stage_table(rows.mapInArrow(run, f"item long, item_id {id_type}, words array<string>, hashes array<long>, grams array<long>")
-                       .filter(F.size("words") >= SEED_WORDS), "test-items")
+                       .filter(F.size("words") > 0), "test-items")
 
 
 def _rarity(docs: DataFrame, text_col: str, vocabulary: DataFrame) -> DataFrame:
@@ -159,14 +169,14 @@ def _rarity(docs: DataFrame, text_col: str, vocabulary: DataFrame) -> DataFrame:
 
 
 def _seeds(items: DataFrame) -> DataFrame:
-    """``gram``, ``item``, ``at``: the rare n-grams of each item, and in any case its rarest."""
+    """``gram``, ``item``, ``at``: the rare n-grams of each item, and in any case its rarest if it has a whole seed."""
     def rarity(at: Column) -> Column:
         return F.aggregate(F.slice("weights", at + 1, SEED_WORDS), F.lit(0.0), lambda a, b: a + b)
 
     grams = (items.select("item", "weights", F.posexplode("grams").alias("at", "gram"))
-             .select("item", "at", "gram", rarity(F.col("at")).alias("rarity")))
+             .select("item", "at", "gram", (F.size("weights") >= SEED_WORDS).alias("whole"), rarity(F.col("at")).alias("rarity")))
     rarest = grams.groupBy("item").agg(F.max("rarity").alias("most"))
-    return (grams.join(rarest, "item").filter((F.col("rarity") >= MIN_RARITY) | (F.col("rarity") == F.col("most")))
+    return (grams.join(rarest, "item").filter((F.col("rarity") >= MIN_RARITY) | (F.col("whole") & (F.col("rarity") == F.col("most"))))
             .select("gram", "item", "at"))
 
 
@@ -223,17 +233,18 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, it
     items = stage_table(items.join(weighted, "item"), "weighted-items")
     seeds = stage_table(_seeds(items), "seeds")
     shared = docs.sparkSession.sparkContext.broadcast(bloom_filter(seeds, "gram"))
+    sizes = [r[0] for r in items.select(F.least(F.size("words"), F.lit(SEED_WORDS))).distinct().collect()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 keep, hits = [], []
                 for i, text in enumerate(utf8(part.column(2))):
-                    grams = gram_hashes(plain(text), SEED_WORDS)
+                    grams, places = seed_hashes(plain(text), sizes)
                     at = np.flatnonzero(may_contain(shared.value, grams))
                     if len(at):
                         keep.append(i)
-                        hits.append([{"gram": g, "place": p} for g, p in zip(grams[at].view(np.int64).tolist(), at.tolist())])
+                        hits.append([{"gram": g, "place": p} for g, p in zip(grams[at].view(np.int64).tolist(), places[at].tolist())])
                 if keep:
                     rows = pa.array(keep)
                     yield pa.RecordBatch.from_arrays(
@@ -265,7 +276,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     Returns ``id_col``, ``item_col``, ``score`` (1 for a verbatim copy), and
     ``first_word`` and ``last_word``, the place of the passage counted in
     words from 0.  Null texts contain nothing; items of fewer than
-    ``SEED_WORDS`` words are not searched for.  Repeated rows are reported
+    ``SEED_WORDS`` words are searched for if chance would hardly repeat them.  Repeated rows are reported
     each for itself.  Other columns are ignored, whatever their names.
     """
     return _leaks(docs, benchmark, id_col, text_col, item_col, item_text_col).select(

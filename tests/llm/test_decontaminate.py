@@ -93,3 +93,13 @@ def test_copies_in_scripts_without_spaces(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = dc.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert sorted(r.doc_id for r in found.collect()) == [1]
+
+
+def test_items_shorter_than_a_seed(spark):
+    """Rare short items are found; frequent ones, which any text may hold, are not."""
+    rng = random.Random(4)
+    texts = [" ".join(made_up(rng, 300)) for _ in range(100)]
+    texts += [f"{texts[0]} Zanzibar, photosynthesis! {texts[1]}", "photosynthesis only", "zanzibar and photosynthesis"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Zanzibar photosynthesis"), (2, "in the"), (3, "the"), (4, "!")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in dc.find_leaks(docs, items).collect()] == [(100, 1)]
