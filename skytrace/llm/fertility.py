@@ -5,8 +5,8 @@ prose.  Three figures show it: characters per token, the share of tokens that
 are single bytes because no piece fits, and the entropy of the tokens.  What is
 normal differs by language, so each language has its own band around its
 median, as wide as the middle half of its texts suggests.  A text outside a
-band is rejected.  Texts of no or a rare language are held against the whole
-corpus.  Long texts repeat more tokens than short ones, so entropy is compared
+band is rejected.  The fewer texts a language has, the more its band leans on
+that of the whole corpus, which texts of no language are held against.  Long texts repeat more tokens than short ones, so entropy is compared
 after the corpus's trend over length is taken out.
 """
 
@@ -28,7 +28,8 @@ from skytrace.session import stage_table
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50    # of a text's words that lie in repeated three-word windows
-MIN_GROUP = 100              # texts that a language needs for bands of its own
+PRIOR_TEXTS = 20             # the whole corpus's band counts as much as this many texts of a language
+BROADCAST_GROUPS = 10_000    # bands of more languages than this are joined by a shuffle
 BAND_SIGMAS = 4
 # per figure: whether low or high values are rejected, and the least width of the band on
 # either side, about that of natural prose in one language, so that very uniform groups are not held to less
@@ -143,13 +144,16 @@ def apply_rules(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col:
     rows = rows.withColumns({f"_{name}": F.col(name) for name in FIGURES}
                             | {"_token_entropy": F.col("token_entropy") - trend * length})
     passed = rows.filter("not base_failed")
-    own = (passed.filter("_group is not null").groupBy("_group")
-           .agg(F.count(F.lit(1)).alias("_texts"), *_bands(passed)).filter(F.col("_texts") >= MIN_GROUP).drop("_texts"))
+    own = stage_table(passed.filter("_group is not null").groupBy("_group")
+                      .agg((F.count(F.lit(1)) / (F.count(F.lit(1)) + PRIOR_TEXTS)).alias("_weight"), *_bands(passed)), "bands")
+    if own.count() <= BROADCAST_GROUPS:
+        own = F.broadcast(own)
     whole = passed.agg(*_bands(passed)).first()
     inside = F.lit(True)
     for name in FIGURES:
         band = F.col(f"{name}_band")
-        low, high = (F.coalesce(band[side], F.lit(whole[f"{name}_band"][side]), F.lit(limit))
+        low, high = (F.coalesce(band[side] * F.col("_weight") + F.lit(whole[f"{name}_band"][side]) * (1 - F.col("_weight")),
+                                F.lit(whole[f"{name}_band"][side]), F.lit(limit))
                      for side, limit in (("low", float("-inf")), ("high", float("inf"))))
         inside &= F.coalesce(F.col(f"_{name}").between(low, high), F.lit(True))
     return (rows.join(own, "_group", "left").withColumn("kept", ~F.col("base_failed") & inside)
