@@ -25,6 +25,9 @@ from skytrace.session import new_workdir, stage_table
 
 REVISIT_BYTES = 1000         # shorter payloads are always stored
 SAMPLED_KEYS = 20_000        # captures that set the ranges
+RANGE_CAPTURES = 100_000     # captures in a key range, about
+MIN_RANGES = 8               # so that small archives are merged in parallel, too
+FILE_RECORDS = 10_000        # records in an archive file at most
 BREAK = "\r\n"
 TEXT_FIELDS = ("url_key", "captured_at", "id", "record_type", "refers_to", "payload_digest", "file")
 NUMBER_FIELDS = ("payload_bytes", "offset")
@@ -72,7 +75,8 @@ def write_archives(pages: DataFrame, captured_at: Column, id_col: str, url_col:
         F.lit(BREAK * 2), F.col("http"))
     path = new_workdir(pages.sparkSession, "archives")
     (rows.join(copies, "digest", "left").withColumn("http", http).select(header.alias("value"))
-     .write.option("lineSep", BREAK * 2).option("compression", "gzip").text(path))
+     .write.option("lineSep", BREAK * 2).option("compression", "gzip")
+     .option("maxRecordsPerFile", FILE_RECORDS).text(path))
     return path
 
 
@@ -148,8 +152,9 @@ def _ranges(pages: DataFrame, captured_at: Column, id_col: str, url_col: str, co
     rows = (pages.select(F.coalesce(F.regexp_replace(url_col, r"[\x00-\x20]", "%20"), F.lit("")).alias("url"),
                          F.date_format(captured_at, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("time"),
                          F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("id"))
-            .orderBy(F.xxhash64("id", "url")).limit(SAMPLED_KEYS).collect())
-    keys = sorted((url_key(r.url), r.time, r.id) for r in rows)
+            .orderBy(F.xxhash64("id", "url")).limit(SAMPLED_KEYS))
+    # written first: collected at once, every task would send its own sample to the driver
+    keys = sorted((url_key(r.url), r.time, r.id) for r in stage_table(rows, "sampled-keys").collect())
     return sorted({keys[len(keys) * i // count] for i in range(1, count)}) if keys else []
 
 
@@ -186,11 +191,12 @@ def capture_history(pages: DataFrame, captured_at: Column, id_col: str = "page_i
     ``url_key``, ``captured_at``, ``id_col``, ``record_type``, ``refers_to``,
     ``payload_digest`` (SHA-1), ``payload_bytes``, and ``file`` and ``offset``
     of the record.  Null pages are stored as empty ones; null URLs have the
-    key of an empty URL.  ``segments`` defaults to the session's number of
-    shuffle partitions.
+    key of an empty URL.  ``segments``, the number of key ranges, follows
+    from the number of pages unless given.  Rows that repeat an id are
+    archived each for itself, so a payload may have several responses.
     """
     spark = pages.sparkSession
-    count = segments or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = segments or max(MIN_RANGES, -(-pages.count() // RANGE_CAPTURES))
     archives = write_archives(pages, captured_at, id_col, url_col, html_col)
     index = merged_index(spark, archives, _ranges(pages, captured_at, id_col, url_col, count))
     id_type = pages.schema[id_col].dataType
