@@ -46,14 +46,15 @@ def terms(text: bytes | None) -> list[bytes]:
 class ItemTree:
     """Items and their groups, the items first: the terms of each with their greatest weights, and its members.
 
-    ``number`` numbers the terms.  An item's members are empty, and
-    ``places`` gives its row among the items.
+    ``number`` numbers the terms.  An item's members are empty; ``items``
+    holds the items below each group, and an item itself.
     """
 
     number: dict[bytes, int]
     columns: list[np.ndarray]
     weights: list[np.ndarray]
     members: list[list[int]]
+    items: list[np.ndarray]
     roots: list[int]
     count: int
 
@@ -68,6 +69,7 @@ class ItemTree:
         heaviest = [tuple(c[np.argsort(-w, kind="stable")]) for c, w in zip(columns, weights)]
         level = sorted(range(len(texts)), key=heaviest.__getitem__)
         members: list[list[int]] = [[] for _ in texts]
+        items = [np.array([i]) for i in range(len(texts))]
         while len(level) > FANOUT:
             groups = [level[i:i + FANOUT] for i in range(0, len(level), FANOUT)]
             level = []
@@ -80,7 +82,8 @@ class ItemTree:
                 columns.append(kept)
                 weights.append(all_weights[order][first])
                 members.append(group)
-        return cls(number, columns, weights, members, level, len(texts))
+                items.append(np.concatenate([items[i] for i in group]))
+        return cls(number, columns, weights, members, items, level, len(texts))
 
 
 class Best:
@@ -107,26 +110,23 @@ def search_group(tree: ItemTree, values: np.ndarray, ids: np.ndarray, best: Best
     while len(levels[-1]) > FANOUT:
         levels.append(np.maximum.reduceat(levels[-1], np.arange(0, len(levels[-1]), FANOUT)))
 
-    def least(node: int) -> int:
-        return best.least[node] if not tree.members[node] else min(map(least, tree.members[node]))
-
-    def visit(node: int, level: int, rows: np.ndarray) -> None:
+    # A stack, not an inner function that calls itself: such a function is a reference cycle, which would
+    # hold each group's values until Python looks for cycles, and it seldom does among so few objects.
+    open_nodes = [(root, len(levels) - 1, np.arange(len(levels[-1]))) for root in reversed(tree.roots)]
+    while open_nodes:
+        node, level, rows = open_nodes.pop()
         bound = levels[level][rows[:, None], tree.columns[node]] @ tree.weights[node].astype(values.dtype)
-        open_ = bound >= least(node)
-        rows = rows[open_]
+        reached = bound >= best.least[tree.items[node]].min()
+        rows = rows[reached]
         if not len(rows):
-            return
+            continue
         if not level and not tree.members[node]:
-            best.add(node, bound[open_].astype(np.int64), ids[rows])
-            return
+            best.add(node, bound[reached].astype(np.int64), ids[rows])
+            continue
         if level:
             below = (rows[:, None] * FANOUT + np.arange(FANOUT)).ravel()
             level, rows = level - 1, below[below < len(levels[level - 1])]
-        for member in tree.members[node] or [node]:
-            visit(member, level, rows)
-
-    for root in tree.roots:
-        visit(root, len(levels) - 1, np.arange(len(levels[-1])))
+        open_nodes += [(member, level, rows) for member in reversed(tree.members[node] or [node])]
 
 
 def count_terms(docs: DataFrame, text_col: str, number: dict[bytes, int]) -> tuple[int, int, np.ndarray]:

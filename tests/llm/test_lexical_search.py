@@ -1,10 +1,13 @@
 """Ranked documents against scores computed for every pair."""
 
+import gc
 import math
 import random
 import re
+import weakref
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from skytrace.llm import lexical_search
@@ -63,3 +66,20 @@ def test_empty_tables_and_repeated_rows(spark):
     assert sorted(r[:3] for r in got) == [(7, 1, 1), (7, 1, 1), (7, 2, 1), (7, 2, 1)]
     assert lexical_search.rank_documents(items.limit(0), docs).count() == 0
     assert lexical_search.rank_documents(items, docs.limit(0)).count() == 0
+
+
+def test_values_of_a_searched_group_are_freed_at_once():
+    """Tasks search group after group; without this, memory grows with the documents of a task."""
+    texts = [t.encode() for t in made_texts(30, 3)]
+    number = {t: i for i, t in enumerate(sorted({t for text in texts for t in lexical_search.terms(text)}))}
+    tree = lexical_search.ItemTree.build(texts, number, np.ones(len(number), dtype=np.int64))
+    values = np.random.default_rng(4).integers(0, 9, (100, len(number))).astype(float)
+    held, best = weakref.ref(values), lexical_search.Best(np.zeros(len(texts), dtype=np.int64), 5)
+    gc.disable()
+    try:
+        lexical_search.search_group(tree, values, np.arange(100), best)
+        del values
+        assert held() is None
+    finally:
+        gc.enable()
+    assert all(len(ids) == 5 for ids in best.ids)
