@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from skytrace.operators import acquire
 from skytrace.session import stage_table
 
-STATUS_COLUMNS = ["url", "feed_id", "snapshot_ts", "n_lines", "n_errors", "first_logged_at",
-                  "last_logged_at", "final_status", "ever_success"]
+STATUS = ("url string, feed_id long, snapshot_ts timestamp_ntz, n_lines long, n_errors long, first_logged_at timestamp_ntz, "
+          "last_logged_at timestamp_ntz, final_status string, ever_success boolean")
 
 
 def upsert_by_key(spark: SparkSession, table_path: str, updates: DataFrame, key: list[str],
@@ -60,8 +60,10 @@ def stream_fetch_status(spark: SparkSession, log_stream: DataFrame, feeds: DataF
 
 
 def read_status(spark: SparkSession, table: str) -> DataFrame:
-    """The status table in its column order."""
-    return spark.read.parquet(table).select(*STATUS_COLUMNS)
+    """The status table in its column order; without rows as long as no line could be used."""
+    if not _exists(spark, table):
+        return spark.createDataFrame([], STATUS)
+    return spark.read.schema(STATUS).parquet(table).drop("day")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

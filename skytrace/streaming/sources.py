@@ -11,14 +11,15 @@ def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder`` as they appear.
 
-    The schema is taken from the table's metadata once; new files that land
-    in the folder with the table's name are picked up batch by batch.
+    The table may be one file or a folder of files.  The schema is taken from
+    its metadata once; new files that land in it, or beside it with the
+    table's name, are picked up batch by batch.
     """
-    schema = spark.read.parquet(tables.table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet*")
+    path = tables.table_path(folder, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{path}*")
 
 
 def directory_stream(spark: SparkSession, path: str, like: DataFrame,

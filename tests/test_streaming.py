@@ -70,6 +70,20 @@ def test_stream_fetch_status_with_restart(spark, folder, tmp_path):
     assert _same_rows(got, jobs.fetch_outcomes(spark, folder))
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_fetch_status_of_a_table_of_several_files(spark, folder, tmp_path, files):
+    tables.feeds(spark, folder).write.parquet(str(tmp_path / "feeds.parquet"))
+    tables.fetch_log(spark, folder).repartition(files).write.parquet(str(tmp_path / "fetch_log.parquet"))
+    assert _same_rows(jobs.stream_fetch_status(spark, str(tmp_path)), jobs.fetch_outcomes(spark, folder))
+
+
+def test_fetch_status_without_a_usable_line(spark, folder, tmp_path):
+    tables.feeds(spark, folder).write.parquet(str(tmp_path / "feeds.parquet"))
+    tables.fetch_log(spark, folder).limit(1).withColumn("line", F.lit("")).write.parquet(str(tmp_path / "fetch_log.parquet"))
+    got = jobs.stream_fetch_status(spark, str(tmp_path))
+    assert got.count() == 0 and got.dtypes == jobs.fetch_outcomes(spark, folder).dtypes
+
+
 def _expected_windows(folder: str, window_s: int, lateness_s: int, per_feed: bool) -> dict:
     import datetime as dt
 
