@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skytrace.operators import routes, shapes
@@ -125,3 +127,27 @@ def test_similar_past_flights(table, tracks, monkeypatch, rows):
     recall = hits / sum(map(len, want.values()))
     print("recall", recall, "of", len(tracks), "tracks")
     assert recall >= 0.9
+
+
+def long_tracks(sizes):
+    """Tracks made up for the test, with a point each second."""
+    start = dt.datetime(2026, 2, 14)
+    point = pa.struct([("ts", pa.timestamp("us")), ("lat", pa.float64()), ("lon", pa.float64()), ("altitude", pa.float64())])
+    return pa.array([[{"ts": start + dt.timedelta(seconds=i), "lat": 50 + i / 1e4, "lon": 8 + i / 1e4, "altitude": 1e4} for i in range(n)]
+                     for n in sizes], pa.list_(point))
+
+
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_memory_for_the_shapes_of_long_tracks_is_small():
+    tracks = long_tracks([20_000, 1, 20_000])
+    assert peak_bytes(lambda: routes.batch_shapes(tracks)) < 100 * 40_000
+    want = [routes.shape(t) for t in tracks.to_pylist()]
+    assert np.array_equal(want, np.array(routes.batch_shapes(tracks).to_pylist()))
