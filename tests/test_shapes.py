@@ -146,6 +146,21 @@ def peak_bytes(work):
         tracemalloc.stop()
 
 
+def test_long_tracks_are_worked_on_in_bounded_pieces(monkeypatch):
+    monkeypatch.setattr(shapes, "TASK_STEPS", 1_000)
+    sizes = [3] * 300 + [400] * 5 + [2_000, 1]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(sizes))), long_tracks(sizes)], names=["id", "points"])
+    pieces = [(part.column(0).to_pylist(), np.diff(first)) for part, first, _ in shapes._track_batches([batch])]
+    assert [i for ids, _ in pieces for i in ids] == list(range(len(sizes)))
+    assert [n for _, part in pieces for n in part] == sizes
+    assert all(len(part) == 1 or len(part) * part.max() <= 1_000 for _, part in pieces)
+
+
+def test_memory_for_a_long_track_is_small():
+    hours = np.arange(20_000)[None] / 3600
+    assert peak_bytes(lambda: shapes.smooth(hours, np.zeros((2, 1, 20_000)), np.array([20_000]))) < 200 * 20_000
+
+
 def test_memory_for_the_shapes_of_long_tracks_is_small():
     tracks = long_tracks([20_000, 1, 20_000])
     assert peak_bytes(lambda: routes.batch_shapes(tracks)) < 100 * 40_000
