@@ -270,3 +270,18 @@ def test_compaction_keeps_rows_and_merges_files(spark, data_root, tmp_path):
     assert storage.compact_observations(spark, merged, f"{tmp_path}/again") == merged
     pieces = storage.compact_observations(spark, path, f"{tmp_path}/pieces", target_bytes=20_000)
     assert storage.read_observations(spark, pieces).count() == obs.count()
+
+
+def test_bodies_of_one_large_listing_file_are_decoded_by_several_tasks(spark, tmp_path):
+    """Bodies made up for the test; a task writes one file."""
+    body = bytearray(b'{"now": 1.5, "messages": 1, "aircraft": [{"hex": "abc123"}]}')
+    landed = dt.datetime(2026, 2, 14, 1)
+    rows = [(f"raw/a/20260214{i:06d}Z.json", 1, f"20260214{i:06d}Z.json", len(body), landed, body) for i in range(60)]
+    spark.createDataFrame(rows, FILE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "listing"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")       # so few bytes would be one task's work
+    try:
+        store = run_ingest(spark, spark.read.parquet(str(tmp_path / "listing")), str(tmp_path / "store"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(store.bodies().inputFiles()) > 4
+    assert store.observations().count() == 60
