@@ -39,3 +39,16 @@ def test_compaction_gathers_no_day_in_one_task(spark, session_with):
     dealt = storage.with_parts(one_day(spark, 1_000), days)
     assert {r.part for r in dealt.select("part").distinct().collect()} == {0, 1, 2, 3}
     assert "SortMergeJoin" not in dealt._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("step_us", [1_000_000, 3_700_001])
+def test_shape_needs_few_points_of_a_long_track(spark, step_us):
+    begin = dt.datetime(2026, 2, 14)
+    points = [(begin + dt.timedelta(microseconds=i * step_us), 40 + i * 1e-3 + (i % 7) * 1e-4, 170 + i * 1e-3, 1000.0) for i in range(3_201)]
+    schema = "points array<struct<ts: timestamp_ntz, lat: double, lon: double, altitude: double>>"
+    for n in (1, 2, 3, 40, 3_201):
+        track = spark.createDataFrame([(points[:n],)], schema)
+        few = track.select(routes.points_of_shape(F.col("points")).alias("points"))
+        shapes = [routes.batch_shapes(t.toArrow().column("points").combine_chunks())[0].as_py() for t in (track, few)]
+        assert shapes[1] == pytest.approx(shapes[0], abs=1e-15)
+        assert few.first().points[-1].ts == points[n - 1][0] and len(few.first().points) <= min(n, 5 * routes.SAMPLES)
