@@ -65,14 +65,31 @@ def _name_array(names: list[str]):
     return F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
 
 
+def with_field_counts(bodies: DataFrame) -> DataFrame:
+    """Add ``fields``, an array of ``field`` and ``n``: each key name and the number of elements that carry it.
+
+    The names of all elements are sorted, so a name's count is how far on the
+    next one begins.  Each step is a column of its own, as an expression inside
+    a lambda function is worked out again for every element.
+    """
+    every = F.sort_array(F.flatten(F.filter("keys", lambda ks: ks.isNotNull())))
+    starts = F.transform("_names", lambda name: F.array_position("_every", name))
+    end = lambda i: F.coalesce(F.get("_starts", i + 1), F.size("_every") + 1)
+    return (bodies.withColumn("_every", every).withColumn("_names", F.array_distinct("_every")).withColumn("_starts", starts)
+            .withColumn("fields", F.transform("_names", lambda name, i: F.struct(
+                name.alias("field"), (end(i) - F.get("_starts", i)).alias("n"))))
+            .drop("_every", "_names", "_starts"))
+
+
 def schema_drift_fields(bodies: DataFrame, saved: StructType) -> DataFrame:
     """Every element key in the raw bodies: first/last snapshot, elements carrying it, kept or not.
 
-    ``bodies`` are valid files as the store holds them, with the fields they
-    had when they were taken in.  One file per feed and slot counts, chosen as
-    the ingest chooses it.
+    ``bodies`` are valid files as the store holds them, with the keys that
+    their elements had when they were taken in.  One file per feed and slot
+    counts, chosen as the ingest chooses it.
     """
-    per_snapshot = (bodies.groupBy("feed_id", "snapshot_ts")
+    # of each file, only the number of elements with each key is shuffled
+    per_snapshot = (with_field_counts(bodies).groupBy("feed_id", "snapshot_ts")
                     .agg(F.min_by("fields", F.struct("landed_at", "path")).alias("fields")))
     kept = _name_array(ingest.element_field_names(saved))
     return (per_snapshot.select("snapshot_ts", F.inline("fields")).groupBy("field")
@@ -87,7 +104,7 @@ def read_with_schema(bodies: DataFrame, saved: StructType) -> DataFrame:
     array length (0 when empty, null when the key is absent);
     ``dropped_fields`` are element keys of the body the schema lacks, sorted.
     """
-    names = F.coalesce(F.col("fields.field"), F.array().cast("array<string>"))
+    names = F.coalesce(F.flatten(F.filter("keys", lambda ks: ks.isNotNull())), F.array().cast("array<string>"))
     dropped = F.array_sort(F.array_except(names, _name_array(ingest.element_field_names(saved))))
     return bodies.select("path", "feed_id", "snapshot_ts", "snapshot_now", "snapshot_messages", F.col("n_aircraft").cast("int").alias("n_aircraft"),
                          dropped.alias("dropped_fields")).dropDuplicates(["path"])

@@ -52,3 +52,17 @@ def test_shape_needs_few_points_of_a_long_track(spark, step_us):
         shapes = [routes.batch_shapes(t.toArrow().column("points").combine_chunks())[0].as_py() for t in (track, few)]
         assert shapes[1] == pytest.approx(shapes[0], abs=1e-15)
         assert few.first().points[-1].ts == points[n - 1][0] and len(few.first().points) <= min(n, 5 * routes.SAMPLES)
+
+
+def test_one_json_object_and_nothing_else(spark):
+    # texts made up for the test, most of them damaged on purpose
+    texts = {'{"a": [1]}': True, ' \n{"a": 1}\r\n ': True, "{}": True, '{"a": 1': False, '{"a": 1} {}': False, '{"a": 1}, 0': False, "[{}]": False,
+             '{"a": 1}, 0] {}': False, '{"a": 1}, 0, 0] {}': False, '"{"': False, "1": False, "": False, "{": False}
+    rows = spark.createDataFrame([*texts.items()], "text string, wanted boolean")
+    assert [r.text for r in rows.filter(codec.is_json_object(F.col("text")) != F.col("wanted")).collect()] == []
+
+
+def test_field_counts(spark):
+    bodies = spark.createDataFrame([([["hex", "lat"], None, ["lat", "a"], []],), ([],), (None,)], "keys array<array<string>>")
+    found = [r.fields and {f.field: f.n for f in r.fields} for r in quality.with_field_counts(bodies).collect()]
+    assert found == [{"hex": 1, "lat": 2, "a": 1}, [], None]
