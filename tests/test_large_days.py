@@ -33,6 +33,13 @@ def one_day(spark, rows: int):
     return spark.range(0, rows, 1, 1).select(*(known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ingest.observation_schema()))
 
 
+def test_a_day_made_by_one_task_is_written_by_several(spark, session_with, tmp_path):
+    session_with("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    storage.write_observations(one_day(spark, 86_400), str(tmp_path / "stored"))
+    assert len([*Path(tmp_path, "stored").glob("day=*/*.parquet")]) > 4
+    assert storage.read_observations(spark, str(tmp_path / "stored")).count() == 86_400
+
+
 def test_compaction_gathers_no_day_in_one_task(spark, session_with):
     session_with("spark.sql.autoBroadcastJoinThreshold", "-1")
     days = spark.createDataFrame([(dt.date(2026, 2, 14), 4)], "day date, wanted long")
