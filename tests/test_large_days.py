@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytrace.functions import codec
-from skytrace.operators import ingest, quality, routes, storage
+from skytrace.operators import ingest, quality, routes, storage, tracks
 
 
 @pytest.fixture
@@ -73,3 +73,22 @@ def test_field_counts(spark):
     bodies = spark.createDataFrame([([["hex", "lat"], None, ["lat", "a"], []],), ([],), (None,)], "keys array<array<string>>")
     found = [r.fields and {f.field: f.n for f in r.fields} for r in quality.with_field_counts(bodies).collect()]
     assert found == [{"hex": 1, "lat": 2, "a": 1}, [], None]
+
+
+def seen_often(spark, seconds: int):
+    """Sightings of one aircraft by three feeds in turn, one each second, with a gap of 901 s in the middle."""
+    at = F.expr(f"timestamp_ntz'2026-02-14 00:00:00' + make_dt_interval(0, 0, 0, id + if(id >= {seconds // 2}, 900, 0))")
+    ground = F.col("id") < 10
+    return spark.range(seconds).select(
+        F.lit("abc123").alias("hex"), at.alias("snapshot_ts"), (F.col("id") % 3).alias("feed_id"), F.when(~ground, F.col("id").cast("double")).alias("altitude"),
+        F.when(ground, "ground").otherwise(F.col("id").cast("string")).alias("alt_baro"), F.lit(50.0).alias("lat"), (F.col("id") / 1000).alias("lon"), F.lit("TEST1 ").alias("flight"))
+
+
+def test_segments_put_few_rows_in_order(spark):
+    segments = tracks.flight_segments(seen_often(spark, 8_000))
+    start = dt.datetime(2026, 2, 14)
+    assert sorted(map(tuple, segments.collect())) == [
+        ("abc123", start, start + dt.timedelta(seconds=3_999), 4_000, 3, 3_999.0),
+        ("abc123", start + dt.timedelta(seconds=4_900), start + dt.timedelta(seconds=8_899), 4_000, 3, 7_999.0)]
+    plan = segments._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_set" not in plan and "slot" in plan
