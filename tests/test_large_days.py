@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytrace.functions import codec
-from skytrace.operators import ingest, quality, routes, storage, tracks
+from skytrace.operators import ingest, logbook, quality, routes, storage, tracks
 
 
 @pytest.fixture
@@ -92,3 +92,17 @@ def test_segments_put_few_rows_in_order(spark):
         ("abc123", start + dt.timedelta(seconds=4_900), start + dt.timedelta(seconds=8_899), 4_000, 3, 7_999.0)]
     plan = segments._jdf.queryExecution().optimizedPlan().toString()
     assert "collect_set" not in plan and "slot" in plan
+
+
+def test_an_aircrafts_times_are_shuffled_once(spark):
+    obs = seen_often(spark, 8_000)
+    for found in (tracks.flight_tracks(obs), tracks.takeoffs_landings(obs), logbook.airborne_spans(obs)):
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_airborne_spans_of_a_long_flight(spark):
+    start = dt.datetime(2026, 2, 14)
+    first, second = sorted(logbook.airborne_spans(seen_often(spark, 8_000)).collect(), key=lambda r: r.first_seen)
+    assert (first.first_seen, first.took_off_at, first.landed_at) == (start + dt.timedelta(seconds=10), start + dt.timedelta(seconds=9), None)
+    assert (second.first_seen, second.took_off_at, second.callsign) == (start + dt.timedelta(seconds=4_900), None, "TEST1")
+    assert second.dist_nm == pytest.approx(3.999 * 60 * 0.6428, rel=0.01)
