@@ -84,9 +84,8 @@ def with_field_counts(bodies: DataFrame) -> DataFrame:
 def schema_drift_fields(bodies: DataFrame, saved: StructType) -> DataFrame:
     """Every element key in the raw bodies: first/last snapshot, elements carrying it, kept or not.
 
-    ``bodies`` are valid files as the store holds them, with the keys that
-    their elements had when they were taken in.  One file per feed and slot
-    counts, chosen as the ingest chooses it.
+    ``bodies`` are valid files with the keys of their elements.  One file per
+    feed and slot counts, chosen as the ingest chooses it.
     """
     # of each file, only the number of elements with each key is shuffled
     per_snapshot = (with_field_counts(bodies).groupBy("feed_id", "snapshot_ts")
@@ -100,7 +99,7 @@ def schema_drift_fields(bodies: DataFrame, saved: StructType) -> DataFrame:
 def read_with_schema(bodies: DataFrame, saved: StructType) -> DataFrame:
     """Each distinct valid file as read with the saved schema, with the fields it drops.
 
-    ``bodies`` are valid files as the store holds them.  ``n_aircraft`` is the
+    ``bodies`` are valid files with the keys of their elements.  ``n_aircraft`` is the
     array length (0 when empty, null when the key is absent);
     ``dropped_fields`` are element keys of the body the schema lacks, sorted.
     """

@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skytrace.functions import codec
 from skytrace.operators import ingest, logbook, quality, routes, storage, tracks
+from skytrace.sources import landing
 
 
 @pytest.fixture
@@ -106,3 +108,12 @@ def test_airborne_spans_of_a_long_flight(spark):
     assert (first.first_seen, first.took_off_at, first.landed_at) == (start + dt.timedelta(seconds=10), start + dt.timedelta(seconds=9), None)
     assert (second.first_seen, second.took_off_at, second.callsign) == (start + dt.timedelta(seconds=4_900), None, "TEST1")
     assert second.dist_nm == pytest.approx(3.999 * 60 * 0.6428, rel=0.01)
+
+
+def test_key_names_are_read_only_when_asked_for(spark):
+    text = '{"now": 1, "aircraft": [{"hex": "abc123", "new": 1}]}'
+    files = spark.sql("select 'a' path, 1L feed_id, '20260214000000Z.json' file_name, 9L length, timestamp_ntz'2026-02-14 00:00:00' landed_at") \
+        .withColumn("content", F.lit(text).cast("binary"))
+    schema = StructType.fromDDL("now double, aircraft array<struct<hex: string>>")
+    assert "keys" not in ingest.staged_bodies(landing.classify(files), schema).columns
+    assert ingest.staged_bodies(landing.classify(files), schema, keys=True).first()["keys"] == [["hex", "new"]]
