@@ -30,12 +30,13 @@ def ntz(value: dt.datetime) -> Column:
 # ---------------------------------------------------------------- daily run
 
 def replace_days(files: DataFrame, schema: StructType, table_path: str, quarantine_path: str,
-                 extra: list[tuple[str, str, str]] | None = None) -> None:
-    """Ingest ``files`` into a table partitioned by day, replacing only the days they fall on."""
-    bodies = stage_table(ingest.staged_bodies(landing.classify(landing.spread(files)), schema), "day-bodies")
+                 extra: list[tuple[str, str, str]] | None = None, keys: bool = False) -> DataFrame:
+    """Ingest ``files`` into a table partitioned by day, replacing only the days they fall on; return the parsed bodies."""
+    bodies = stage_table(ingest.staged_bodies(landing.classify(landing.spread(files)), schema, keys), "day-bodies")
     landing.file_catalog(bodies).filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
     chosen = ingest.choose_snapshots(landing.valid_files(bodies))
     storage.write_observations(ingest.observations_from_snapshots(chosen, schema, extra), table_path, dynamic_days=True)
+    return bodies
 
 
 def daily_run(spark: SparkSession, files: DataFrame, day: dt.date, table_path: str,
@@ -92,10 +93,8 @@ def schema_evolution_merge(spark: SparkSession, files: DataFrame, workdir: str)
     """
     schema_path, table = f"{workdir}/schema.json", f"{workdir}/observations"
     saved = ensure_schema(spark, files, schema_path, f"{workdir}/schema_staging")
-    replace_days(files, saved, table, f"{workdir}/quarantine/first")
-
-    valid = landing.valid_files(landing.classify(landing.spread(files)))
-    keys = valid.select(F.col("snapshot_ts").cast("date").alias("day"), F.explode(ingest.element_keys()).alias("keys"))
+    valid = landing.valid_files(replace_days(files, saved, table, f"{workdir}/quarantine/first", keys=True))
+    keys = valid.select(F.col("snapshot_ts").cast("date").alias("day"), F.explode("keys").alias("keys"))
     known = F.array(*(F.lit(n) for n in ingest.element_field_names(saved)))
     new = (keys.select("day", F.posexplode("keys").alias("place", "field")).filter(~F.array_contains(known, F.col("field")))
            .groupBy("day", "field").agg(F.max("place").alias("place")).collect())
