@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -117,3 +118,12 @@ def test_key_names_are_read_only_when_asked_for(spark):
     schema = StructType.fromDDL("now double, aircraft array<struct<hex: string>>")
     assert "keys" not in ingest.staged_bodies(landing.classify(files), schema).columns
     assert ingest.staged_bodies(landing.classify(files), schema, keys=True).first()["keys"] == [["hex", "new"]]
+
+
+def test_shapes_are_worked_out_in_pieces_of_a_batch():
+    begin, n = dt.datetime(2026, 2, 14), 2 * routes.BLOCK_TRACKS + 1
+    tracks_of_batch = [[{"ts": begin + dt.timedelta(seconds=j), "lat": i / 100, "lon": float(j)} for j in range(1 + i % 3)] for i in range(n)]
+    points = pa.array(tracks_of_batch, pa.list_(pa.struct({"ts": pa.timestamp("us"), "lat": pa.float64(), "lon": pa.float64()})))
+    pieces = [*routes.blocks(iter([pa.RecordBatch.from_arrays([points], names=["points"])]))]
+    assert [p.num_rows for p in pieces] == [routes.BLOCK_TRACKS, routes.BLOCK_TRACKS, 1]
+    assert [s for p in pieces for s in routes.batch_shapes(p.column(0)).to_pylist()] == routes.batch_shapes(points).to_pylist()
