@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from skytrace.functions import codec
 from skytrace.operators import ingest, logbook, quality, routes, storage, tracks
+from skytrace.plans.ingest_job import run_ingest
 from skytrace.sources import landing
 
 
@@ -127,3 +128,18 @@ def test_shapes_are_worked_out_in_pieces_of_a_batch():
     pieces = [*routes.blocks(iter([pa.RecordBatch.from_arrays([points], names=["points"])]))]
     assert [p.num_rows for p in pieces] == [routes.BLOCK_TRACKS, routes.BLOCK_TRACKS, 1]
     assert [s for p in pieces for s in routes.batch_shapes(p.column(0)).to_pylist()] == routes.batch_shapes(points).to_pylist()
+
+
+def landed(spark, path: str):
+    """A listing of two files, landed an hour apart, and one landed at an unknown time; the bodies are made up for the test."""
+    rows = [(f"a/{i}", 1, f"2026021400000{i}Z.json", 9, at, bytearray(b'{"now": 1, "aircraft": [{"hex": "abc12%d"}]}' % i))
+            for i, at in enumerate([dt.datetime(2026, 2, 14), dt.datetime(2026, 2, 14, 1), None])]
+    spark.createDataFrame(rows, "path string, feed_id long, file_name string, length long, landed_at timestamp_ntz, content binary").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_bodies_are_decoded_once_for_schema_and_rows(spark, tmp_path, monkeypatch):
+    calls, classify = [], landing.classify
+    monkeypatch.setattr(landing, "classify", lambda files: calls.append(1) or classify(files))
+    store = run_ingest(spark, landed(spark, str(tmp_path / "listing")), str(tmp_path / "store"))
+    assert store.observations().count() == 3 and len(calls) == 1
