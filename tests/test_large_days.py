@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from skytrace.functions import codec
 from skytrace.operators import ingest, logbook, quality, routes, storage, tracks
 from skytrace.plans.ingest_job import run_ingest
+from skytrace.plans.store import landed_since
 from skytrace.sources import landing
 
 
@@ -143,3 +144,10 @@ def test_bodies_are_decoded_once_for_schema_and_rows(spark, tmp_path, monkeypatc
     monkeypatch.setattr(landing, "classify", lambda files: calls.append(1) or classify(files))
     store = run_ingest(spark, landed(spark, str(tmp_path / "listing")), str(tmp_path / "store"))
     assert store.observations().count() == 3 and len(calls) == 1
+
+
+def test_later_batches_pass_over_bodies_landed_before(spark, tmp_path):
+    files = landed(spark, str(tmp_path / "listing"))
+    later = landed_since(files, dt.datetime(2026, 2, 14, 0, 30))
+    assert {r.path for r in later.select("path").collect()} == {"a/1", "a/2"}
+    assert "GreaterThanOrEqual(landed_at" in later._jdf.queryExecution().executedPlan().toString()
